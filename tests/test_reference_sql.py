@@ -1,0 +1,30 @@
+"""Each job that has a SQL statement beside its code gives the same rows as that SQL."""
+
+import importlib
+import pkgutil
+
+import pytest
+
+import placetier.plans as plans
+from placetier.plans import reference_sql, reference_sql_names
+
+from .helpers import assert_same_rows
+
+
+def runner(name: str):
+    for info in pkgutil.iter_modules(plans.__path__):
+        module = importlib.import_module(f"placetier.plans.{info.name}")
+        fn = getattr(module, f"run_{name}", None)
+        if fn is not None:
+            return fn
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_matches_sql_sf0001(spark, sf0001, name):
+    assert_same_rows(runner(name)(spark, sf0001), reference_sql(name), sf0001)
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_matches_sql_odd(spark, odd_dir, name):
+    assert_same_rows(runner(name)(spark, odd_dir), reference_sql(name), odd_dir)
