@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placetier.operators import directory as ops
 from placetier.operators.ranking import latest_ratings
+from placetier.session import job
 from placetier.sources import tables
 
 
+@job
 def run_provider_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold map of the newest run: every listed provider row with its latest
     rating, tier, located rows, distance from the centre and 35-mile flag."""
@@ -19,6 +21,7 @@ def run_provider_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
 def run_tiered_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every provider row of the newest run with its latest rating and tier."""
     providers = tables.providers(spark, tables_dir)
@@ -26,11 +29,13 @@ def run_tiered_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.tiered_directory(providers, tables.ratings(spark, tables_dir), d)
 
 
+@job
 def run_ratings_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest ratings row of every provider id over the whole history."""
     return latest_ratings(tables.ratings(spark, tables_dir))
 
 
+@job
 def run_provider_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance from the centre for each located row of the newest run."""
     locations = tables.locations(spark, tables_dir)
@@ -38,12 +43,14 @@ def run_provider_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.provider_geo(locations, d)
 
 
+@job
 def run_canonical_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest run's provider list, as the Silver provider view exposes it."""
     providers = tables.providers(spark, tables_dir)
     return ops.canonical_providers(providers, tables.newest_run(providers))
 
 
+@job
 def run_fill_missing_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest run's list rows with missing phone and website filled from found contacts."""
     providers = tables.providers(spark, tables_dir)

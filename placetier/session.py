@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import functools
+import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that change results or plans; applied by ``configure``.
 SESSION_SETTINGS = {
@@ -38,20 +41,35 @@ def build_session(master: str | None = None, app_name: str = "placetier") -> Spa
     return builder.getOrCreate()
 
 
+def job(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a ``(spark, tables_dir)`` job: it applies ``SESSION_SETTINGS`` first."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        configure(spark)
+        return fn(spark, tables_dir)
+
+    return run
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory;
-    jobs that write tables or files need one and fail clearly without it.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
+    Only a local-mode session without one gets a fresh temporary folder; on a
+    cluster a missing setting is an error, since executors cannot share a
+    machine-local folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a path every executor can reach."
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+                "to a path every executor can reach."
+            )
+        value = tempfile.mkdtemp(prefix="placetier-")
+        spark.sparkContext.setCheckpointDir(value)
+        value = spark.sparkContext.getCheckpointDir() or value
     return value.rstrip("/")
 
 
