@@ -57,3 +57,15 @@ def oldest_run(df: DataFrame, column: str = "run_date") -> str:
     if value is None:
         raise ValueError("table has no run_date")
     return value
+
+
+def middle_run(df: DataFrame, column: str = "run_date") -> str:
+    """The median distinct run date (the lower one of an even count)."""
+    runs = df.select(column).where(F.col(column).isNotNull()).distinct()
+    n = runs.count()
+    if n == 0:
+        raise ValueError("table has no run_date")
+    from pyspark.sql import Window
+
+    ranked = runs.withColumn("_rn", F.row_number().over(Window.orderBy(column)))
+    return ranked.where(F.col("_rn") == (n + 1) // 2).first()[column]
