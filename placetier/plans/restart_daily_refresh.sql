@@ -1,0 +1,77 @@
+-- Exported provider map of the newest searched run over the history refreshed with that run's fetched ratings.
+WITH parsed AS (
+  SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j
+  FROM search_responses
+),
+hit1 AS (
+  SELECT *, json_type(j) AS root_type, json_extract(j, '$.places[0]') AS first_hit
+  FROM parsed
+),
+classified AS (
+  SELECT *,
+    CASE
+      WHEN http_status IS NULL OR http_status < 200 OR http_status > 299
+           OR root_type IS DISTINCT FROM 'OBJECT' THEN 'error'
+      WHEN json_type(first_hit) = 'OBJECT'
+           AND coalesce(json_type(first_hit, '$.rating'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN 'error'
+      WHEN json_type(first_hit) = 'OBJECT'
+           AND coalesce(json_type(first_hit, '$.userRatingCount'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'HUGEINT') THEN 'error'
+      WHEN json_type(first_hit) = 'OBJECT' AND len(json_keys(first_hit)) > 0 THEN 'ok'
+      ELSE 'no_match'
+    END AS status
+  FROM hit1
+),
+fetched AS (
+  SELECT provider_id,
+    CASE WHEN json_type(first_hit, '$.rating') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+         THEN CAST(json_extract(first_hit, '$.rating') AS DOUBLE) END AS rating,
+    CASE WHEN json_type(first_hit, '$.userRatingCount') IN ('BIGINT', 'UBIGINT', 'HUGEINT')
+         THEN CAST(json_extract(first_hit, '$.userRatingCount') AS BIGINT) END AS reviews_count,
+    'google_places_v1' AS rating_source,
+    CASE WHEN json_type(first_hit, '$.id') = 'VARCHAR' THEN json_extract_string(first_hit, '$.id') END AS places_id,
+    CAST(run_date AS DATE) AS fetched_at
+  FROM classified
+  WHERE status = 'ok' AND run_date = (SELECT max(run_date) FROM search_responses)
+),
+history AS (
+  SELECT * FROM ratings
+  WHERE NOT (source = 'google_places' AND run_date = (SELECT max(run_date) FROM search_responses))
+  UNION ALL
+  SELECT *, 'google_places' AS source, (SELECT max(run_date) FROM search_responses) AS run_date FROM fetched
+),
+latest AS (
+  SELECT provider_id, rating, reviews_count
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY provider_id
+      ORDER BY fetched_at DESC NULLS LAST, rating_source ASC NULLS FIRST, places_id ASC NULLS FIRST,
+               rating ASC NULLS FIRST, reviews_count ASC NULLS FIRST) AS rn
+    FROM history
+  ) ranked
+  WHERE rn = 1
+),
+directory AS (
+  SELECT p.provider_id, p.display_name, p.category, p.website, p.phone, l.rating, l.reviews_count,
+         CASE WHEN l.rating >= 3.8 AND l.reviews_count >= 30 THEN 'Gold'
+              WHEN l.rating >= 3.0 AND (l.rating < 3.8 OR l.reviews_count < 30) THEN 'Silver'
+              ELSE 'Bronze' END AS tier
+  FROM providers p
+  LEFT JOIN latest l ON p.provider_id = l.provider_id
+  WHERE p.run_date = (SELECT max(run_date) FROM search_responses)
+),
+geo AS (
+  SELECT provider_id, lat, lon,
+         12742017.6 * asin(sqrt(least(1.0,
+           pow(sin(radians(44.9778 - lat) / 2), 2)
+           + cos(radians(lat)) * cos(radians(44.9778)) * pow(sin(radians(-93.2650 - lon) / 2), 2))))
+         / 1609.344 AS distance_mi
+  FROM locations
+  WHERE run_date = (SELECT max(run_date) FROM search_responses)
+    AND lat IS NOT NULL AND lon IS NOT NULL
+    AND CASE WHEN lat < -90 OR lat > 90 OR lon < -180 OR lon > 180 OR isnan(lat) OR isnan(lon)
+             THEN error('invalid coordinate') ELSE TRUE END
+)
+SELECT d.provider_id, d.display_name, d.category, d.website, d.phone, d.rating, d.reviews_count, d.tier,
+       g.lat, g.lon, g.distance_mi, coalesce(g.distance_mi <= 35, FALSE) AS within_35_miles
+FROM directory d
+LEFT JOIN geo g ON d.provider_id = g.provider_id

@@ -132,6 +132,13 @@ def export_single_csv(df: DataFrame, file_path: str) -> str:
     return file_path
 
 
+def staging_path(target: str) -> str:
+    """A fresh folder beside ``target`` whose name starts with ``_``, so table
+    scans of the parent folder skip it."""
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    return f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def replace_folder(spark: SparkSession, staged: str, target: str) -> None:
     """Swap a fully written ``staged`` folder into place at ``target``.
 
@@ -142,7 +149,7 @@ def replace_folder(spark: SparkSession, staged: str, target: str) -> None:
     jvm, _ = _hadoop(spark)
     aside = None
     if fs.exists(target_p):
-        aside = f"{target}._old-{uuid.uuid4().hex[:12]}"
+        aside = staging_path(target) + "-old"
         fs.rename(target_p, jvm.org.apache.hadoop.fs.Path(aside))
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target_p):
         raise RuntimeError(f"could not move {staged} to {target}")
@@ -157,7 +164,7 @@ def write_parquet_replacing(df: DataFrame, target: str) -> DataFrame:
     previous table at ``target`` intact.
     """
     spark = df.sparkSession
-    staged = f"{target}._staging-{uuid.uuid4().hex[:12]}"
+    staged = staging_path(target)
     df.write.mode("errorifexists").parquet(staged)
     replace_folder(spark, staged, target)
     return spark.read.parquet(target)
