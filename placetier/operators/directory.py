@@ -146,3 +146,73 @@ def fill_missing_contacts(providers: DataFrame, contacts: DataFrame, run_date: s
         "city",
         "run_date",
     )
+
+
+def invalid_coordinate_runs(locations: DataFrame) -> DataFrame:
+    """Runs whose located rows include an impossible coordinate, with how many."""
+    located = located_rows(locations)
+    return (
+        located.where(coordinates_invalid(F.col("lat"), F.col("lon")))
+        .groupBy("run_date")
+        .agg(F.count(F.lit(1)).alias("invalid_rows"))
+    )
+
+
+def provider_maps_all_runs(
+    providers: DataFrame, ratings: DataFrame, locations: DataFrame, radius_mi: float = RADIUS_MILES
+) -> tuple[DataFrame, DataFrame]:
+    """Map rows of every list run in one job, plus the runs that failed.
+
+    Every run uses the latest rating over the whole history (computed once),
+    joins its own located rows on (provider_id, run_date), and gets a
+    run_date column. A run with an impossible coordinate among its located
+    rows is left out of the maps and listed in the failed runs instead; the
+    per-run failure table is tiny and joins by broadcast.
+    """
+    failed = invalid_coordinate_runs(locations)
+    latest = latest_ratings(ratings).select("provider_id", "rating", "reviews_count")
+    listed = providers.join(failed.select("run_date"), "run_date", "left_anti").select(*PROVIDER_COLUMNS, "run_date")
+    directory = with_tier(listed.join(latest, "provider_id", "left"))
+    geo = located_rows(locations).join(failed.select("run_date"), "run_date", "left_anti").select(
+        "provider_id",
+        "run_date",
+        "lat",
+        "lon",
+        haversine_miles(F.col("lat"), F.col("lon")).alias("distance_mi"),
+    )
+    maps = (
+        directory.join(geo, ["provider_id", "run_date"], "left")
+        .withColumn("within_35_miles", within_radius(F.col("distance_mi"), radius_mi))
+        .select(*PROVIDER_MAP_COLUMNS, "run_date")
+    )
+    return maps, failed
+
+
+def resolve_place_details(matches: DataFrame, details: DataFrame, run_date: str, source: str) -> DataFrame:
+    """Location rows for a run's matched places from stored place details.
+
+    ``matches`` has provider_id and places_id; ``details`` has place_id, the
+    address columns, lat, lon and run_date. Each place uses its newest details
+    record (ties broken by the largest values, so the choice is stable). Every
+    distinct matched (provider, place) pair gives one row, with NULL address
+    and coordinates when no details are known.
+    """
+    fields = ["formatted_address", "street", "city", "state", "postal_code", "lat", "lon"]
+    newest = (
+        details.where(F.col("place_id").isNotNull())
+        .groupBy("place_id")
+        .agg(F.max(F.struct(F.col("run_date").alias("_run"), *fields)).alias("_d"))
+        .select("place_id", *[F.col(f"_d.{c}").alias(c) for c in fields])
+    )
+    pairs = (
+        matches.where(F.col("places_id").isNotNull())
+        .select("provider_id", F.col("places_id").alias("place_id"))
+        .distinct()
+    )
+    return pairs.join(newest, "place_id", "left").select(
+        "provider_id",
+        "place_id",
+        *fields,
+        F.lit(source).alias("source"),
+        F.lit(run_date).alias("run_date"),
+    )

@@ -167,3 +167,59 @@ def run_restart_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
         except refresh.StoppedAfter:
             pass
     return refresh.read_export(spark, wh.export_file(d))
+
+
+def backfill_provider_maps(
+    providers: DataFrame, ratings: DataFrame, locations: DataFrame, export_root: str, failed_path: str
+) -> DataFrame:
+    """Recompute every run's map in one job and export one folder per successful run.
+
+    Exports land at ``<export_root>/run_date=<r>/`` (headered CSV); runs with an
+    impossible coordinate are written to ``failed_path`` instead. Returns the
+    exported rows read back, with run_date.
+    """
+    spark = providers.sparkSession
+    maps, failed = directory.provider_maps_all_runs(providers, ratings, locations)
+    files.write_parquet_replacing(failed, failed_path)
+    staged = files.staging_path(export_root)
+    files.write_csv(maps, staged, partition_by=["run_date"])
+    files.replace_folder(spark, staged, export_root)
+    return files.read_csv(
+        spark, export_root, schemas.columns(
+            ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.PROVIDER_MAP.fields) + ", run_date string"
+        ),
+        basePath=export_root,
+    )
+
+
+@job
+def run_backfill_provider_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run's provider map recomputed with the full ratings history."""
+    wh = Warehouse(new_work_dir(spark, "backfill_provider_maps"))
+    return backfill_provider_maps(
+        tables.providers(spark, tables_dir),
+        tables.ratings(spark, tables_dir),
+        tables.locations(spark, tables_dir),
+        wh.path("exports", "provider_directory_backfill"),
+        wh.path("reports", "backfill_failed_runs"),
+    )
+
+
+@job
+def run_details_to_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location rows for the places matched in the newest landed run, from stored details.
+
+    The matched places are the places_id values landed for that run; their
+    address and coordinates come from the newest details record of each place.
+    The rows are written as the run's landed locations and returned read back.
+    """
+    ratings = tables.ratings(spark, tables_dir).where(F.col("source") == refresh.RATINGS_SOURCE_LABEL)
+    d = tables.newest_run(ratings)
+    matches = ratings.where(F.col("run_date") == d)
+    rows = directory.resolve_place_details(
+        matches, tables.locations(spark, tables_dir), d, refresh.LOCATIONS_SOURCE_LABEL
+    )
+    wh = Warehouse(new_work_dir(spark, "details_to_locations"))
+    history.land_run(rows, wh.locations_root, d, refresh.LOCATION_FILE_COLUMNS)
+    landed = history.scan_history(spark, wh.locations_root, schemas.LOCATIONS)
+    return landed.select(*schemas.LOCATION_COLUMNS)
