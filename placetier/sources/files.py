@@ -168,3 +168,29 @@ def write_parquet_replacing(df: DataFrame, target: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(staged)
     replace_folder(spark, staged, target)
     return spark.read.parquet(target)
+
+
+def scan_csv_by_header(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read a headered CSV by column name, all values as strings.
+
+    Columns may come in any order; extra columns are ignored and absent ones
+    are NULL. Empty fields read as NULL. Quoted commas, quotes, newlines and
+    surrounding blanks are kept.
+    """
+    raw = (
+        spark.read.option("header", "true")
+        .option("multiLine", "true")
+        .option("escape", '"')
+        .option("quote", '"')
+        .option("inferSchema", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("encoding", "UTF-8")
+        .csv(path)
+    )
+    present = set(raw.columns)
+    from pyspark.sql import functions as F
+
+    return raw.select(
+        *[(F.col(f"`{c}`") if c in present else F.lit(None).cast("string")).alias(c) for c in columns]
+    )
