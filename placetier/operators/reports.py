@@ -156,12 +156,17 @@ def co_located_providers(geo: DataFrame, max_miles: float = 0.05) -> DataFrame:
         .withColumn("_ci", F.floor(F.col("lat") / cell))
         .withColumn("_cj", F.floor(F.col("lon") / cell))
     )
-    lon_cells = F.floor(F.lit(360.0 / cell))
+    first_cell = math.floor(-180.0 / cell)
+    # Longitude cells form a ring; the two end cells are partial, so the ring
+    # has one index per cell from the first to the last.
+    lon_cells = math.floor(180.0 / cell) - first_cell + 1
     # Longitude cells a partner may be in: the angular radius widened by 1/cos
-    # of the highest latitude of the point's neighbouring rows of cells.
+    # of the highest latitude of the point's neighbouring rows of cells, plus
+    # one cell next to the antimeridian where the end cells are partial.
     top_lat = F.least(F.lit(89.999), F.greatest(F.abs(F.col("_ci") - 1), F.abs(F.col("_ci") + 2)) * cell)
     span = F.ceil(F.lit(cell / 1.01) / F.cos(F.radians(top_lat)) / cell)
-    span = F.least(span, lon_cells).cast("int")
+    near_wrap = (F.col("_cj") - first_cell <= span) | (first_cell + lon_cells - 1 - F.col("_cj") <= span)
+    span = F.least(span + F.when(near_wrap, 1).otherwise(0), F.lit(lon_cells)).cast("int")
     probes = pts.select(
         F.col("provider_id").alias("b_id"),
         F.col("lat").alias("b_lat"),
@@ -174,7 +179,7 @@ def co_located_providers(geo: DataFrame, max_miles: float = 0.05) -> DataFrame:
         F.explode(F.sequence(F.col("_cj") - F.col("_span"), F.col("_cj") + F.col("_span"))).alias("_pj"),
     )
     probes = probes.withColumn(
-        "_pj", F.pmod(F.col("_pj") - F.floor(F.lit(-180.0 / cell)), lon_cells) + F.floor(F.lit(-180.0 / cell))
+        "_pj", F.pmod(F.col("_pj") - F.lit(first_cell), F.lit(lon_cells)) + F.lit(first_cell)
     ).distinct()
     cand = pts.join(
         probes,
