@@ -2,9 +2,9 @@
 
 Links are built as stars, never as all pairs: every provider id of a place
 is linked to the smallest id of that place, so a place with n ids gives n-1
-edges. Components are then found by minimum-label propagation with pointer
-jumping, each round a few joins and aggregations over the edge list, with the
-labels checkpointed every round to keep the lineage short.
+edges. Components are then found by alternating large-star and small-star rounds,
+each a few joins and aggregations over the edge list, checkpointed every
+round to keep the lineage short.
 """
 
 from __future__ import annotations
@@ -30,39 +30,52 @@ def place_links(ratings: DataFrame) -> DataFrame:
     return both.distinct()
 
 
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Both directions of every edge, without self loops or repeats."""
+    flipped = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return edges.unionByName(flipped).where(F.col("src") != F.col("dst")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("_m")).select(
+        "src", F.least("src", "_m").alias("_m")
+    )
+    out = (
+        edges.where(F.col("dst") > F.col("src"))
+        .join(smallest, "src")
+        .select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+    )
+    return _undirected(out)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    smaller = edges.where(F.col("dst") < F.col("src"))
+    smallest = smaller.groupBy("src").agg(F.min("dst").alias("_m"))
+    out = smaller.join(smallest, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+    out = out.unionByName(smallest.select("src", F.col("_m").alias("dst")))
+    return _undirected(out)
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component.
 
-    Each round takes the minimum label over a node's neighbours and then
-    replaces every label by its own label (pointer jumping), which shortens
-    chains geometrically. Stops when no label changes.
+    Alternates large-star and small-star rounds (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014) until the edge set stops
+    changing; every component is then a star around its smallest node. Each
+    round is a few aggregations and joins over the edge list, and its result
+    is checkpointed so lineage stays short.
     """
-    labels = (
-        edges.groupBy("src")
-        .agg(F.min("dst").alias("_m"))
-        .select(F.col("src").alias("node"), F.least("src", "_m").alias("label"))
-    )
-    labels = labels.checkpoint()
+    current = _undirected(edges).checkpoint()
     for _ in range(max_rounds):
-        from_neighbours = (
-            edges.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("cand"))
-        )
-        merged = labels.join(from_neighbours, "node", "left").select(
-            "node", F.least("label", F.coalesce("cand", "label")).alias("label")
-        )
-        jumped = (
-            merged.alias("m")
-            .join(merged.alias("p"), F.col("m.label") == F.col("p.node"), "left")
-            .select(F.col("m.node").alias("node"), F.least("m.label", F.coalesce("p.label", "m.label")).alias("label"))
-        ).checkpoint()
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
+        nxt = _small_star(_large_star(current)).checkpoint()
+        same = nxt.count() == current.count() and nxt.exceptAll(current).limit(1).count() == 0
+        current = nxt
+        if same:
+            return current.groupBy("src").agg(F.min("dst").alias("_m")).select(
+                F.col("src").alias("node"), F.least("src", "_m").alias("label")
+            )
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 

@@ -43,7 +43,7 @@ def run_land_ratings_partition(spark: SparkSession, tables_dir: str) -> DataFram
     refresh.fetch_ratings_step(wh, inputs.search_responses, d)
     for _ in range(2):
         refresh.land_ratings_step(spark, wh, d)
-    return history.scan_history(spark, wh.ratings_root, schemas.RATINGS)
+    return history.scan_history(spark, wh.ratings_root, schemas.RATINGS, multi_line=False)
 
 
 @job

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from placetier import schemas
 from placetier.functions.search import RATING_SOURCE
-from placetier.operators.lookups import classify_calls, fetched_ratings
+from placetier.functions.search import first_hit_fields
+from placetier.operators.lookups import classify_calls
 from placetier.sources import catalog, files, history
 from placetier.sources.catalog import Layers
 
@@ -101,18 +102,35 @@ def fetch_ratings_step(wh: Warehouse, calls: DataFrame, run_date: str) -> DataFr
     rejects report are both derived from that stored copy.
     """
     run_calls = calls.where(F.col("run_date") == F.lit(run_date))
-    classified = files.write_parquet_replacing(
-        classify_calls(run_calls).drop("_v"), wh.path("bronze", "search_calls", f"run_date={run_date}")
-    )
-    rejects = classified.where(F.col("status") != "ok").select("request_id", "provider_id", "text_query", "status")
+    parsed = _parsed_calls(run_calls)
+    stored = files.write_parquet_replacing(parsed, wh.path("bronze", "search_calls", f"run_date={run_date}"))
+    rejects = stored.where(F.col("status") != "ok").select("request_id", "provider_id", "text_query", "status")
     files.write_parquet_replacing(rejects, wh.rejects_path(run_date))
-    fetched = fetched_ratings(run_calls, run_date, RATING_SOURCE)
+    fetched = stored.where(F.col("status") == "ok").select(
+        "provider_id",
+        "rating",
+        "reviews_count",
+        F.lit(RATING_SOURCE).alias("rating_source"),
+        "places_id",
+        F.to_date(F.lit(run_date)).alias("fetched_at"),
+    )
     return write_ratings_file(fetched, wh.day_ratings_file(run_date))
 
 
+def _parsed_calls(calls: DataFrame) -> DataFrame:
+    """Calls with status and first-hit fields, parsed once."""
+    classified = classify_calls(calls)
+    fields = first_hit_fields(F.col("_v"))
+    ok = F.col("status") == "ok"
+    return classified.select(
+        "request_id", "provider_id", "run_date", "text_query", "requested_at", "http_status", "status",
+        *[F.when(ok, c).alias(name) for name, c in fields.items()],
+    )
+
+
 def land_ratings_step(spark: SparkSession, wh: Warehouse, run_date: str) -> str:
     """Replace the history partition of the run with the rows of its ratings file."""
-    rows = files.read_csv(spark, wh.day_ratings_file(run_date), schemas.RATINGS_FILE)
+    rows = files.read_csv(spark, wh.day_ratings_file(run_date), schemas.RATINGS_FILE, multi_line=False)
     return history.land_partition(
         rows, wh.ratings_root, RATINGS_SOURCE_LABEL, run_date, schemas.RATINGS_FILE_COLUMNS
     )

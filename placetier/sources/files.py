@@ -65,9 +65,15 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, m
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Read headered CSV with a declared schema; the header must name the columns in order."""
-    opts = dict(CSV_READ_OPTIONS, enforceSchema="false", **options)
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True, **options: str
+) -> DataFrame:
+    """Read headered CSV with a declared schema; the header must name the columns in order.
+
+    ``multi_line`` allows quoted newlines but makes each file a single task;
+    turn it off for files without free text so large files are split.
+    """
+    opts = dict(CSV_READ_OPTIONS, enforceSchema="false", multiLine=str(multi_line).lower(), **options)
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
