@@ -47,34 +47,43 @@ def classify_calls(calls: DataFrame) -> DataFrame:
     return parsed.withColumn("status", call_status(F.col("http_status").between(200, 299), F.col("_v")))
 
 
-def parse_search_responses(calls: DataFrame) -> DataFrame:
+def parse_calls(calls: DataFrame) -> DataFrame:
     """Every logged call with its status and, for ok calls, the first hit's
-    id, rating (integers as double) and review count; NULL otherwise."""
+    places_id, rating (integers as double) and reviews_count; NULL otherwise.
+
+    The body is parsed once; the call's other columns are kept.
+    """
     classified = classify_calls(calls)
     fields = first_hit_fields(F.col("_v"))
     ok = F.col("status") == "ok"
-    return classified.select(
-        "request_id",
-        "provider_id",
-        "run_date",
-        "status",
-        *[F.when(ok, c).alias(name) for name, c in fields.items()],
+    keep = [c for c in calls.columns if c != "body"]
+    return classified.select(*keep, "status", *[F.when(ok, c).alias(name) for name, c in fields.items()])
+
+
+def parse_search_responses(calls: DataFrame) -> DataFrame:
+    """Status and first-hit fields of every logged call."""
+    return parse_calls(calls).select(
+        "request_id", "provider_id", "run_date", "status", "places_id", "rating", "reviews_count"
     )
 
 
-def fetched_ratings(calls: DataFrame, run_date: str, rating_source: str = RATING_SOURCE) -> DataFrame:
-    """Ratings file rows of one run: one per ok call of that run, repeats and
-    retries kept, stamped with the source label and the run as fetched_at."""
-    run_calls = calls.where(F.col("run_date") == F.lit(run_date))
-    parsed = parse_search_responses(run_calls).where(F.col("status") == "ok")
-    return parsed.select(
+def ratings_from_parsed(parsed: DataFrame, run_date: str, rating_source: str = RATING_SOURCE) -> DataFrame:
+    """Ratings file rows from parsed calls of one run: one per ok call,
+    repeats and retries kept, stamped with the source label and the run as fetched_at."""
+    return parsed.where((F.col("run_date") == F.lit(run_date)) & (F.col("status") == "ok")).select(
         "provider_id",
         "rating",
         "reviews_count",
         F.lit(rating_source).alias("rating_source"),
         "places_id",
         F.to_date(F.lit(run_date)).alias("fetched_at"),
-    ).select(*RATINGS_FILE_COLUMNS)
+    )
+
+
+def fetched_ratings(calls: DataFrame, run_date: str, rating_source: str = RATING_SOURCE) -> DataFrame:
+    """Ratings file rows of one run straight from its logged calls."""
+    run_calls = calls.where(F.col("run_date") == F.lit(run_date))
+    return ratings_from_parsed(parse_calls(run_calls), run_date, rating_source).select(*RATINGS_FILE_COLUMNS)
 
 
 def lookup_rejects(calls: DataFrame, run_date: str) -> DataFrame:

@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 
 from placetier import schemas
 from placetier.functions.search import RATING_SOURCE
-from placetier.functions.search import first_hit_fields
-from placetier.operators.lookups import classify_calls
+from placetier.operators.lookups import parse_calls, ratings_from_parsed
 from placetier.sources import catalog, files, history
 from placetier.sources.catalog import Layers
 
@@ -98,34 +97,16 @@ def write_ratings_file(df: DataFrame, file_path: str) -> DataFrame:
 def fetch_ratings_step(wh: Warehouse, calls: DataFrame, run_date: str) -> DataFrame:
     """Turn a run's logged calls into its ratings file and a rejects report.
 
-    The calls are classified once and stored; the ratings file and the
-    rejects report are both derived from that stored copy.
+    The calls are parsed once and stored; the ratings file and the rejects
+    report are both derived from that stored copy.
     """
     run_calls = calls.where(F.col("run_date") == F.lit(run_date))
-    parsed = _parsed_calls(run_calls)
-    stored = files.write_parquet_replacing(parsed, wh.path("bronze", "search_calls", f"run_date={run_date}"))
+    stored = files.write_parquet_replacing(
+        parse_calls(run_calls), wh.path("bronze", "search_calls", f"run_date={run_date}")
+    )
     rejects = stored.where(F.col("status") != "ok").select("request_id", "provider_id", "text_query", "status")
     files.write_parquet_replacing(rejects, wh.rejects_path(run_date))
-    fetched = stored.where(F.col("status") == "ok").select(
-        "provider_id",
-        "rating",
-        "reviews_count",
-        F.lit(RATING_SOURCE).alias("rating_source"),
-        "places_id",
-        F.to_date(F.lit(run_date)).alias("fetched_at"),
-    )
-    return write_ratings_file(fetched, wh.day_ratings_file(run_date))
-
-
-def _parsed_calls(calls: DataFrame) -> DataFrame:
-    """Calls with status and first-hit fields, parsed once."""
-    classified = classify_calls(calls)
-    fields = first_hit_fields(F.col("_v"))
-    ok = F.col("status") == "ok"
-    return classified.select(
-        "request_id", "provider_id", "run_date", "text_query", "requested_at", "http_status", "status",
-        *[F.when(ok, c).alias(name) for name, c in fields.items()],
-    )
+    return write_ratings_file(ratings_from_parsed(stored, run_date, RATING_SOURCE), wh.day_ratings_file(run_date))
 
 
 def land_ratings_step(spark: SparkSession, wh: Warehouse, run_date: str) -> str:

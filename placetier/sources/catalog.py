@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from placetier.functions.geo import CENTER_LAT, CENTER_LON, EARTH_RADIUS_M, METERS_PER_MILE, RADIUS_MILES
 from placetier.functions.tiers import GOLD_MIN_REVIEWS, GOLD_RATING, SILVER_RATING
 from placetier.sources import files
-from placetier.sources.history import _location_of, _same_path, sql_string
+from placetier.sources.history import same_path, sql_string, table_location
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,8 @@ def ensure_layers(spark: SparkSession, root: str, layers: Layers = Layers()) ->
 
 def register_parquet_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Point the table ``name`` at the Parquet folder or file ``path`` (create or move)."""
-    location = _location_of(spark, name)
-    if location is not None and not _same_path(spark, location, path):
+    location = table_location(spark, name)
+    if location is not None and not same_path(spark, location, path):
         spark.sql(f"DROP TABLE {name}")
         location = None
     if location is None:

@@ -89,6 +89,18 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Fully qualified form of ``path`` (scheme and authority included)."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
+def list_folders(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """(name, full path) of the sub-folders of ``path``."""
+    fs, p = _fs(spark, path)
+    return [(s.getPath().getName(), s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
