@@ -13,11 +13,13 @@ from placetier.session import job, new_work_dir
 from placetier.sources import catalog, files, history, tables
 
 
-def new_warehouse(spark: SparkSession, tables_dir: str, job_name: str) -> tuple[Warehouse, RefreshInputs]:
+def new_warehouse(
+    spark: SparkSession, tables_dir: str, job_name: str, history_format: str = "csv"
+) -> tuple[Warehouse, RefreshInputs]:
     """A fresh warehouse whose ratings history holds the landed ratings table."""
-    wh = Warehouse(new_work_dir(spark, job_name))
+    wh = Warehouse(new_work_dir(spark, job_name), history_format=history_format)
     ratings = tables.ratings(spark, tables_dir)
-    history.land_history(ratings, wh.ratings_root)
+    history.land_history(ratings, wh.ratings_root, fmt=history_format)
     inputs = RefreshInputs(
         providers=tables.providers(spark, tables_dir),
         search_responses=tables.search_responses(spark, tables_dir),
@@ -145,8 +147,12 @@ def run_seed_providers_if_absent(spark: SparkSession, tables_dir: str) -> DataFr
 
 @job
 def run_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole refresh for the newest searched run; returns the materialized Gold map."""
-    wh, inputs = new_warehouse(spark, tables_dir, "daily_refresh")
+    """Whole refresh for the newest searched run; returns the materialized Gold map.
+
+    The history is kept in Parquet so the Silver latest-rating view scans only
+    the columns it needs.
+    """
+    wh, inputs = new_warehouse(spark, tables_dir, "daily_refresh", history_format="parquet")
     d = tables.newest_run(inputs.search_responses)
     return refresh.daily_refresh(spark, wh, inputs, d)
 
@@ -159,7 +165,7 @@ def run_restart_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     publishing the views and after materializing, then run through; then
     stopped once more right after fetching and run through again.
     """
-    wh, inputs = new_warehouse(spark, tables_dir, "restart_daily_refresh")
+    wh, inputs = new_warehouse(spark, tables_dir, "restart_daily_refresh", history_format="parquet")
     d = tables.newest_run(inputs.search_responses)
     for until in ["land_ratings", "publish_views", "gate_and_materialize", None, "fetch_ratings", None]:
         try:

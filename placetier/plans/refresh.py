@@ -52,6 +52,9 @@ class Warehouse:
 
     root: str
     layers: Layers = field(default_factory=Layers)
+    # File format of the landed ratings history: "csv" as fetched, or "parquet"
+    # for faster scans of a large history. The day's ratings file stays CSV.
+    history_format: str = "csv"
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -113,14 +116,14 @@ def land_ratings_step(spark: SparkSession, wh: Warehouse, run_date: str) -> str:
     """Replace the history partition of the run with the rows of its ratings file."""
     rows = files.read_csv(spark, wh.day_ratings_file(run_date), schemas.RATINGS_FILE, multi_line=False)
     return history.land_partition(
-        rows, wh.ratings_root, RATINGS_SOURCE_LABEL, run_date, schemas.RATINGS_FILE_COLUMNS
+        rows, wh.ratings_root, RATINGS_SOURCE_LABEL, run_date, schemas.RATINGS_FILE_COLUMNS, fmt=wh.history_format
     )
 
 
 def register_history_step(spark: SparkSession, wh: Warehouse) -> DataFrame:
     catalog.ensure_layers(spark, wh.root, wh.layers)
     return history.register_history_table(
-        spark, wh.table("bronze", "ratings_ext"), wh.ratings_root, schemas.RATINGS_FILE
+        spark, wh.table("bronze", "ratings_ext"), wh.ratings_root, schemas.RATINGS_FILE, fmt=wh.history_format
     )
 
 

@@ -171,3 +171,18 @@ def test_scan_csv_by_header(spark, scratch):
         ("p1", 'Ash, "Old" Mill', "Fitness", None, "555", None),
         ("p2", "Line\nTwo", None, "https://b.example", None, None),
     ]
+
+
+def test_parquet_history_refresh_equals_csv(spark, sf0001, scratch):
+    inputs = _inputs(spark, sf0001)
+    d = tables.newest_run(inputs.search_responses)
+    results = []
+    for fmt in ("csv", "parquet"):
+        wh = Warehouse(f"{scratch}/{fmt}", history_format=fmt)
+        history.land_history(tables.ratings(spark, sf0001), wh.ratings_root, fmt=fmt)
+        refresh.daily_refresh(spark, wh, inputs, d)
+        results.append(sorted(map(tuple, refresh.read_export(spark, wh.export_file(d)).collect()), key=repr))
+        landed = history.scan_history(spark, wh.ratings_root, schemas.RATINGS, multi_line=False, fmt=fmt)
+        assert landed.where(F.col("run_date") == d).count() == refresh.files.read_csv(
+            spark, wh.day_ratings_file(d), schemas.RATINGS_FILE).count()
+    assert results[0] == results[1]
