@@ -202,3 +202,16 @@ def split_bad_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     tagged = ratings.select(*RATINGS_COLUMNS, rating_reason().alias("reason"))
     clean = tagged.where(F.col("reason").isNull()).drop("reason")
     return clean, tagged.where(F.col("reason").isNotNull())
+
+
+def tier_mix_by_run(providers: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Listed providers per run and tier, with tiers as they stood at that run.
+
+    A dashboard trend of the directory's quality mix; built on ``tier_history``
+    so every run sees only ratings landed by then.
+    """
+    return (
+        tier_history(providers, ratings)
+        .groupBy("run_date", "tier")
+        .agg(F.count(F.lit(1)).alias("providers"), F.count("rating").alias("rated"))
+    )

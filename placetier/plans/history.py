@@ -110,3 +110,9 @@ def run_quarantine_bad_ratings(spark: SparkSession, tables_dir: str) -> DataFram
 def run_provider_match_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of provider ids linked through shared matched places."""
     return provider_match_clusters(tables.ratings(spark, tables_dir))
+
+
+@job
+def run_tier_mix_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed providers per run and tier, tiers as of each run's landings."""
+    return ops.tier_mix_by_run(tables.providers(spark, tables_dir), tables.ratings(spark, tables_dir))
