@@ -27,7 +27,22 @@ def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "search_responses")
+    """Logged search calls, spread over the cluster's cores when the files scan
+    as fewer partitions (parsing the JSON bodies is CPU-heavy).
+
+    Only the partition count of the planned scan is checked, no data is read;
+    a large table already scans as many partitions and is left as it is.
+    Filters on the result are still pushed below the spread into the scan.
+    """
+    return spread(spark, read_table(spark, tables_dir, "search_responses"))
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def locations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -175,3 +175,15 @@ def test_lookup_enrich_calls_once_per_row(spark, scratch):
 def test_http_transport_needs_key():
     with pytest.raises(ValueError):
         enrich.http_transport("", "https://search.example/v1")
+
+
+def test_compacted_history_keeps_latest(spark, odd_dir):
+    from placetier.operators.history import dedupe_ratings_history
+    from placetier.operators.ranking import latest_ratings
+
+    from .helpers import norm_rows
+
+    ratings = tables.ratings(spark, odd_dir)
+    compacted = dedupe_ratings_history(ratings)
+    assert compacted.agg(F.sum("copies")).first()[0] == ratings.count()
+    assert norm_rows(latest_ratings(compacted).collect()) == norm_rows(latest_ratings(ratings).collect())
