@@ -7,7 +7,10 @@ from placetier.functions.geo import (
     METERS_PER_MILE,
     RADIUS_MILES,
     coordinates_invalid,
+    distance_m,
+    geo_point,
     haversine_miles,
+    meters_to_miles,
     within_radius,
 )
 from placetier.functions.search import (
@@ -31,9 +34,12 @@ __all__ = [
     "WHITE_SPACE",
     "call_status",
     "coordinates_invalid",
+    "distance_m",
+    "geo_point",
     "first_hit_fields",
     "haversine_miles",
     "is_blank",
+    "meters_to_miles",
     "search_request",
     "search_text",
     "strip_white_space",

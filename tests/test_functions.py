@@ -125,3 +125,19 @@ def test_distance_symmetry_and_zero(spark):
 def test_within_radius(spark):
     df = spark.createDataFrame([(35.0,), (35.0001,), (None,)], "d double")
     assert [r[0] for r in df.select(within_radius(F.col("d"))).collect()] == [True, False, False]
+
+
+def test_geo_point_and_units(spark):
+    from placetier.functions import distance_m, geo_point, meters_to_miles
+
+    df = spark.createDataFrame([(-93.265, 44.9778)], "lon double, lat double")
+    p = df.select(geo_point(F.col("lon"), F.col("lat")).alias("p")).first().p
+    assert (p.lon, p.lat) == (-93.265, 44.9778)
+    bad = spark.createDataFrame([(44.9778, -93.265)], "lon double, lat double")
+    with pytest.raises(Exception, match="invalid point"):
+        bad.select(geo_point(F.col("lon"), F.col("lat"))).collect()
+    row = df.select(
+        distance_m(F.lit(44.9778), F.lit(-92.265)).alias("m"),
+        meters_to_miles(F.lit(1609.344)).alias("mi"),
+    ).first()
+    assert row.m / 1609.344 == pytest.approx(48.875, abs=1e-3) and row.mi == 1.0
