@@ -186,3 +186,13 @@ def test_parquet_history_refresh_equals_csv(spark, sf0001, scratch):
         assert landed.where(F.col("run_date") == d).count() == refresh.files.read_csv(
             spark, wh.day_ratings_file(d), schemas.RATINGS_FILE).count()
     assert results[0] == results[1]
+
+
+def test_export_round_trip_is_exact(spark, sf0001, scratch):
+    from placetier.plans import directory as directory_jobs
+
+    map_rows = directory_jobs.run_provider_map(spark, sf0001)
+    path = files.export_single_csv(map_rows, f"{scratch}/exports/provider_map.csv")
+    back = refresh.read_export(spark, path)
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in map_rows.schema]
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, map_rows.collect()), key=repr)
