@@ -159,7 +159,11 @@ def invalid_coordinate_runs(locations: DataFrame) -> DataFrame:
 
 
 def provider_maps_all_runs(
-    providers: DataFrame, ratings: DataFrame, locations: DataFrame, radius_mi: float = RADIUS_MILES
+    providers: DataFrame,
+    ratings: DataFrame,
+    locations: DataFrame,
+    radius_mi: float = RADIUS_MILES,
+    failed: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Map rows of every list run in one job, plus the runs that failed.
 
@@ -167,13 +171,16 @@ def provider_maps_all_runs(
     joins its own located rows on (provider_id, run_date), and gets a
     run_date column. A run with an impossible coordinate among its located
     rows is left out of the maps and listed in the failed runs instead; the
-    per-run failure table is tiny and joins by broadcast.
+    per-run failure table is tiny and joins by broadcast. Pass ``failed`` to
+    reuse a stored copy of it.
     """
-    failed = invalid_coordinate_runs(locations)
+    if failed is None:
+        failed = invalid_coordinate_runs(locations)
     latest = latest_ratings(ratings).select("provider_id", "rating", "reviews_count")
     listed = providers.join(failed.select("run_date"), "run_date", "left_anti").select(*PROVIDER_COLUMNS, "run_date")
     directory = with_tier(listed.join(latest, "provider_id", "left"))
-    geo = located_rows(locations).join(failed.select("run_date"), "run_date", "left_anti").select(
+    # Located rows of a failed run cannot match: its provider rows are already gone.
+    geo = located_rows(locations).select(
         "provider_id",
         "run_date",
         "lat",

@@ -185,8 +185,8 @@ def backfill_provider_maps(
     exported rows read back, with run_date.
     """
     spark = providers.sparkSession
-    maps, failed = directory.provider_maps_all_runs(providers, ratings, locations)
-    files.write_parquet_replacing(failed, failed_path)
+    failed = files.write_parquet_replacing(directory.invalid_coordinate_runs(locations), failed_path)
+    maps, _ = directory.provider_maps_all_runs(providers, ratings, locations, failed=failed)
     staged = files.staging_path(export_root)
     files.write_csv(maps, staged, partition_by=["run_date"])
     files.replace_folder(spark, staged, export_root)
