@@ -48,19 +48,23 @@ def tier_history(providers: DataFrame, ratings: DataFrame, runs: list[str] | Non
 
 
 def tier_changes(providers: DataFrame, ratings: DataFrame, before_run: str, after_run: str) -> DataFrame:
-    """Providers on both lists whose tier differs between two runs."""
+    """Providers on both lists whose tier differs between two runs.
+
+    One pass: the as-of history of the two runs is pivoted per provider with
+    conditional aggregates.
+    """
     history = tier_history(providers, ratings, [before_run, after_run])
-    before = history.where(F.col("run_date") == before_run).select(
-        "provider_id", F.col("tier").alias("tier_before"), F.col("rating").alias("rating_before")
-    )
-    after = history.where(F.col("run_date") == after_run).select(
-        "provider_id", F.col("tier").alias("tier_after"), F.col("rating").alias("rating_after")
-    )
-    return (
-        before.join(after, "provider_id")
-        .where(F.col("tier_before") != F.col("tier_after"))
-        .select("provider_id", "tier_before", "tier_after", "rating_before", "rating_after")
-    )
+    is_before, is_after = F.col("run_date") == before_run, F.col("run_date") == after_run
+    per_id = history.groupBy("provider_id").agg(
+        F.max(F.when(is_before, F.col("tier"))).alias("tier_before"),
+        F.max(F.when(is_after, F.col("tier"))).alias("tier_after"),
+        F.max(F.when(is_before, F.col("rating"))).alias("rating_before"),
+        F.max(F.when(is_after, F.col("rating"))).alias("rating_after"),
+    )
+    return per_id.where(
+        F.col("tier_before").isNotNull() & F.col("tier_after").isNotNull()
+        & (F.col("tier_before") != F.col("tier_after"))
+    ).select("provider_id", "tier_before", "tier_after", "rating_before", "rating_after")
 
 
 def stale_ratings(providers: DataFrame, ratings: DataFrame, run_date: str, max_age_days: int = 90) -> DataFrame:

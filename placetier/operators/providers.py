@@ -169,24 +169,29 @@ def fill_contacts_all_runs(providers: DataFrame, contacts: DataFrame) -> DataFra
 
 
 def contact_fill_coverage(providers: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Per run: list rows missing phone or website before and after the fill."""
-    before = providers.groupBy("run_date").agg(
+    """Per run: list rows missing phone or website before and after the fill (one pass)."""
+    found = (
+        contacts.where(F.col("provider_id").isNotNull())
+        .groupBy("provider_id", "run_date")
+        .agg(F.min("website").alias("_found_website"), F.min("phone").alias("_found_phone"))
+    )
+    joined = providers.join(found, ["provider_id", "run_date"], "left")
+
+    def missing(c):
+        return c.isNull() | (c == "")
+
+    def after(own: str, found_col: str):
+        return F.when(missing(F.col(own)), F.coalesce(F.col(found_col), F.col(own))).otherwise(F.col(own))
+
+    def count_if(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    return joined.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("phone").isNull() | (F.col("phone") == ""), F.lit(1))).alias("missing_phone_before"),
-        F.count(F.when(F.col("website").isNull() | (F.col("website") == ""), F.lit(1))).alias(
-            "missing_website_before"
-        ),
-    )
-    filled = fill_contacts_all_runs(providers, contacts)
-    after = filled.groupBy("run_date").agg(
-        F.count(F.when(F.col("phone").isNull() | (F.col("phone") == ""), F.lit(1))).alias("missing_phone_after"),
-        F.count(F.when(F.col("website").isNull() | (F.col("website") == ""), F.lit(1))).alias(
-            "missing_website_after"
-        ),
-    )
-    return before.join(after, "run_date").select(
-        "run_date", "rows", "missing_phone_before", "missing_website_before",
-        "missing_phone_after", "missing_website_after",
+        count_if(missing(F.col("phone"))).alias("missing_phone_before"),
+        count_if(missing(F.col("website"))).alias("missing_website_before"),
+        count_if(missing(after("phone", "_found_phone"))).alias("missing_phone_after"),
+        count_if(missing(after("website", "_found_website"))).alias("missing_website_after"),
     )
 
 

@@ -86,42 +86,45 @@ def geo_grid_density(map_rows: DataFrame, cell_deg: float = 0.1) -> DataFrame:
 def category_rating_stats(directory: DataFrame) -> DataFrame:
     """Rows, rated rows, mean and exact median rating per category.
 
-    The median is found from counts per (category, rating value) with running
-    sums, so no category's ratings are ever gathered into one buffer: a
-    category holding most rows costs no more memory than a small one.
+    One pass over the directory: rows are counted per (category, rating
+    value), and every statistic comes from those counts. The median uses
+    running sums over a category's distinct values, so no category's ratings
+    are ever gathered into one buffer; the window holds distinct values only.
     """
-    counts = (
-        directory.where(F.col("rating").isNotNull())
-        .groupBy("category", "rating")
-        .agg(F.count(F.lit(1)).alias("_cnt"))
-    )
+    counts = directory.groupBy("category", "rating").agg(F.count(F.lit(1)).alias("_cnt"))
+    rated_cnt = F.when(F.col("rating").isNotNull(), F.col("_cnt")).otherwise(F.lit(0))
     by_cat = Window.partitionBy("category")
-    running = Window.partitionBy("category").orderBy("rating").rowsBetween(Window.unboundedPreceding, 0)
+    running = (
+        Window.partitionBy("category")
+        .orderBy(F.col("rating").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
     pos = counts.select(
         "category",
         "rating",
-        F.sum("_cnt").over(by_cat).alias("_n"),
-        (F.sum("_cnt").over(running) - F.col("_cnt")).alias("_before"),
-        F.sum("_cnt").over(running).alias("_through"),
+        "_cnt",
+        F.sum("_cnt").over(by_cat).alias("_rows"),
+        F.sum(rated_cnt).over(by_cat).alias("_n"),
+        (F.sum(rated_cnt).over(running) - rated_cnt).alias("_before"),
+        F.sum(rated_cnt).over(running).alias("_through"),
     )
     half = (F.col("_n") - 1) / 2.0
     lo, hi = F.floor(half), F.ceil(half)
 
     def value_at(i):
-        return F.max(F.when((F.col("_before") <= i) & (i < F.col("_through")), F.col("rating")))
+        hit = F.col("rating").isNotNull() & (F.col("_before") <= i) & (i < F.col("_through"))
+        return F.max(F.when(hit, F.col("rating")))
 
-    medians = pos.groupBy("category").agg(
-        value_at(lo).alias("_lo"), value_at(hi).alias("_hi"), F.max(half - lo).alias("_frac")
+    stats = pos.groupBy("category").agg(
+        F.max("_rows").cast("bigint").alias("rows"),
+        F.max("_n").cast("bigint").alias("rated"),
+        value_at(lo).alias("_lo"),
+        value_at(hi).alias("_hi"),
+        F.max(half - lo).alias("_frac"),
+        (F.sum(F.col("rating") * F.col("_cnt")) / F.max("_n")).alias("mean_rating"),
     )
     median = F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))
-    stats = directory.groupBy("category").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("rating").alias("rated"),
-        F.avg("rating").alias("mean_rating"),
-    )
-    return stats.join(medians, stats["category"].eqNullSafe(medians["category"]), "left").select(
-        stats["category"], "rows", "rated", "mean_rating", median.alias("median_rating")
-    )
+    return stats.select("category", "rows", "rated", "mean_rating", median.alias("median_rating"))
 
 
 def approx_rating_quantiles(directory: DataFrame, accuracy: int = 10000) -> DataFrame:
