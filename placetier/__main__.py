@@ -95,7 +95,12 @@ def main(argv: list[str] | None = None) -> int:
             writer.parquet(args.output)
         print(f"wrote {args.name} to {args.output}")
     else:
-        run_refresh(spark, args)
+        from placetier.plans.refresh import StoppedAfter
+
+        try:
+            run_refresh(spark, args)
+        except StoppedAfter as stop:
+            print(f"stopped after {stop}")
     return 0
 
 
