@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetier.functions.text import is_blank
-from placetier.schemas import PROVIDER_LIST_COLUMNS
 
 ATTRIBUTES = ["display_name", "category", "website", "phone", "city"]
 
@@ -244,17 +243,3 @@ def column_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-__all__ = [
-    "PROVIDER_LIST_COLUMNS",
-    "column_quality_report",
-    "contact_fill_coverage",
-    "duplicate_provider_ids",
-    "merge_provider_list",
-    "provider_lifecycle",
-    "provider_snapshot_changes",
-    "providers_history_scd2",
-    "run_coverage_report",
-    "sample_providers_for_audit",
-]

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from placetier import schemas
 from placetier.functions.search import RATING_SOURCE
+from placetier.operators.directory import conform_locations
 from placetier.operators.lookups import parse_calls, ratings_from_parsed
 from placetier.sources import catalog, files, history
 from placetier.sources.catalog import Layers
@@ -148,7 +149,7 @@ def land_locations_step(spark: SparkSession, wh: Warehouse, locations: DataFrame
 def load_locations_snapshot(spark: SparkSession, wh: Warehouse, run_date: str) -> DataFrame:
     """Typed snapshot of one run's landed locations, replacing the previous snapshot."""
     landed = history.scan_history(spark, wh.locations_root, schemas.LOCATIONS)
-    run_rows = landed.where(F.col("run_date") == F.lit(run_date)).select(*schemas.LOCATION_COLUMNS)
+    run_rows = conform_locations(landed.where(F.col("run_date") == F.lit(run_date)))
     return catalog.materialize(
         spark, run_rows, wh.table("bronze", "locations_load"), wh.path("bronze", "locations_load")
     )

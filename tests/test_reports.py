@@ -1,6 +1,5 @@
 """Queries without a SQL statement, checked against brute force or their error bounds."""
 
-import datetime as dt
 import json
 import math
 import random
