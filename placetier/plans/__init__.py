@@ -15,12 +15,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     """Text of ``placetier/plans/<name>.sql``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
+def query_sql_names() -> list[str]:
     """Names of all jobs that have a SQL statement beside their code."""
     return sorted(
         p.name[: -len(".sql")] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")

@@ -6,7 +6,7 @@ import pkgutil
 import pytest
 
 import placetier.plans as plans
-from placetier.plans import reference_sql, reference_sql_names
+from placetier.plans import query_sql, query_sql_names
 
 from .helpers import assert_same_rows
 
@@ -20,11 +20,11 @@ def runner(name: str):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", query_sql_names())
 def test_matches_sql_sf0001(spark, sf0001, name):
-    assert_same_rows(runner(name)(spark, sf0001), reference_sql(name), sf0001)
+    assert_same_rows(runner(name)(spark, sf0001), query_sql(name), sf0001)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", query_sql_names())
 def test_matches_sql_odd(spark, odd_dir, name):
-    assert_same_rows(runner(name)(spark, odd_dir), reference_sql(name), odd_dir)
+    assert_same_rows(runner(name)(spark, odd_dir), query_sql(name), odd_dir)
