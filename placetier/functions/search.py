@@ -83,27 +83,34 @@ def _kind_or_absent(v: Column) -> Column:
     return F.coalesce(variant_kind(v), F.lit("absent"))
 
 
-def call_status(ok_http: Column, v: Column) -> Column:
+def is_object(v: Column) -> Column:
+    """True when a VARIANT holds a JSON object (a cheap cast, no schema walk)."""
+    return F.try_variant_get(v, "$", "struct<places:variant>").isNotNull()
+
+
+def first_hit(v: Column) -> Column:
+    """The first element of ``places`` as VARIANT (SQL NULL when there is none)."""
+    return F.variant_get(v, "$.places[0]", "variant")
+
+
+def call_status(ok_http: Column, v: Column, first: Column | None = None) -> Column:
     """``ok``, ``no_match`` or ``error`` for a call, from its HTTP status and parsed body.
 
     error: no or non-2xx status, a body that is not a JSON object, or a first
     hit whose rating is not a number or whose userRatingCount is not an
     integer. no_match: places absent, null or empty, or a first hit that is
-    null, not an object, or has no keys. ok otherwise.
+    null, not an object, or has no keys. ok otherwise. Pass ``first`` (from
+    ``first_hit``) when it is already a column, so it is extracted once.
     """
-    first = F.variant_get(v, "$.places[0]", "variant")
+    if first is None:
+        first = first_hit(v)
     first_kind = _kind_or_absent(first)
     first_has_keys = F.size(F.try_variant_get(first, "$", "map<string,variant>")) > 0
     rating_kind = _kind_or_absent(F.variant_get(first, "$.rating", "variant"))
     count_kind = _kind_or_absent(F.variant_get(first, "$.userRatingCount", "variant"))
     bad_rating = (first_kind == "object") & ~rating_kind.isin("absent", "null", "integer", "number")
     bad_count = (first_kind == "object") & ~count_kind.isin("absent", "null", "integer")
-    is_error = (
-        ~F.coalesce(ok_http, F.lit(False))
-        | (_kind_or_absent(v) != "object")
-        | bad_rating
-        | bad_count
-    )
+    is_error = ~F.coalesce(ok_http, F.lit(False)) | ~is_object(v) | bad_rating | bad_count
     is_match = (first_kind == "object") & F.coalesce(first_has_keys, F.lit(False))
     return (
         F.when(is_error, F.lit("error"))
@@ -135,7 +142,7 @@ def hit_fields(hit: Column) -> dict[str, Column]:
     }
 
 
-def first_hit_fields(v: Column) -> dict[str, Column]:
+def first_hit_fields(v: Column, first: Column | None = None) -> dict[str, Column]:
     """places_id, rating and reviews_count of the first hit of a parsed body."""
-    f = hit_fields(F.variant_get(v, "$.places[0]", "variant"))
+    f = hit_fields(first_hit(v) if first is None else first)
     return {"places_id": f["place_id"], "rating": f["rating"], "reviews_count": f["reviews_count"]}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from placetier.functions.search import (
     RATING_SOURCE,
     call_status,
+    first_hit,
     first_hit_fields,
     hit_fields,
     search_request,
@@ -42,9 +43,11 @@ def build_search_request(providers: DataFrame) -> DataFrame:
 
 
 def classify_calls(calls: DataFrame) -> DataFrame:
-    """Logged calls with ``status`` (ok, no_match, error) and the parsed body ``_v``."""
-    parsed = calls.withColumn("_v", F.try_parse_json("body"))
-    return parsed.withColumn("status", call_status(F.col("http_status").between(200, 299), F.col("_v")))
+    """Logged calls with ``status`` (ok, no_match, error), the parsed body
+    ``_v`` and its first hit ``_first``; each is computed once per call."""
+    parsed = calls.withColumn("_v", F.try_parse_json("body")).withColumn("_first", first_hit(F.col("_v")))
+    status = call_status(F.col("http_status").between(200, 299), F.col("_v"), F.col("_first"))
+    return parsed.withColumn("status", status)
 
 
 def parse_calls(calls: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def parse_calls(calls: DataFrame) -> DataFrame:
     The body is parsed once; the call's other columns are kept.
     """
     classified = classify_calls(calls)
-    fields = first_hit_fields(F.col("_v"))
+    fields = first_hit_fields(F.col("_v"), F.col("_first"))
     ok = F.col("status") == "ok"
     keep = [c for c in calls.columns if c != "body"]
     return classified.select(*keep, "status", *[F.when(ok, c).alias(name) for name, c in fields.items()])
@@ -127,7 +130,7 @@ def search_name_mismatch(calls: DataFrame) -> DataFrame:
     """Ok calls whose first hit's name, trimmed and lower-cased, is missing or
     not a prefix of the trimmed, lower-cased search text."""
     ok = classify_calls(calls).where(F.col("status") == "ok")
-    hit_name = hit_fields(F.variant_get("_v", "$.places[0]", "variant"))["hit_name"]
+    hit_name = hit_fields(F.col("_first"))["hit_name"]
     named = ok.withColumn("hit_name", hit_name)
     wanted = F.lower(strip_white_space(F.col("text_query")))
     got = F.lower(strip_white_space(F.col("hit_name")))
