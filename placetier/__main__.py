@@ -3,7 +3,7 @@
     python -m placetier list
     python -m placetier job NAME TABLES_DIR OUTPUT_DIR [--format parquet|csv]
     python -m placetier refresh TABLES_DIR WAREHOUSE_DIR [--run-date YYYY-MM-DD]
-        [--until STEP] [--history-format csv|parquet]
+        [--until STEP] [--history-format csv|parquet] [--base-history PATH]
 
 ``job`` runs ``run_NAME`` from ``placetier.plans`` and writes its result to
 OUTPUT_DIR. ``refresh`` runs the daily refresh into a warehouse folder that
@@ -43,14 +43,14 @@ def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     from placetier.plans.refresh import RefreshInputs, Warehouse, daily_refresh
     from placetier.sources import files, history, tables
 
-    wh = Warehouse(args.warehouse, history_format=args.history_format)
+    wh = Warehouse(args.warehouse, history_format=args.history_format, base_history=args.base_history)
     inputs = RefreshInputs(
         providers=tables.providers(spark, args.tables),
         search_responses=tables.search_responses(spark, args.tables),
         locations=tables.locations(spark, args.tables),
         providers_path=f"{args.tables.rstrip('/')}/providers.parquet",
     )
-    if not files.path_exists(spark, wh.ratings_root):
+    if args.base_history is None and not files.path_exists(spark, wh.ratings_root):
         history.land_history(tables.ratings(spark, args.tables), wh.ratings_root, fmt=args.history_format)
     run_date = args.run_date or tables.newest_run(inputs.search_responses)
     dt.date.fromisoformat(run_date)
@@ -74,6 +74,10 @@ def main(argv: list[str] | None = None) -> int:
     ref.add_argument("--run-date")
     ref.add_argument("--until")
     ref.add_argument("--history-format", default="parquet", choices=["csv", "parquet"])
+    ref.add_argument(
+        "--base-history",
+        help="existing ratings history (Parquet) to overlay instead of importing TABLES_DIR/ratings.parquet",
+    )
     args = parser.parse_args(argv)
 
     if args.command == "list":

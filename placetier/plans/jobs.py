@@ -14,12 +14,18 @@ from placetier.sources import catalog, files, history, tables
 
 
 def new_warehouse(
-    spark: SparkSession, tables_dir: str, job_name: str, history_format: str = "csv"
+    spark: SparkSession, tables_dir: str, job_name: str, history_format: str = "csv", copy_history: bool = True
 ) -> tuple[Warehouse, RefreshInputs]:
-    """A fresh warehouse whose ratings history holds the landed ratings table."""
-    wh = Warehouse(new_work_dir(spark, job_name), history_format=history_format)
-    ratings = tables.ratings(spark, tables_dir)
-    history.land_history(ratings, wh.ratings_root, fmt=history_format)
+    """A fresh warehouse over the input tables.
+
+    With ``copy_history`` the ratings table is imported into the landed
+    layout; without it the ratings table stays where it is as the base
+    history that landed partitions overlay (nothing is copied).
+    """
+    base = None if copy_history else f"{tables_dir.rstrip('/')}/ratings.parquet"
+    wh = Warehouse(new_work_dir(spark, job_name), history_format=history_format, base_history=base)
+    if copy_history:
+        history.land_history(tables.ratings(spark, tables_dir), wh.ratings_root, fmt=history_format)
     inputs = RefreshInputs(
         providers=tables.providers(spark, tables_dir),
         search_responses=tables.search_responses(spark, tables_dir),
@@ -149,10 +155,10 @@ def run_seed_providers_if_absent(spark: SparkSession, tables_dir: str) -> DataFr
 def run_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole refresh for the newest searched run; returns the materialized Gold map.
 
-    The history is kept in Parquet so the Silver latest-rating view scans only
-    the columns it needs.
+    The ratings table is the base history; the run's fetched ratings are
+    landed in Parquet and replace the base rows of that run's partition.
     """
-    wh, inputs = new_warehouse(spark, tables_dir, "daily_refresh", history_format="parquet")
+    wh, inputs = new_warehouse(spark, tables_dir, "daily_refresh", history_format="parquet", copy_history=False)
     d = tables.newest_run(inputs.search_responses)
     return refresh.daily_refresh(spark, wh, inputs, d)
 
@@ -165,7 +171,9 @@ def run_restart_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     publishing the views and after materializing, then run through; then
     stopped once more right after fetching and run through again.
     """
-    wh, inputs = new_warehouse(spark, tables_dir, "restart_daily_refresh", history_format="parquet")
+    wh, inputs = new_warehouse(
+        spark, tables_dir, "restart_daily_refresh", history_format="parquet", copy_history=False
+    )
     d = tables.newest_run(inputs.search_responses)
     for until in ["land_ratings", "publish_views", "gate_and_materialize", None, "fetch_ratings", None]:
         try:

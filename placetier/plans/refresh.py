@@ -56,6 +56,9 @@ class Warehouse:
     # File format of the landed ratings history: "csv" as fetched, or "parquet"
     # for faster scans of a large history. The day's ratings file stays CSV.
     history_format: str = "csv"
+    # An existing ratings history (Parquet with source and run_date columns) that
+    # the landed partitions overlay; it is read, never copied or changed.
+    base_history: str | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -122,9 +125,28 @@ def land_ratings_step(spark: SparkSession, wh: Warehouse, run_date: str) -> str:
 
 
 def register_history_step(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Register the ratings history as ``bronze.ratings_ext``.
+
+    Without a base history it is the table of landed partitions. With one,
+    the landed partitions get their own table and ``ratings_ext`` is a view
+    in which they replace the base rows of the same (source, run_date).
+    """
     catalog.ensure_layers(spark, wh.root, wh.layers)
-    return history.register_history_table(
-        spark, wh.table("bronze", "ratings_ext"), wh.ratings_root, schemas.RATINGS_FILE, fmt=wh.history_format
+    if wh.base_history is None:
+        return history.register_history_table(
+            spark, wh.table("bronze", "ratings_ext"), wh.ratings_root, schemas.RATINGS_FILE, fmt=wh.history_format
+        )
+    history.register_history_table(
+        spark, wh.table("bronze", "ratings_landed"), wh.ratings_root, schemas.RATINGS_FILE, fmt=wh.history_format
+    )
+    catalog.register_parquet_table(spark, wh.table("bronze", "ratings_base"), wh.base_history)
+    return history.register_history_view(
+        spark,
+        wh.table("bronze", "ratings_ext"),
+        wh.table("bronze", "ratings_base"),
+        wh.table("bronze", "ratings_landed"),
+        history.landed_partitions(spark, wh.ratings_root),
+        [f.name for f in schemas.RATINGS.fields],
     )
 
 

@@ -48,9 +48,22 @@ CSV_READ_OPTIONS = {
 }
 
 
+def rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Group rows by the output partition columns before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution keep each output partition
+    in as few tasks as its size needs and split an oversized one, so a write
+    makes a handful of files per partition instead of one per task and
+    partition, without piling a huge partition onto one task.
+    """
+    if not partition_by:
+        return df
+    return df.hint("rebalance", *partition_by)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Overwrite ``path`` with ``df`` as Parquet and return the stored table."""
-    writer = df.write.mode("overwrite")
+    writer = rebalanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -59,7 +72,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` as headered CSV part files under the folder ``path``."""
-    writer = df.write.mode(mode).options(**CSV_WRITE_OPTIONS)
+    writer = rebalanced(df, partition_by).write.mode(mode).options(**CSV_WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -196,3 +196,30 @@ def test_export_round_trip_is_exact(spark, sf0001, scratch):
     back = refresh.read_export(spark, path)
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in map_rows.schema]
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, map_rows.collect()), key=repr)
+
+
+def test_overlay_history_equals_copied_history(spark, sf0001, scratch):
+    inputs = _inputs(spark, sf0001)
+    d = tables.newest_run(inputs.search_responses)
+    copied = Warehouse(f"{scratch}/copied", history_format="parquet")
+    history.land_history(tables.ratings(spark, sf0001), copied.ratings_root, fmt="parquet")
+    overlay = Warehouse(f"{scratch}/overlay", history_format="parquet", base_history=f"{sf0001}/ratings.parquet")
+    out = []
+    for wh in (copied, overlay):
+        refresh.daily_refresh(spark, wh, inputs, d)
+        out.append(sorted(map(tuple, refresh.read_export(spark, wh.export_file(d)).collect()), key=repr))
+    assert out[0] == out[1]
+    ext = spark.table(overlay.table("bronze", "ratings_ext"))
+    assert ext.where(F.col("run_date") == d).count() == files.read_csv(
+        spark, overlay.day_ratings_file(d), schemas.RATINGS_FILE).count()
+
+
+def test_overlay_hides_base_rows_of_an_empty_landing(spark, scratch):
+    base_rows = [("p1", 4.0, 1, "s", "g", dt.date(2024, 1, 1), "google_places", "2024-01-01"),
+                 ("p2", 3.0, 2, "s", "g", dt.date(2024, 1, 2), "google_places", "2024-01-02")]
+    base = spark.createDataFrame(base_rows, schemas.RATINGS)
+    root = f"{scratch}/landed"
+    empty = spark.createDataFrame([], schemas.RATINGS_FILE)
+    history.land_partition(empty, root, "google_places", "2024-01-02", schemas.RATINGS_FILE_COLUMNS, fmt="parquet")
+    got = history.history_with_landings(spark, base, root, schemas.RATINGS, fmt="parquet").collect()
+    assert [r.provider_id for r in got] == ["p1"]
