@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placetier.session import cut_lineage
+
 
 def place_links(ratings: DataFrame) -> DataFrame:
     """Undirected edges (src, dst) between ids sharing a non-NULL places_id."""
@@ -62,20 +64,19 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component.
 
     Alternates large-star and small-star rounds (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014) until the edge set stops
-    changing; every component is then a star around its smallest node. Each
-    round is a few aggregations and joins over the edge list, and its result
-    is checkpointed so lineage stays short.
+    Components in MapReduce and Beyond", 2014) until every component is a
+    star around its smallest node. That is tested with one aggregation: the
+    edges form stars exactly when every node with a smaller neighbour has no
+    other neighbour (such a neighbour then has no smaller one itself, so it is
+    the root). Each round is checkpointed so lineage stays short.
     """
-    current = _undirected(edges).checkpoint()
+    current = cut_lineage(_undirected(edges))
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        same = nxt.count() == current.count() and nxt.exceptAll(current).limit(1).count() == 0
-        current = nxt
-        if same:
-            return current.groupBy("src").agg(F.min("dst").alias("_m")).select(
-                F.col("src").alias("node"), F.least("src", "_m").alias("label")
-            )
+        current = cut_lineage(_small_star(_large_star(current)))
+        per_node = current.groupBy("src").agg(F.min("dst").alias("_m"), F.count(F.lit(1)).alias("_deg"))
+        not_star = per_node.where((F.col("_m") < F.col("src")) & (F.col("_deg") > 1))
+        if not_star.limit(1).count() == 0:
+            return per_node.select(F.col("src").alias("node"), F.least("src", "_m").alias("label"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 

@@ -80,3 +80,20 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/placetier/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    The rows are persisted while the checkpoint is written (otherwise Spark
+    computes the plan a second time for the write) and unpersisted after, so
+    later stages read the checkpoint files and survive lost executors.
+    """
+    from pyspark import StorageLevel
+
+    shared_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
