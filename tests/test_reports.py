@@ -186,3 +186,40 @@ def test_compacted_history_keeps_latest(spark, odd_dir):
     compacted = dedupe_ratings_history(ratings)
     assert compacted.agg(F.sum("copies")).first()[0] == ratings.count()
     assert norm_rows(latest_ratings(compacted).collect()) == norm_rows(latest_ratings(ratings).collect())
+
+
+def test_merge_twice_is_a_no_op(spark):
+    rows = [
+        ("a", "A", "c", None, "1", None, "2024-01-01"),
+        ("a", "A2", "c", None, "1", None, "2024-01-03"),
+        ("b", "B", "c", None, None, None, "2024-01-01"),
+        ("a", "A", "c", None, "1", None, "2024-01-02"),
+        (None, "N", "c", None, None, None, "2024-01-03"),
+    ]
+    df = spark.createDataFrame(rows, schemas.PROVIDERS)
+    once = providers.merge_provider_list(None, df.where("run_date < '2024-01-03'"))
+    once = providers.merge_provider_list(once, df.where("run_date = '2024-01-03'"))
+    twice = providers.merge_provider_list(once, df.where("run_date = '2024-01-03'"))
+    late = providers.merge_provider_list(twice, df.where("run_date = '2024-01-01'"))
+    want = {("a", "A2", "2024-01-03"), ("b", "B", "2024-01-01")}
+    for got in (once, twice, late):
+        assert {(r.provider_id, r.display_name, r.last_seen_run) for r in got.collect()} == want
+
+
+def test_seed_only_when_absent(spark, sf0001, scratch):
+    import os
+
+    from placetier.plans.jobs import DEFAULT_PROVIDERS, seed_providers_if_absent
+
+    listed = tables.providers(spark, sf0001)
+    d = tables.newest_run(listed)
+    target = f"{scratch}/{d}/providers.csv"
+    present = seed_providers_if_absent(listed, d, DEFAULT_PROVIDERS, target)
+    assert present.count() == listed.where(F.col("run_date") == d).count()
+    assert not os.path.exists(target)
+    missing_run = "1999-01-01"
+    seeded = seed_providers_if_absent(listed, missing_run, DEFAULT_PROVIDERS, f"{scratch}/{missing_run}/providers.csv")
+    assert sorted(r.provider_id for r in seeded.collect()) == ["a1", "a2", "a3"]
+    before = open(f"{scratch}/{missing_run}/providers.csv", "rb").read()
+    seed_providers_if_absent(listed, missing_run, DEFAULT_PROVIDERS[:1], f"{scratch}/{missing_run}/providers.csv")
+    assert open(f"{scratch}/{missing_run}/providers.csv", "rb").read() == before
