@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,8 +151,6 @@ def co_located_providers(geo: DataFrame, max_miles: float = 0.05) -> DataFrame:
     longitude, per latitude band) to hold every partner within the distance.
     Repeated rows of a provider at one point are collapsed first.
     """
-    import math
-
     cell = math.degrees(max_miles * METERS_PER_MILE / EARTH_RADIUS_M) * 1.01
     pts = (
         geo.where(F.col("provider_id").isNotNull())
