@@ -38,17 +38,24 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.unionByName(flipped).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
-    smallest = edges.groupBy("src").agg(F.min("dst").alias("_m")).select(
-        "src", F.least("src", "_m").alias("_m")
-    )
+def _node_summary(edges: DataFrame) -> DataFrame:
+    """Per node: its smallest neighbour and its number of neighbours."""
+    return edges.groupBy("src").agg(F.min("dst").alias("_m"), F.count(F.lit(1)).alias("_deg"))
+
+
+def _large_star(edges: DataFrame, summary: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node of its neighbourhood.
+
+    Both directions are emitted; repeats are removed by the small-star step.
+    """
+    smallest = summary.select("src", F.least("src", "_m").alias("_m"))
     out = (
         edges.where(F.col("dst") > F.col("src"))
         .join(smallest, "src")
         .select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+        .where(F.col("src") != F.col("dst"))
     )
-    return _undirected(out)
+    return out.unionByName(out.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -65,18 +72,24 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     Alternates large-star and small-star rounds (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014) until every component is a
-    star around its smallest node. That is tested with one aggregation: the
-    edges form stars exactly when every node with a smaller neighbour has no
-    other neighbour (such a neighbour then has no smaller one itself, so it is
-    the root). Each round is checkpointed so lineage stays short.
+    star around its smallest node. The per-node summary (smallest neighbour,
+    degree) serves both the convergence test and the next large-star step:
+    the edges form stars exactly when every node with a smaller neighbour has
+    no other neighbour (that neighbour then has no smaller one, so it is the
+    root). Each round's edges are checkpointed so lineage stays short.
     """
+    from pyspark import StorageLevel
+
     current = cut_lineage(_undirected(edges))
     for _ in range(max_rounds):
-        current = cut_lineage(_small_star(_large_star(current)))
-        per_node = current.groupBy("src").agg(F.min("dst").alias("_m"), F.count(F.lit(1)).alias("_deg"))
-        not_star = per_node.where((F.col("_m") < F.col("src")) & (F.col("_deg") > 1))
-        if not_star.limit(1).count() == 0:
-            return per_node.select(F.col("src").alias("node"), F.least("src", "_m").alias("label"))
+        summary = _node_summary(current).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            not_star = summary.where((F.col("_m") < F.col("src")) & (F.col("_deg") > 1))
+            if not_star.limit(1).count() == 0:
+                return cut_lineage(summary.select(F.col("src").alias("node"), F.least("src", "_m").alias("label")))
+            current = cut_lineage(_small_star(_large_star(current, summary)))
+        finally:
+            summary.unpersist()
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
