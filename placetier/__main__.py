@@ -79,6 +79,9 @@ def main(argv: list[str] | None = None) -> int:
         help="existing ratings history (Parquet) to overlay instead of importing TABLES_DIR/ratings.parquet",
     )
     args = parser.parse_args(argv)
+    import logging
+
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
 
     if args.command == "list":
         for name, fn in available_jobs().items():

@@ -17,6 +17,8 @@ into place only once complete, so an earlier export stays until then.
 
 from __future__ import annotations
 
+import logging
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,8 @@ from placetier.operators.lookups import parse_calls, ratings_from_parsed
 from placetier.sources import catalog, files, history
 from placetier.sources.catalog import Layers
 
+log = logging.getLogger(__name__)
+
 RATINGS_SOURCE_LABEL = "google_places"
 LOCATIONS_SOURCE_LABEL = "places_details"
 
@@ -113,6 +117,8 @@ def fetch_ratings_step(wh: Warehouse, calls: DataFrame, run_date: str) -> DataFr
     )
     rejects = stored.where(F.col("status") != "ok").select("request_id", "provider_id", "text_query", "status")
     files.write_parquet_replacing(rejects, wh.rejects_path(run_date))
+    outcomes = {r["status"]: r["calls"] for r in stored.groupBy("status").agg(F.count(F.lit(1)).alias("calls")).collect()}
+    log.info("run %s lookups: %s; rejects at %s", run_date, outcomes, wh.rejects_path(run_date))
     return write_ratings_file(ratings_from_parsed(stored, run_date, RATING_SOURCE), wh.day_ratings_file(run_date))
 
 
@@ -230,7 +236,10 @@ def daily_refresh(
     if until is not None and until not in STEPS:
         raise ValueError(f"unknown step {until!r}; steps are {STEPS}")
 
+    started = time.perf_counter()
+
     def done(step: str) -> None:
+        log.info("run %s: %s done after %.1f s", run_date, step, time.perf_counter() - started)
         if until == step:
             raise StoppedAfter(step)
 
@@ -247,4 +256,5 @@ def daily_refresh(
     gate_and_materialize_step(spark, wh, run_date)
     done("gate_and_materialize")
     export_step(spark, wh, run_date)
+    done("export")
     return spark.table(wh.table("gold", "provider_map_tmp"))
