@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetier.functions.geo import EARTH_RADIUS_M, METERS_PER_MILE
+from placetier.session import cut_lineage
 
 
 def tier_counts_by_category(directory: DataFrame) -> DataFrame:
@@ -85,48 +86,107 @@ def geo_grid_density(map_rows: DataFrame, cell_deg: float = 0.1) -> DataFrame:
     )
 
 
+def _median_ranks(n: F.Column) -> tuple[F.Column, F.Column, F.Column]:
+    """0-based ranks of the two middle values and the interpolation weight."""
+    half = (n - 1) / 2.0
+    return F.floor(half), F.ceil(half), half - F.floor(half)
+
+
+def exact_medians(
+    counts: DataFrame, key: str = "category", value: str = "rating", max_window: int = 10000, buckets: int = 1000
+) -> DataFrame:
+    """Exact median (linear interpolation) of ``value`` per ``key`` from a
+    table of (key, value, _cnt) counts of distinct non-NULL values.
+
+    No group's values are ever windowed or buffered together beyond
+    ``max_window`` distinct values: while a group's candidate range holds more,
+    it is narrowed with a ``buckets``-wide histogram around the two middle
+    ranks (a few small aggregations per round), and only the remaining
+    candidates are ranked with a window at the end.
+    """
+    lo_r, hi_r, frac = _median_ranks(F.col("_n"))
+    state = counts.groupBy(key).agg(
+        F.sum("_cnt").alias("_n"), F.min(value).alias("_lo_v"), F.max(value).alias("_hi_v")
+    ).select(key, "_n", lo_r.alias("_t_lo"), hi_r.alias("_t_hi"), frac.alias("_frac"),
+             "_lo_v", "_hi_v", F.lit(0).cast("bigint").alias("_below"))
+    state = cut_lineage(state)
+
+    def by_key(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        """Join on ``key`` with NULL equal to NULL, keeping one ``key`` column."""
+        r = right.withColumnRenamed(key, "_k")
+        return left.join(r, F.col(key).eqNullSafe(F.col("_k")), how).drop("_k")
+
+    def candidates(st: DataFrame) -> DataFrame:
+        joined = by_key(counts, st)
+        return joined.where((F.col(value) >= F.col("_lo_v")) & (F.col(value) <= F.col("_hi_v"))).select(
+            key, value, "_cnt", "_t_lo", "_t_hi", "_below", "_lo_v", "_hi_v"
+        )
+
+    for _ in range(64):
+        wide = candidates(state).groupBy(key).agg(F.count(F.lit(1)).alias("_distinct")).where(
+            F.col("_distinct") > max_window
+        )
+        if wide.limit(1).count() == 0:
+            break
+        cand = candidates(by_key(state, wide.select(key), "left_semi"))
+        width = F.col("_hi_v") - F.col("_lo_v")
+        bucket = F.least(F.floor((F.col(value) - F.col("_lo_v")) / width * buckets), F.lit(buckets - 1))
+        hist = cand.groupBy(key, bucket.alias("_b")).agg(
+            F.sum("_cnt").alias("_c"), F.min(value).alias("_bmin"), F.max(value).alias("_bmax"),
+            F.first("_t_lo").alias("_t_lo"), F.first("_t_hi").alias("_t_hi"), F.first("_below").alias("_below"),
+        )
+        run = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+        hist = hist.withColumn("_upto", F.col("_below") + F.sum("_c").over(run)).withColumn(
+            "_before", F.col("_upto") - F.col("_c")
+        )
+        holds_lo = (F.col("_before") <= F.col("_t_lo")) & (F.col("_t_lo") < F.col("_upto"))
+        holds_hi = (F.col("_before") <= F.col("_t_hi")) & (F.col("_t_hi") < F.col("_upto"))
+        narrowed = hist.groupBy(key).agg(
+            F.min(F.when(holds_lo, F.col("_bmin"))).alias("_lo_v"),
+            F.max(F.when(holds_hi, F.col("_bmax"))).alias("_hi_v"),
+            F.min(F.when(holds_lo, F.col("_before"))).alias("_below"),
+        )
+        kept = by_key(state, narrowed.select(key), "left_anti")
+        moved = by_key(state.drop("_lo_v", "_hi_v", "_below"), narrowed).select(
+            key, "_n", "_t_lo", "_t_hi", "_frac", "_lo_v", "_hi_v", "_below"
+        )
+        state = cut_lineage(kept.unionByName(moved))
+
+    cand = candidates(state)
+    running = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    pos = cand.withColumn("_through", F.col("_below") + F.sum("_cnt").over(running)).withColumn(
+        "_from", F.col("_through") - F.col("_cnt")
+    )
+
+    def value_at(rank: str):
+        return F.max(F.when((F.col("_from") <= F.col(rank)) & (F.col(rank) < F.col("_through")), F.col(value)))
+
+    picked = pos.groupBy(key).agg(value_at("_t_lo").alias("_v_lo"), value_at("_t_hi").alias("_v_hi"))
+    return by_key(state, picked, "left").select(
+        key, (F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo"))).alias("median")
+    )
+
+
 def category_rating_stats(directory: DataFrame) -> DataFrame:
     """Rows, rated rows, mean and exact median rating per category.
 
-    One pass over the directory: rows are counted per (category, rating
-    value), and every statistic comes from those counts. The median uses
-    running sums over a category's distinct values, so no category's ratings
-    are ever gathered into one buffer; the window holds distinct values only.
+    The directory is reduced once to counts per (category, rating value) and
+    stored; every statistic comes from those counts, and the median is found
+    by ``exact_medians``, so no category's ratings are gathered in one task
+    however large it is.
     """
-    counts = directory.groupBy("category", "rating").agg(F.count(F.lit(1)).alias("_cnt"))
-    rated_cnt = F.when(F.col("rating").isNotNull(), F.col("_cnt")).otherwise(F.lit(0))
-    by_cat = Window.partitionBy("category")
-    running = (
-        Window.partitionBy("category")
-        .orderBy(F.col("rating").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    pos = counts.select(
-        "category",
-        "rating",
-        "_cnt",
-        F.sum("_cnt").over(by_cat).alias("_rows"),
-        F.sum(rated_cnt).over(by_cat).alias("_n"),
-        (F.sum(rated_cnt).over(running) - rated_cnt).alias("_before"),
-        F.sum(rated_cnt).over(running).alias("_through"),
-    )
-    half = (F.col("_n") - 1) / 2.0
-    lo, hi = F.floor(half), F.ceil(half)
-
-    def value_at(i):
-        hit = F.col("rating").isNotNull() & (F.col("_before") <= i) & (i < F.col("_through"))
-        return F.max(F.when(hit, F.col("rating")))
-
-    stats = pos.groupBy("category").agg(
-        F.max("_rows").cast("bigint").alias("rows"),
-        F.max("_n").cast("bigint").alias("rated"),
-        value_at(lo).alias("_lo"),
-        value_at(hi).alias("_hi"),
-        F.max(half - lo).alias("_frac"),
-        (F.sum(F.col("rating") * F.col("_cnt")) / F.max("_n")).alias("mean_rating"),
-    )
-    median = F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))
-    return stats.select("category", "rows", "rated", "mean_rating", median.alias("median_rating"))
+    counts = cut_lineage(directory.groupBy("category", "rating").agg(F.count(F.lit(1)).alias("_cnt")))
+    stats = counts.groupBy("category").agg(
+        F.sum("_cnt").cast("bigint").alias("rows"),
+        F.sum(F.when(F.col("rating").isNotNull(), F.col("_cnt")).otherwise(0)).cast("bigint").alias("rated"),
+        (F.sum(F.col("rating") * F.col("_cnt")) / F.sum(F.when(F.col("rating").isNotNull(), F.col("_cnt")))).alias(
+            "mean_rating"
+        ),
+    )
+    medians = exact_medians(counts.where(F.col("rating").isNotNull())).withColumnRenamed("category", "_k")
+    return stats.join(medians, F.col("category").eqNullSafe(F.col("_k")), "left").select(
+        "category", "rows", "rated", "mean_rating", F.col("median").alias("median_rating")
+    )
 
 
 def approx_rating_quantiles(directory: DataFrame, accuracy: int = 10000) -> DataFrame:

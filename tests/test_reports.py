@@ -223,3 +223,26 @@ def test_seed_only_when_absent(spark, sf0001, scratch):
     before = open(f"{scratch}/{missing_run}/providers.csv", "rb").read()
     seed_providers_if_absent(listed, missing_run, DEFAULT_PROVIDERS[:1], f"{scratch}/{missing_run}/providers.csv")
     assert open(f"{scratch}/{missing_run}/providers.csv", "rb").read() == before
+
+
+def test_exact_medians_narrowing_matches_numpy(spark):
+    import numpy as np
+
+    from placetier.operators.reports import exact_medians
+
+    rnd = random.Random(11)
+    groups = {
+        "big": [round(rnd.gauss(0, 1000), 3) for _ in range(3000)] + [5.5] * 400,
+        "even": [float(x) for x in range(1, 201)],
+        "one": [7.25],
+        "same": [2.0] * 50,
+        "neg": [-(x ** 1.5) for x in range(1, 300)],
+        None: [rnd.uniform(-5, 5) for _ in range(301)],
+    }
+    rows = [(k, v) for k, vals in groups.items() for v in vals]
+    df = spark.createDataFrame(rows, "category string, rating double")
+    counts = df.groupBy("category", "rating").agg(F.count(F.lit(1)).alias("_cnt"))
+    got = {r.category: r.median for r in exact_medians(counts, max_window=40, buckets=8).collect()}
+    assert set(got) == set(groups)
+    for k, vals in groups.items():
+        assert got[k] == pytest.approx(float(np.median(vals)), rel=1e-12, abs=1e-12), k
