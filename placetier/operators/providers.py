@@ -129,16 +129,16 @@ def providers_history_scd2(providers: DataFrame) -> DataFrame:
 def sample_providers_for_audit(providers: DataFrame, run_date: str, per_category: int = 5, seed: int = 17) -> DataFrame:
     """A reproducible sample of listed providers of a run, ``per_category`` per category.
 
-    Each distinct (category, provider_id) gets a pseudo-random key from a hash
-    of the id and the seed, so the same inputs give the same sample however
-    the data is partitioned. The per-category top-n is planned with a partial
+    Each distinct (category, provider_id) gets a pseudo-random key, the MD5 of
+    ``"<id>:<seed>"`` in hex, so the same inputs give the same sample however
+    the data is partitioned, and any engine with MD5 can reproduce it. The per-category top-n is planned with a partial
     top-n per map task, so a very large category costs little.
     """
     listed = (
         providers.where((F.col("run_date") == F.lit(run_date)) & F.col("provider_id").isNotNull())
         .groupBy("category", "provider_id")
         .agg(F.min("display_name").alias("display_name"))
-        .withColumn("_key", F.xxhash64(F.col("provider_id"), F.lit(seed)))
+        .withColumn("_key", F.md5(F.concat(F.col("provider_id"), F.lit(f":{seed}"))))
     )
     w = Window.partitionBy("category").orderBy("_key", "provider_id")
     return (
