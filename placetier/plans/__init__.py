@@ -6,8 +6,10 @@ Every ``run_<name>(spark, tables_dir)`` reads the input tables from
 (normally the newest run) and returns its result as a DataFrame. The same
 modules hold the DataFrame-level jobs that take explicit parameters.
 
-Some jobs have a SQL statement beside their code (``<name>.sql``) that states
-the same result over the input tables; the tests compare the two.
+Most jobs have a SQL statement beside their code (``<name>.sql``) that states
+the same result over the input tables; the tests compare the two. The
+command line (``python -m placetier job NAME TABLES_DIR OUTPUT_DIR``) runs any
+of these jobs and writes its result.
 """
 
 from __future__ import annotations
