@@ -10,8 +10,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from placetier.session import build_session  # noqa: E402
-
 
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -19,6 +17,8 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    from placetier.session import build_session
+
     session = build_session("local[4]", "placetier-tests")
     session.conf.set("spark.sql.shuffle.partitions", "8")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
