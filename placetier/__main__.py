@@ -6,7 +6,7 @@
         [--until STEP] [--history-format csv|parquet] [--base-history PATH]
 
 ``job`` runs ``run_NAME`` from ``placetier.plans`` and writes its result to
-OUTPUT_DIR. ``refresh`` runs the daily refresh into a warehouse folder that
+OUTPUT_DIR, which must not exist yet. ``refresh`` runs the daily refresh into a warehouse folder that
 keeps its history between runs (the first run imports the ratings table).
 Submit with ``spark-submit -m placetier ...`` or run under a local master.
 """
@@ -93,7 +93,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.name not in jobs:
             parser.error(f"unknown job {args.name!r}; see 'list'")
         df = jobs[args.name](spark, args.tables)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if args.format == "csv":
             from placetier.sources.files import CSV_WRITE_OPTIONS
 

@@ -62,16 +62,16 @@ def rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite ``path`` with ``df`` as Parquet and return the stored table."""
-    writer = rebalanced(df, partition_by).write.mode("overwrite")
+    """Write ``df`` as Parquet to the new folder ``path`` and return the stored table."""
+    writer = rebalanced(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write ``df`` as headered CSV part files under the folder ``path``."""
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write ``df`` as headered CSV part files under the new folder ``path``."""
     writer = rebalanced(df, partition_by).write.mode(mode).options(**CSV_WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -148,7 +148,8 @@ def export_single_csv(df: DataFrame, file_path: str) -> str:
     task, which the one-file format requires. The file is first written to a
     staging folder next to the target and then renamed over the old file, so
     readers see either the old or the new export, never a partial one, and a
-    failed run leaves the old export in place.
+    failed run leaves the old export in place. A replaced export is kept as a
+    copy under ``_replaced/`` beside it.
     """
     spark = df.sparkSession
     parent = file_path.rsplit("/", 1)[0]
@@ -158,11 +159,24 @@ def export_single_csv(df: DataFrame, file_path: str) -> str:
     parts = [s.getPath().toString() for s in fs.listStatus(staging_p) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+    target_fs, target_p = _fs(spark, file_path)
+    if target_fs.exists(target_p):
+        # Keep the previous export: copy it aside, then rename the new file over it.
+        jvm, conf = _hadoop(spark)
+        keep = jvm.org.apache.hadoop.fs.Path(replaced_path(file_path))
+        jvm.org.apache.hadoop.fs.FileUtil.copy(target_fs, target_p, target_fs, keep, False, conf)
     rename_over(spark, parts[0], file_path)
     remove_path(spark, staging)
     return file_path
 
 
+def replaced_path(target: str) -> str:
+    """Where a replaced version of ``target`` is kept: a fresh name in a
+    ``_replaced`` folder beside it (hidden from table scans by the ``_``)."""
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    return f"{parent}/_replaced/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def staging_path(target: str) -> str:
     """A fresh folder beside ``target`` whose name starts with ``_``, so table
     scans of the parent folder skip it."""
@@ -173,19 +187,21 @@ def staging_path(target: str) -> str:
 def replace_folder(spark: SparkSession, staged: str, target: str) -> None:
     """Swap a fully written ``staged`` folder into place at ``target``.
 
-    The old folder is moved aside first and removed only after the swap, so a
+    The previous folder is moved to ``_replaced/`` beside the target and kept
+    there (nothing is deleted; clean it up under your retention policy). A
     failure before this point leaves ``target`` untouched.
     """
     fs, target_p = _fs(spark, target)
     jvm, _ = _hadoop(spark)
-    aside = None
     if fs.exists(target_p):
-        aside = staging_path(target) + "-old"
-        fs.rename(target_p, jvm.org.apache.hadoop.fs.Path(aside))
+        aside = jvm.org.apache.hadoop.fs.Path(replaced_path(target))
+        fs.mkdirs(aside.getParent())
+        if not fs.rename(target_p, aside):
+            raise RuntimeError(f"could not move {target} aside")
+    else:
+        fs.mkdirs(target_p.getParent())
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target_p):
         raise RuntimeError(f"could not move {staged} to {target}")
-    if aside:
-        remove_path(spark, aside)
 
 
 def write_parquet_replacing(df: DataFrame, target: str) -> DataFrame:

@@ -223,3 +223,18 @@ def test_overlay_hides_base_rows_of_an_empty_landing(spark, scratch):
     history.land_partition(empty, root, "google_places", "2024-01-02", schemas.RATINGS_FILE_COLUMNS, fmt="parquet")
     got = history.history_with_landings(spark, base, root, schemas.RATINGS, fmt="parquet").collect()
     assert [r.provider_id for r in got] == ["p1"]
+
+
+def test_replaced_versions_are_kept(spark, scratch):
+    target = f"{scratch}/tables/t"
+    files.write_parquet_replacing(spark.createDataFrame([("a",)], "x string"), target)
+    files.write_parquet_replacing(spark.createDataFrame([("b",)], "x string"), target)
+    assert [r.x for r in spark.read.parquet(target).collect()] == ["b"]
+    kept = [d for d in os.listdir(f"{scratch}/tables/_replaced") if d.startswith("t-")]
+    assert len(kept) == 1
+    assert [r.x for r in spark.read.parquet(f"{scratch}/tables/_replaced/{kept[0]}").collect()] == ["a"]
+    path = f"{scratch}/exports/map.csv"
+    files.export_single_csv(spark.createDataFrame([("old",)], "x string"), path)
+    files.export_single_csv(spark.createDataFrame([("new",)], "x string"), path)
+    old = [f for f in os.listdir(f"{scratch}/exports/_replaced") if f.startswith("map.csv-")]
+    assert len(old) == 1 and "old" in open(f"{scratch}/exports/_replaced/{old[0]}").read()
