@@ -15,3 +15,10 @@ def test_job_and_refresh(spark, sf0001, scratch, capsys):
     assert "stopped after land_ratings" in capsys.readouterr().out
     assert main(["refresh", sf0001, f"{scratch}/wh"]) == 0
     assert "refreshed" in capsys.readouterr().out
+
+
+def test_list_prints_every_job_with_its_purpose(capsys):
+    assert main(["list"]) == 0
+    lines = [line for line in capsys.readouterr().out.splitlines() if line.strip()]
+    assert len(lines) == len(available_jobs())
+    assert all(len(line.split(None, 1)) == 2 for line in lines)
