@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetier.llm.common import read_table, stored, text_job, whole_text
-from placetier.llm.tokens import PieceEncoder, vocabulary
+from placetier.llm.tokens import encoder, vocabulary
 
 SEQUENCE_TOKENS = 4096
 #: Pieces that one task packs together, about.
@@ -34,11 +34,11 @@ def token_pieces(documents: DataFrame, vocabulary_json: str, end_id: int = 1, ca
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = PieceEncoder(vocabulary_json), end_id.to_bytes(4, "little")
+        encode_text, end = encoder(vocabulary_json).encode, end_id.to_bytes(4, "little")
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
             for row, text in enumerate(batch.column("text")):
-                ids = memoryview(encoder.encode(text.as_py()) + end)
+                ids = memoryview(encode_text(text.as_py()) + end)
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append(row)

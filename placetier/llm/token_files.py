@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placetier.llm.common import read_table, text_job, whole_text
-from placetier.llm.tokens import PieceEncoder, vocabulary
+from placetier.llm.tokens import encoder, vocabulary
 from placetier.session import new_work_dir
 
 ORC_OPTIONS = {
@@ -40,10 +40,10 @@ def write_token_files(documents: DataFrame, path: str, vocabulary_json: str, end
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = PieceEncoder(vocabulary_json), end_id.to_bytes(4, "little")
+        encode_text, end = encoder(vocabulary_json).encode, end_id.to_bytes(4, "little")
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [encoder.encode(text.as_py()) + end for text in batch.column("text")]
+            ids = [encode_text(text.as_py()) + end for text in batch.column("text")]
             lengths = np.fromiter(map(len, ids), "i8", len(ids)) // 4
             ends = np.cumsum(lengths)
             values = pa.Array.from_buffers(pa.int32(), int(lengths.sum()), [None, pa.py_buffer(b"".join(ids))])

@@ -6,6 +6,7 @@ before they look for tokens, so a piece that was seen before comes from memory.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from pathlib import Path
@@ -69,3 +70,9 @@ class PieceEncoder(dict):
         if UNUSUAL.search(text):
             return b"".join(map(self._chunk, text.replace("\n", " ").split(" ")))
         return b"".join(map(self.__getitem__, PIECES.findall(text.lower())))
+
+
+@functools.lru_cache(maxsize=1)
+def encoder(vocabulary_json: str) -> PieceEncoder:
+    """The encoder of this Python worker, which its next tasks go on using."""
+    return PieceEncoder(vocabulary_json)
