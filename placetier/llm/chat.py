@@ -52,12 +52,13 @@ def branch_paths(messages: DataFrame, branches: int) -> DataFrame:
     A path's score is the mean score of its messages; ties go to the smallest leaf.
     """
     links = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
-    parents = links.select("tree_id", F.col("parent_id").alias("message_id")).where("message_id is not null").distinct()
+    parents = links.where("parent_id is not null").select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     # jumps[k]: from each message to its ancestor 2^k steps up, with the scores on the way.
+    # Sorted ids take few bytes in files but much memory as a broadcast table: hence the merge hints.
     jump = stored(links.select("tree_id", "message_id", F.col("parent_id").alias("up"), "score", F.lit(1).alias("steps")), "chat-jumps")
     jumps = [jump]
     while jump.where("up is not null").limit(1).count():
-        further = jump.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next_up"), F.col("score").alias("more"), F.col("steps").alias("more_steps"))
+        further = jump.toDF("tree_id", "up", "next_up", "more", "more_steps").hint("merge")
         jump = stored(
             jump.join(further, ["tree_id", "up"], "left").select(
                 "tree_id",
@@ -70,15 +71,16 @@ def branch_paths(messages: DataFrame, branches: int) -> DataFrame:
         )
         jumps.append(jump)
     # The last jumps reach beyond every root: they hold whole paths.
-    leaves = jump.join(parents, ["tree_id", "message_id"], "left_anti")
+    leaves = jump.join(parents.hint("merge"), ["tree_id", "message_id"], "left_anti")
     best = Window.partitionBy("tree_id").orderBy(F.desc(F.col("score") / F.col("steps")), "message_id")
     chosen = leaves.withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches)
-    path = chosen.select("tree_id", "branch", "message_id", (F.col("steps") - 1).alias("position"))
+    path = stored(chosen.select("tree_id", "branch", "message_id", (F.col("steps") - 1).alias("position")), "chat-paths")
     for k, jump in enumerate(jumps[:-1]):
-        up = jump.where("up is not null").select("tree_id", "message_id", "up")
-        path = path.unionByName(
-            path.join(up, ["tree_id", "message_id"]).select("tree_id", "branch", F.col("up").alias("message_id"), (F.col("position") - 2**k).alias("position"))
+        up = jump.where("up is not null").select("tree_id", "message_id", "up").hint("merge")
+        above = path.join(up, ["tree_id", "message_id"]).select(
+            "tree_id", "branch", F.col("up").alias("message_id"), (F.col("position") - 2**k).alias("position")
         )
+        path = path.unionByName(stored(above, "chat-paths"))
     return path
 
 
@@ -92,7 +94,8 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     starts no path of its own: its path begins below the missing message. Other columns
     are ignored; an empty table gives no rows.
     """
-    known = messages.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
+    messages = stored(messages.select("tree_id", "message_id", "parent_id", "role", "text", "score"), "chat-messages")
+    known = messages.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known")).hint("merge")
     links = messages.join(known, ["tree_id", "parent_id"], "left").select(
         "tree_id", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("parent_id"), "score"
     )
@@ -104,7 +107,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
         text.alias("text"),
         (F.col("role") == "assistant").alias("learned"),
     )
-    paths = branch_paths(links, branches).join(turns, ["tree_id", "message_id"])
+    paths = branch_paths(links, branches).join(turns.hint("merge"), ["tree_id", "message_id"])
     turn = F.struct("position", "opening", "text", F.coalesce("learned", F.lit(False)).alias("learned"))
     grouped = paths.groupBy("tree_id", "branch").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     # Add up the turns' lengths to know where each text starts.

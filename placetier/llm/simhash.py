@@ -258,7 +258,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     """
     groups = near_duplicate_groups(documents, shingle_words, distance)
     dropped = groups.where("doc_id > component_id").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti")
+    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
 
 
 @text_job
