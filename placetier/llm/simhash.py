@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetier.llm.common import read_table, stored, text_job, whole_text
+from placetier.llm.links import spanning_links
 from placetier.operators.clusters import connected_components
 
 BITS = 64
@@ -146,23 +147,6 @@ def plan_probes(n: int, both: np.ndarray, distance: int) -> list[tuple[list[int]
     return min(plans, key=lambda p: p[0])[1]
 
 
-def _spanning(a: np.ndarray, b: np.ndarray, parent: dict[int, int]) -> list[tuple[int, int]]:
-    """The links (a, b) that join two groups which ``parent`` did not join yet."""
-
-    def root(x: int) -> int:
-        while (up := parent.get(x, x)) != x:
-            parent[x] = x = parent.get(up, up)
-        return x
-
-    kept = []
-    for x, y in zip(a.tolist(), b.tolist()):
-        rx, ry = root(x), root(y)
-        if rx != ry:
-            parent[max(rx, ry)] = min(rx, ry)
-            kept.append((x, y))
-    return kept
-
-
 def fingerprint_links(distinct: DataFrame, distance: int = DISTANCE, block: int = BLOCK) -> DataFrame:
     """Links (src, dst) that connect all distinct fingerprints within ``distance`` bits.
 
@@ -210,7 +194,7 @@ def fingerprint_links(distinct: DataFrame, distance: int = DISTANCE, block: int
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare the fingerprints of each tile; the rows of a tile may span batches."""
-        columns, parent, held = ("part", "key", "low", "high"), {}, None
+        columns, held = ("part", "key", "low", "high"), None
         for batch in chain(batches, [None]):
             if batch is not None:
                 held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
@@ -223,14 +207,14 @@ def fingerprint_links(distinct: DataFrame, distance: int = DISTANCE, block: int
             end = held.num_rows if batch is None else starts[-1]
             tile, fps, own = np.cumsum(new)[:end], held["fp"].to_numpy()[:end].view("u8"), held["own"].to_numpy()[:end]
             held = held.slice(end)
-            found: list[tuple[int, int]] = []
+            found = [np.zeros((2, 0), "i8")]
             at, apart = np.arange(end), 1
             while len(at := at[at + apart < end]) and len(at := at[tile[at] == tile[at + apart]]):
                 close = (own[at] | own[at + apart]) & (np.bitwise_count(fps[at] ^ fps[at + apart]) <= distance)
-                found += _spanning(fps[at[close]].view("i8"), fps[at[close] + apart].view("i8"), parent)
+                found.append(np.array([at[close], at[close] + apart]))
                 apart += 1
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], names=["src", "dst"])
+            links = spanning_links(*np.concatenate(found, axis=1), end)
+            yield pa.RecordBatch.from_arrays([pa.array(fps[x].view("i8")) for x in links], names=["src", "dst"])
 
     return tiles.mapInArrow(compare, "src bigint, dst bigint")
 
