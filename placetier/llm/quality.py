@@ -204,7 +204,8 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, sample_rows: int = SA
     """Fit on the documents with a label that is not held out."""
     known = labels.where(~held_out()).select(F.col("doc_id").alias("_id"), "quality")
     texts = documents.where(~held_out()).select("doc_id", "text")
-    return fit_quality(texts.join(known, F.col("doc_id") == F.col("_id")).drop("_id"), sample_rows)
+    # Labels grow with the corpus, so they are never sent whole to every task.
+    return fit_quality(texts.join(known.hint("merge"), F.col("doc_id") == F.col("_id")).drop("_id"), sample_rows)
 
 
 def drop_low_quality(documents: DataFrame, model: QualityModel, accept: float = ACCEPT) -> DataFrame:
