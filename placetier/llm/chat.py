@@ -50,33 +50,33 @@ def branch_paths(messages: DataFrame, branches: int) -> DataFrame:
 
     Returns tree_id, branch (1 is the best), position (from 0 at the root) and message_id.
     A path's score is the mean score of its messages; ties go to the smallest leaf.
+    Messages that reply to each other in a circle lead to no root and are left out.
     """
     links = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     parents = links.where("parent_id is not null").select("tree_id", F.col("parent_id").alias("message_id")).distinct()
-    # jumps[k]: from each message to its ancestor 2^k steps up, with the scores on the way.
+    # open_jumps[k]: from each message that has one to its ancestor 2^k steps up, with the scores on the way.
     # Sorted ids take few bytes in files but much memory as a broadcast table: hence the merge hints.
-    jump = stored(links.select("tree_id", "message_id", F.col("parent_id").alias("up"), "score", F.lit(1).alias("steps")), "chat-jumps")
-    jumps = [jump]
-    while jump.where("up is not null").limit(1).count():
-        further = jump.toDF("tree_id", "up", "next_up", "more", "more_steps").hint("merge")
-        jump = stored(
-            jump.join(further, ["tree_id", "up"], "left").select(
-                "tree_id",
-                "message_id",
-                F.col("next_up").alias("up"),
-                (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-                (F.col("steps") + F.coalesce("more_steps", F.lit(0))).alias("steps"),
-            ),
-            "chat-jumps",
+    first = links.select("tree_id", "message_id", F.col("parent_id").alias("up"), "score", F.lit(1).alias("steps"))
+    jump = stored(first, "chat-jumps")
+    whole, open_jumps, n = jump.where("up is null"), [], jump.count()
+    while 2 ** len(open_jumps) <= n and jump.where("up is not null").limit(1).count():
+        open_jumps.append(jump.where("up is not null"))
+        further = open_jumps[-1].unionByName(whole).toDF("tree_id", "up", "next_up", "more", "more_steps").hint("merge")
+        joined = open_jumps[-1].join(further, ["tree_id", "up"]).select(
+            "tree_id",
+            "message_id",
+            F.col("next_up").alias("up"),
+            (F.col("score") + F.col("more")).alias("score"),
+            (F.col("steps") + F.col("more_steps")).alias("steps"),
         )
-        jumps.append(jump)
-    # The last jumps reach beyond every root: they hold whole paths.
-    leaves = jump.join(parents.hint("merge"), ["tree_id", "message_id"], "left_anti")
+        jump = stored(joined, "chat-jumps")
+        whole = whole.unionByName(jump.where("up is null"))
+    leaves = whole.join(parents.hint("merge"), ["tree_id", "message_id"], "left_anti")
     best = Window.partitionBy("tree_id").orderBy(F.desc(F.col("score") / F.col("steps")), "message_id")
     chosen = leaves.withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches)
     path = stored(chosen.select("tree_id", "branch", "message_id", (F.col("steps") - 1).alias("position")), "chat-paths")
-    for k, jump in enumerate(jumps[:-1]):
-        up = jump.where("up is not null").select("tree_id", "message_id", "up").hint("merge")
+    for k, jump in enumerate(open_jumps):
+        up = jump.select("tree_id", "message_id", "up").hint("merge")
         above = path.join(up, ["tree_id", "message_id"]).select(
             "tree_id", "branch", F.col("up").alias("message_id"), (F.col("position") - 2**k).alias("position")
         )
@@ -91,7 +91,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     root), role, text and score. Control strings inside roles and texts are escaped. A
     null role or text is empty. ``loss_spans`` (start, length in characters, from 0) cover
     the texts of the role "assistant" and nothing else. A message whose parent is missing
-    starts no path of its own: its path begins below the missing message. Other columns
+    counts as a root. Other columns
     are ignored; an empty table gives no rows.
     """
     messages = stored(messages.select("tree_id", "message_id", "parent_id", "role", "text", "score"), "chat-messages")
