@@ -19,7 +19,7 @@ WEIGHTS = (5, 2, 1)
 #: A document is taken at most so often.
 MAX_EPOCHS = 3
 #: Documents in one range of keys, about.
-RANGE_ROWS = 50_000
+RANGE_ROWS = 5000
 
 
 def word_count(column: str = "text") -> Column:
