@@ -41,7 +41,7 @@ def _induce(text: np.ndarray, induced: np.ndarray, seeds: np.ndarray, size: int)
         ahead = seats[at : at + reach]
         free = np.flatnonzero(ahead < 0)
         stop = int(free[0]) if len(free) else len(ahead)
-        reach = 1024 if len(free) else 2 * reach
+        reach = max(1024, 2 * stop)
         before = ahead[:stop] - 1
         before = before[before >= 0]
         before = before[induced[before]]
@@ -58,7 +58,7 @@ def _sorted_from(text: np.ndarray, s_type: np.ndarray, lms: np.ndarray, size: in
     larger_first = np.append(smaller[l_type[smaller]][::-1], len(text) - 1)
     rest = s_type.copy()
     rest[-1] = False
-    return _induce(size - 1 - text, rest, larger_first, size)[::-1]
+    return _induce((size - 1 - text).astype(text.dtype), rest, larger_first, size)[::-1]
 
 
 def suffix_array(text: np.ndarray, size: int) -> np.ndarray:
@@ -69,6 +69,7 @@ def suffix_array(text: np.ndarray, size: int) -> np.ndarray:
     n = len(text)
     if n == 1:
         return np.zeros(1, "i8")
+    text = text.astype("u2" if size <= 1 << 16 else "i4")  # numpy sorts 16-bit integers in linear time
     # Where two neighbours are equal, the next unequal pair decides.
     unequal = np.flatnonzero(text[:-1] != text[1:])
     decides = unequal[np.searchsorted(unequal, np.arange(n - 1))]
