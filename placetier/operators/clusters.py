@@ -60,7 +60,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _undirected(out)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component.
 
     Alternates large-star and small-star rounds (Kiveris et al., "Connected
@@ -71,13 +71,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     the root). Each round is checkpointed so lineage stays short.
     """
     current = cut_lineage(_undirected(edges))
-    for _ in range(max_rounds):
+    while True:
         current = cut_lineage(_small_star(_large_star(current)))
         per_node = current.groupBy("src").agg(F.min("dst").alias("_m"), F.count(F.lit(1)).alias("_deg"))
         not_star = per_node.where((F.col("_m") < F.col("src")) & (F.col("_deg") > 1))
         if not_star.limit(1).count() == 0:
             return per_node.select(F.col("src").alias("node"), F.least("src", "_m").alias("label"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def provider_match_clusters(ratings: DataFrame) -> DataFrame:

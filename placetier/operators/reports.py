@@ -205,49 +205,26 @@ def approx_rating_quantiles(directory: DataFrame, accuracy: int = 10000) -> Data
 def co_located_providers(geo: DataFrame, max_miles: float = 0.05) -> DataFrame:
     """Pairs of different providers with located rows within ``max_miles`` of each other.
 
-    Exact and without comparing all pairs: points are bucketed into grid cells
-    whose latitude side covers ``max_miles``; each point is compared only with
-    points of its own cell and the neighbouring cells wide enough (in
-    longitude, per latitude band) to hold every partner within the distance.
+    Exact and without comparing all pairs: points on the unit sphere are put into a
+    three-dimensional grid whose cells are as wide as the search distance, and
+    each is compared only with points of its own cell and the 26 around it. Poles
+    and the antimeridian are places like any other there.
     Repeated rows of a provider at one point are collapsed first.
     """
-    cell = math.degrees(max_miles * METERS_PER_MILE / EARTH_RADIUS_M) * 1.01
+    # The straight line between two points on the sphere, with a margin for rounding.
+    cell = 2 * math.sin(min(max_miles * METERS_PER_MILE / EARTH_RADIUS_M, math.pi) / 2) * 1.01
+    lat, lon = F.radians("lat"), F.radians("lon")
+    position = {"_x": F.cos(lat) * F.cos(lon), "_y": F.cos(lat) * F.sin(lon), "_z": F.sin(lat)}
     pts = (
         geo.where(F.col("provider_id").isNotNull())
         .select("provider_id", "lat", "lon")
         .distinct()
-        .withColumn("_ci", F.floor(F.col("lat") / cell))
-        .withColumn("_cj", F.floor(F.col("lon") / cell))
-    )
-    first_cell = math.floor(-180.0 / cell)
-    # Longitude cells form a ring; the two end cells are partial, so the ring
-    # has one index per cell from the first to the last.
-    lon_cells = math.floor(180.0 / cell) - first_cell + 1
-    # Longitude cells a partner may be in: the angular radius widened by 1/cos
-    # of the highest latitude of the point's neighbouring rows of cells, plus
-    # one cell next to the antimeridian where the end cells are partial.
-    top_lat = F.least(F.lit(89.999), F.greatest(F.abs(F.col("_ci") - 1), F.abs(F.col("_ci") + 2)) * cell)
-    span = F.ceil(F.lit(cell / 1.01) / F.cos(F.radians(top_lat)) / cell)
-    near_wrap = (F.col("_cj") - first_cell <= span) | (first_cell + lon_cells - 1 - F.col("_cj") <= span)
-    span = F.least(span + F.when(near_wrap, 1).otherwise(0), F.lit(lon_cells)).cast("int")
-    probes = pts.select(
-        F.col("provider_id").alias("b_id"),
-        F.col("lat").alias("b_lat"),
-        F.col("lon").alias("b_lon"),
-        F.explode(F.sequence(F.col("_ci") - 1, F.col("_ci") + 1)).alias("_pi"),
-        F.col("_cj"),
-        span.alias("_span"),
-    ).select(
-        "b_id", "b_lat", "b_lon", "_pi",
-        F.explode(F.sequence(F.col("_cj") - F.col("_span"), F.col("_cj") + F.col("_span"))).alias("_pj"),
-    )
-    probes = probes.withColumn(
-        "_pj", F.pmod(F.col("_pj") - F.lit(first_cell), F.lit(lon_cells)) + F.lit(first_cell)
-    ).distinct()
-    cand = pts.join(
-        probes,
-        (pts["_ci"] == probes["_pi"]) & (pts["_cj"] == probes["_pj"]) & (pts["provider_id"] < probes["b_id"]),
+        .withColumns({axis: F.floor(value / cell) for axis, value in position.items()})
     )
+    probes = pts.select(F.col("provider_id").alias("b_id"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), *position)
+    for axis in position:
+        probes = probes.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    cand = pts.join(probes, [*position]).where(F.col("provider_id") < F.col("b_id"))
     phi1, phi2 = F.radians("lat"), F.radians("b_lat")
     h = F.pow(F.sin((phi2 - phi1) / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(
         F.sin(F.radians(F.col("b_lon") - F.col("lon")) / 2), 2

@@ -116,14 +116,6 @@ def run_row_count_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.row_count_gate(map_rows, d)
 
 
-# Default provider list written when a run has none; invented example rows.
-DEFAULT_PROVIDERS = [
-    ("a1", "Alder Clinic", "Rehabilitation", "https://alder.example", "555-010-0101"),
-    ("a2", "Birch Dietitians", "Nutrition", "https://birch.example/", "555-010-0102"),
-    ("a3", "Cedar Fitness", "Weight Loss", "https://cedar.example/", "(555)010-0103"),
-]
-
-
 def seed_providers_if_absent(
     providers: DataFrame, run_date: str, default_rows: list[tuple], target_path: str
 ) -> DataFrame:
@@ -144,11 +136,11 @@ def seed_providers_if_absent(
 
 @job
 def run_seed_providers_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest run's provider list, seeding a default list only if it had none."""
+    """The newest run's provider list, seeding an empty list only if it had none."""
     providers = tables.providers(spark, tables_dir)
     d = tables.newest_run(providers)
     wh = Warehouse(new_work_dir(spark, "seed_providers_if_absent"))
-    return seed_providers_if_absent(providers, d, DEFAULT_PROVIDERS, wh.path("data", "bronze", d, "providers.csv"))
+    return seed_providers_if_absent(providers, d, [], wh.path("data", "bronze", d, "providers.csv"))
 
 
 @job

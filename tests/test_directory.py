@@ -36,11 +36,11 @@ def locations_df(spark, rows):
 
 @pytest.fixture
 def golden(spark):
-    # Invented provider rows, including a quoted name with a comma.
+    # Made-up rows, named for what their ratings show; one name has quotes and a comma.
     providers = providers_df(spark, [
-        ("a1", "Alder Clinic", "Rehabilitation", "https://alder.example", "555-010-0101"),
-        ("a2", "Birch Dietitians", "Nutrition", "https://birch.example/", "555-010-0102"),
-        ("a3", "Cedar Fitness", "Weight Loss", "https://cedar.example/", "(555)010-0103"),
+        ("a1", "Newest rating exactly at both Gold limits", "Pilates", None, ""),
+        ("a2", "One review short of Gold", "Sauna", "", None),
+        ("a3", "Newest rating missing", "Boxing", "a3.example", "ext. 3"),
         ("a4", 'Dogwood Yoga, "North"', "Fitness", "", "555-010-0104"),
         ("a5", "Elm Studio", "Fitness", "https://elm.example", None),
     ])

@@ -209,19 +209,22 @@ def test_merge_twice_is_a_no_op(spark):
 def test_seed_only_when_absent(spark, sf0001, scratch):
     import os
 
-    from placetier.plans.jobs import DEFAULT_PROVIDERS, seed_providers_if_absent
+    from placetier.plans.jobs import seed_providers_if_absent
+
+    # Made-up list: one row with all values, one with only an id.
+    default_rows = [("seed-full", "Quarry Lane Pilates", "Pilates", "http://q.example/a?b=1", "+1 555 010 0199"), ("seed-bare", None, None, None, None)]
 
     listed = tables.providers(spark, sf0001)
     d = tables.newest_run(listed)
     target = f"{scratch}/{d}/providers.csv"
-    present = seed_providers_if_absent(listed, d, DEFAULT_PROVIDERS, target)
+    present = seed_providers_if_absent(listed, d, default_rows, target)
     assert present.count() == listed.where(F.col("run_date") == d).count()
     assert not os.path.exists(target)
     missing_run = "1999-01-01"
-    seeded = seed_providers_if_absent(listed, missing_run, DEFAULT_PROVIDERS, f"{scratch}/{missing_run}/providers.csv")
-    assert sorted(r.provider_id for r in seeded.collect()) == ["a1", "a2", "a3"]
+    seeded = seed_providers_if_absent(listed, missing_run, default_rows, f"{scratch}/{missing_run}/providers.csv")
+    assert sorted(r.provider_id for r in seeded.collect()) == ["seed-bare", "seed-full"]
     before = open(f"{scratch}/{missing_run}/providers.csv", "rb").read()
-    seed_providers_if_absent(listed, missing_run, DEFAULT_PROVIDERS[:1], f"{scratch}/{missing_run}/providers.csv")
+    seed_providers_if_absent(listed, missing_run, default_rows[:1], f"{scratch}/{missing_run}/providers.csv")
     assert open(f"{scratch}/{missing_run}/providers.csv", "rb").read() == before
 
 
@@ -246,3 +249,24 @@ def test_exact_medians_narrowing_matches_numpy(spark):
     assert set(got) == set(groups)
     for k, vals in groups.items():
         assert got[k] == pytest.approx(float(np.median(vals)), rel=1e-12, abs=1e-12), k
+
+
+def test_co_located_at_poles_date_line_and_crowded_address(spark):
+    from itertools import combinations
+
+    from placetier.functions.geo import EARTH_RADIUS_M, METERS_PER_MILE
+    from placetier.operators.reports import co_located_providers
+
+    step = 0.0004
+    places = [(lat, lon) for lat in (90.0, 90 - step, -90.0, step - 90) for lon in (-180.0, -60.0, 60.0)]
+    places += [(10.0, 180.0), (10.0, -180.0), (10.0, step - 180), (10.0, 179.9)] + [(45.0, -93.0)] * 12
+    rows = [(f"p{i:02d}", lat, lon) for i, (lat, lon) in enumerate(places)]
+
+    def miles(a, b):
+        (p, x), (q, y) = [tuple(map(math.radians, r[1:])) for r in (a, b)]
+        h = math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin((y - x) / 2) ** 2
+        return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(h)) / METERS_PER_MILE
+
+    expected = {(a[0], b[0]) for a, b in combinations(rows, 2) if miles(a, b) <= 0.05}
+    found = co_located_providers(spark.createDataFrame(rows, "provider_id string, lat double, lon double")).collect()
+    assert {(r["provider_a"], r["provider_b"]) for r in found} == expected and len(found) == len(expected)
