@@ -133,6 +133,45 @@ def repeated_starts(data: np.ndarray, ends: np.ndarray, own: np.ndarray, width:
     return found
 
 
+def shared_parts(segments: list[bytes], keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where in each segment a repeated passage can lie: from ``low`` up to ``high``.
+
+    Each passage of a segment holds the string whose hash is the segment's key. So a repeated one lies within
+    what the segment has in common with others around that string: at most as far to each side as with
+    its neighbours when these are sorted by that side. Keys of segments that hold the string several
+    times are left whole.
+    """
+    sizes = np.fromiter(map(len, segments), "i8", len(segments)) + 1
+    data = np.frombuffer(b"\0".join(segments) + b"\0", "u1")
+    first, segment = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+    grams = gram_hashes(data)
+    places = np.flatnonzero(grams == keys.view("u8")[segment[: len(grams)]])
+    times = np.bincount(segment[places], minlength=len(sizes))
+    number = np.unique(keys, return_inverse=True)[1]
+    single = np.bincount(number, weights=times != 1)[number] == 0
+    places = places[single[segment[places]]]
+    low, high = np.zeros(len(sizes), "i8"), sizes - 1
+    if not len(places):
+        return low, high
+    ours, reach = segment[places], width - GRAM
+    windows = np.lib.stride_tricks.sliding_window_view(np.concatenate([np.zeros(reach, "u1"), data, np.zeros(width, "u1")]), width)
+    own_key = np.ascontiguousarray(keys[ours]).view("u1").reshape(-1, 8)
+    common = []
+    for side in (windows[places][:, :reach][:, ::-1], windows[places + reach]):
+        strings = np.ascontiguousarray(np.hstack([own_key, side, np.zeros_like(own_key[:, :1])]))
+        order = np.argsort(strings.view(f"S{strings.shape[1]}").ravel(), kind="stable")
+        differ = strings[order[1:]] != strings[order[:-1]]
+        differ[:, -1] = True
+        shared = np.concatenate([[0], np.maximum(differ.argmax(axis=1) - 8, 0), [0]])
+        longest = np.empty(len(order), "i8")
+        longest[order] = np.maximum(shared[1:], shared[:-1])
+        common.append(longest)
+    place = places - first[ours]
+    low[ours] = np.maximum(place - common[0], 0)
+    high[ours] = np.minimum(place + common[1], high[ours])
+    return low, high
+
+
 def partly_repeated(segments: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Compare segments (row, key, start, n, large) with the same key: (row, start, n) of repeated starts.
 
@@ -162,8 +201,13 @@ def partly_repeated(segments: DataFrame, texts: DataFrame, width: int) -> DataFr
 
     def compare(group: pa.Table) -> pa.Table:
         """Repeated starts of one shard, as stretches."""
-        n, starts = group["n"].to_numpy().astype("i8"), group["start"].to_numpy()
-        data = np.frombuffer(b"\0".join(group["bytes"].to_pylist()) + b"\0", "u1")
+        segments = group["bytes"].to_pylist()
+        low, high = shared_parts(segments, group["key"].to_numpy(), width)
+        kept = np.flatnonzero(high - low >= width)
+        if not len(kept):
+            return group.select(["row", "start", "n"]).slice(0, 0)
+        rows, starts, n = group["row"].take(pa.array(kept)), (group["start"].to_numpy() + low)[kept], (high - low)[kept] - width + 1
+        data = np.frombuffer(b"\0".join(segments[i][low[i] : high[i]] for i in kept) + b"\0", "u1")
         sizes = n + width  # with the byte between
         first = np.cumsum(sizes) - sizes
         segment = np.repeat(np.arange(len(n)), sizes)
@@ -173,7 +217,7 @@ def partly_repeated(segments: DataFrame, texts: DataFrame, width: int) -> DataFr
         begin, end = edges[::2], edges[1::2]
         return pa.table(
             {
-                "row": group["row"].take(pa.array(segment[begin])),
+                "row": rows.take(pa.array(segment[begin])),
                 "start": pa.array((starts[segment[begin]] + place[begin]).astype("i4")),
                 "n": pa.array((end - begin).astype("i4")),
             }
