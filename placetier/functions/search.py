@@ -1,6 +1,6 @@
 """Search text, request bodies and classification of logged search responses.
 
-Responses are parsed once into Spark's VARIANT type (``try_parse_json``), so
+Responses are parsed once into Spark's VARIANT type (``parsed_body``), so
 the JSON is decoded inside the JVM and every later field access is a cheap
 path lookup. A body that is not valid JSON parses to NULL.
 """
@@ -59,6 +59,17 @@ def search_request(
     )
 
 
+def parsed_body(body: Column) -> Column:
+    """A response body as VARIANT; NULL unless all of it is one JSON value.
+
+    The parser ignores what follows a complete value, so the body is parsed as the first of
+    two array elements: text after it then breaks the array.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    whole = F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2
+    return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
+
+
 def variant_kind(v: Column) -> Column:
     """JSON kind of a VARIANT value.
 

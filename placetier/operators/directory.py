@@ -29,6 +29,17 @@ def with_tier(directory: DataFrame) -> DataFrame:
     return directory.withColumn("tier", tier(F.col("rating"), F.col("reviews_count")))
 
 
+def join_one_per_id(listed: DataFrame, found: DataFrame) -> DataFrame:
+    """Left join of list rows to a table aggregated to one row per provider_id.
+
+    An aggregated table is already spread by id, and Spark cannot split a hot id's rows in a join
+    that reuses this. With a hash of the id as second key, both sides are shuffled for the join and it can.
+    """
+    other = found.withColumnRenamed("provider_id", "_id")
+    same = (F.col("provider_id") == F.col("_id")) & (F.xxhash64("provider_id") == F.xxhash64("_id"))
+    return listed.join(other, same, "left").drop("_id")
+
+
 def tiered_directory(providers: DataFrame, ratings: DataFrame, run_date: str) -> DataFrame:
     """Every provider row of a run with its latest rating (all runs count) and tier.
 
@@ -38,7 +49,7 @@ def tiered_directory(providers: DataFrame, ratings: DataFrame, run_date: str) ->
     """
     latest = latest_ratings(ratings).select("provider_id", "rating", "reviews_count")
     listed = canonical_providers(providers, run_date)
-    joined = listed.join(latest, on="provider_id", how="left")
+    joined = join_one_per_id(listed, latest)
     return with_tier(joined.select(*PROVIDER_COLUMNS, "rating", "reviews_count"))
 
 
@@ -131,7 +142,7 @@ def fill_missing_contacts(providers: DataFrame, contacts: DataFrame, run_date: s
         .groupBy("provider_id")
         .agg(F.min("website").alias("_found_website"), F.min("phone").alias("_found_phone"))
     )
-    joined = listed.join(found, on="provider_id", how="left")
+    joined = join_one_per_id(listed, found)
 
     def fill(own: str, found_col: str):
         missing = F.col(own).isNull() | (F.col(own) == "")
@@ -178,7 +189,7 @@ def provider_maps_all_runs(
         failed = invalid_coordinate_runs(locations)
     latest = latest_ratings(ratings).select("provider_id", "rating", "reviews_count")
     listed = providers.join(failed.select("run_date"), "run_date", "left_anti").select(*PROVIDER_COLUMNS, "run_date")
-    directory = with_tier(listed.join(latest, "provider_id", "left"))
+    directory = with_tier(join_one_per_id(listed, latest))
     # Located rows of a failed run cannot match: its provider rows are already gone.
     geo = located_rows(locations).select(
         "provider_id",

@@ -1,7 +1,7 @@
 """Search calls: building the text and request, classifying logged responses,
 and turning successful ones into ratings rows.
 
-A response body is parsed once per call (``try_parse_json`` to VARIANT) in a
+A response body is parsed once per call (``parsed_body``, a VARIANT) in a
 projection that later steps refer to by name, so the JSON is decoded a single
 time and never leaves the JVM.
 """
@@ -17,6 +17,7 @@ from placetier.functions.search import (
     first_hit,
     first_hit_fields,
     hit_fields,
+    parsed_body,
     search_request,
     search_text,
     variant_kind,
@@ -45,7 +46,7 @@ def build_search_request(providers: DataFrame) -> DataFrame:
 def classify_calls(calls: DataFrame) -> DataFrame:
     """Logged calls with ``status`` (ok, no_match, error), the parsed body
     ``_v`` and its first hit ``_first``; each is computed once per call."""
-    parsed = calls.withColumn("_v", F.try_parse_json("body")).withColumn("_first", first_hit(F.col("_v")))
+    parsed = calls.withColumn("_v", parsed_body(F.col("body"))).withColumn("_first", first_hit(F.col("_v")))
     status = call_status(F.col("http_status").between(200, 299), F.col("_v"), F.col("_first"))
     return parsed.withColumn("status", status)
 

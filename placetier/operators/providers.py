@@ -70,8 +70,9 @@ def merge_provider_list(current: DataFrame | None, run_list: DataFrame) -> DataF
     """Merge one or more runs' lists into the current provider table.
 
     For each id the rows of its newest run win (distinct versions, with
-    ``last_seen_run``); ids not in the batch keep their rows. Merging the same
-    run again gives the same table. The newest run per id is found by an
+    ``last_seen_run``); ids not in the batch keep their rows. Where the table has
+    rows of the same run already, the batch replaces them, so a corrected list can be
+    merged again. The newest run per id is found by an
     aggregation and joined back, so no id's rows are ever gathered in one
     window.
     """
@@ -80,9 +81,11 @@ def merge_provider_list(current: DataFrame | None, run_list: DataFrame) -> DataF
         .select("provider_id", *ATTRIBUTES, F.col("run_date").alias("last_seen_run"))
         .distinct()
     )
-    rows = batch if current is None else current.unionByName(batch).distinct()
-    newest = rows.groupBy("provider_id").agg(F.max("last_seen_run").alias("last_seen_run"))
-    return rows.join(newest, ["provider_id", "last_seen_run"]).select(
+    rows = batch.withColumn("_merged", F.lit(True))
+    if current is not None:
+        rows = rows.unionByName(current.withColumn("_merged", F.lit(False)))
+    newest = rows.groupBy("provider_id").agg(F.max(F.struct("last_seen_run", "_merged")).alias("_newest"))
+    return rows.join(newest.select("provider_id", "_newest.*"), ["provider_id", "last_seen_run", "_merged"]).select(
         "provider_id", *ATTRIBUTES, "last_seen_run"
     )
 

@@ -92,79 +92,37 @@ def _median_ranks(n: F.Column) -> tuple[F.Column, F.Column, F.Column]:
     return F.floor(half), F.ceil(half), half - F.floor(half)
 
 
-def exact_medians(
-    counts: DataFrame, key: str = "category", value: str = "rating", max_window: int = 10000, buckets: int = 1000
-) -> DataFrame:
+def exact_medians(counts: DataFrame, key: str = "category", value: str = "rating") -> DataFrame:
     """Exact median (linear interpolation) of ``value`` per ``key`` from a
     table of (key, value, _cnt) counts of distinct non-NULL values.
 
-    No group's values are ever windowed or buffered together beyond
-    ``max_window`` distinct values: while a group's candidate range holds more,
-    it is narrowed with a ``buckets``-wide histogram around the two middle
-    ranks (a few small aggregations per round), and only the remaining
-    candidates are ranked with a window at the end.
+    The counts are range-partitioned by key and value. Each partition ranks its own
+    rows, and the partitions' totals tell how many come before them, so no
+    group is gathered in one task.
     """
-    lo_r, hi_r, frac = _median_ranks(F.col("_n"))
-    state = counts.groupBy(key).agg(
-        F.sum("_cnt").alias("_n"), F.min(value).alias("_lo_v"), F.max(value).alias("_hi_v")
-    ).select(key, "_n", lo_r.alias("_t_lo"), hi_r.alias("_t_hi"), frac.alias("_frac"),
-             "_lo_v", "_hi_v", F.lit(0).cast("bigint").alias("_below"))
-    state = cut_lineage(state)
-
-    def by_key(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on ``key`` with NULL equal to NULL, keeping one ``key`` column."""
-        r = right.withColumnRenamed(key, "_k")
-        return left.join(r, F.col(key).eqNullSafe(F.col("_k")), how).drop("_k")
-
-    def candidates(st: DataFrame) -> DataFrame:
-        joined = by_key(counts, st)
-        return joined.where((F.col(value) >= F.col("_lo_v")) & (F.col(value) <= F.col("_hi_v"))).select(
-            key, value, "_cnt", "_t_lo", "_t_hi", "_below", "_lo_v", "_hi_v"
-        )
-
-    for _ in range(64):
-        wide = candidates(state).groupBy(key).agg(F.count(F.lit(1)).alias("_distinct")).where(
-            F.col("_distinct") > max_window
-        )
-        if wide.limit(1).count() == 0:
-            break
-        cand = candidates(by_key(state, wide.select(key), "left_semi"))
-        width = F.col("_hi_v") - F.col("_lo_v")
-        bucket = F.least(F.floor((F.col(value) - F.col("_lo_v")) / width * buckets), F.lit(buckets - 1))
-        hist = cand.groupBy(key, bucket.alias("_b")).agg(
-            F.sum("_cnt").alias("_c"), F.min(value).alias("_bmin"), F.max(value).alias("_bmax"),
-            F.first("_t_lo").alias("_t_lo"), F.first("_t_hi").alias("_t_hi"), F.first("_below").alias("_below"),
-        )
-        run = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-        hist = hist.withColumn("_upto", F.col("_below") + F.sum("_c").over(run)).withColumn(
-            "_before", F.col("_upto") - F.col("_c")
-        )
-        holds_lo = (F.col("_before") <= F.col("_t_lo")) & (F.col("_t_lo") < F.col("_upto"))
-        holds_hi = (F.col("_before") <= F.col("_t_hi")) & (F.col("_t_hi") < F.col("_upto"))
-        narrowed = hist.groupBy(key).agg(
-            F.min(F.when(holds_lo, F.col("_bmin"))).alias("_lo_v"),
-            F.max(F.when(holds_hi, F.col("_bmax"))).alias("_hi_v"),
-            F.min(F.when(holds_lo, F.col("_before"))).alias("_below"),
-        )
-        kept = by_key(state, narrowed.select(key), "left_anti")
-        moved = by_key(state.drop("_lo_v", "_hi_v", "_below"), narrowed).select(
-            key, "_n", "_t_lo", "_t_hi", "_frac", "_lo_v", "_hi_v", "_below"
-        )
-        state = cut_lineage(kept.unionByName(moved))
-
-    cand = candidates(state)
-    running = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    pos = cand.withColumn("_through", F.col("_below") + F.sum("_cnt").over(running)).withColumn(
-        "_from", F.col("_through") - F.col("_cnt")
-    )
-
-    def value_at(rank: str):
-        return F.max(F.when((F.col("_from") <= F.col(rank)) & (F.col(rank) < F.col("_through")), F.col(value)))
-
-    picked = pos.groupBy(key).agg(value_at("_t_lo").alias("_v_lo"), value_at("_t_hi").alias("_v_hi"))
-    return by_key(state, picked, "left").select(
-        key, (F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo"))).alias("median")
-    )
+    placed = cut_lineage(counts.repartitionByRange(key, value).withColumn("_part", F.spark_partition_id()))
+    totals = placed.groupBy("_part", key).agg(F.sum("_cnt").alias("_total"))
+    group = Window.partitionBy(key)
+    offsets = totals.select(
+        F.col("_part").alias("_p"),
+        F.col(key).alias("_k"),
+        (F.sum("_total").over(group.orderBy("_part")) - F.col("_total")).alias("_offset"),
+        F.sum("_total").over(group).alias("_n"),
+    )
+    joined = placed.join(offsets, (F.col("_part") == F.col("_p")) & F.col(key).eqNullSafe(F.col("_k")))
+    through = F.col("_offset") + F.sum("_cnt").over(Window.partitionBy("_part", key).orderBy(value))
+    low, high, weight = _median_ranks(F.col("_n"))
+
+    def holds(rank: F.Column) -> F.Column:
+        return (F.col("_through") - F.col("_cnt") <= rank) & (rank < F.col("_through"))
+
+    middle = joined.withColumn("_through", through).where(holds(low) | holds(high))
+    picked = middle.groupBy(key).agg(
+        F.max(F.when(holds(low), F.col(value))).alias("_low"),
+        F.max(F.when(holds(high), F.col(value))).alias("_high"),
+        F.max(weight).alias("_weight"),
+    )
+    return picked.select(key, (F.col("_low") + F.col("_weight") * (F.col("_high") - F.col("_low"))).alias("median"))
 
 
 def category_rating_stats(directory: DataFrame) -> DataFrame:

@@ -78,6 +78,9 @@ class Warehouse:
     def day_ratings_file(self, run_date: str) -> str:
         return self.path("data", "bronze", run_date, "ratings.csv")
 
+    def calls_path(self, run_date: str) -> str:
+        return self.path("bronze", "search_calls", f"run_date={run_date}")
+
     def rejects_path(self, run_date: str) -> str:
         return self.path("reports", "lookup_rejects", f"run_date={run_date}")
 
@@ -113,7 +116,7 @@ def fetch_ratings_step(wh: Warehouse, calls: DataFrame, run_date: str) -> DataFr
     """
     run_calls = calls.where(F.col("run_date") == F.lit(run_date))
     stored = files.write_parquet_replacing(
-        parse_calls(run_calls), wh.path("bronze", "search_calls", f"run_date={run_date}")
+        parse_calls(run_calls), wh.calls_path(run_date)
     )
     rejects = stored.where(F.col("status") != "ok").select("request_id", "provider_id", "text_query", "status")
     files.write_parquet_replacing(rejects, wh.rejects_path(run_date))
@@ -123,8 +126,11 @@ def fetch_ratings_step(wh: Warehouse, calls: DataFrame, run_date: str) -> DataFr
 
 
 def land_ratings_step(spark: SparkSession, wh: Warehouse, run_date: str) -> str:
-    """Replace the history partition of the run with the rows of its ratings file."""
-    rows = files.read_csv(spark, wh.day_ratings_file(run_date), schemas.RATINGS_FILE, multi_line=False)
+    """Replace the history partition of the run with the rows of its ratings file.
+
+    They come from the stored calls that the file was written from, so large runs land in parallel.
+    """
+    rows = ratings_from_parsed(spark.read.parquet(wh.calls_path(run_date)), run_date, RATING_SOURCE)
     return history.land_partition(
         rows, wh.ratings_root, RATINGS_SOURCE_LABEL, run_date, schemas.RATINGS_FILE_COLUMNS, fmt=wh.history_format
     )
@@ -157,9 +163,6 @@ def register_history_step(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 LOCATION_FILE_COLUMNS = [c for c in schemas.LOCATION_COLUMNS if c not in ("source", "run_date")]
-LOCATION_FILE = schemas.columns(
-    ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.LOCATIONS.fields if f.name in LOCATION_FILE_COLUMNS)
-)
 
 
 def land_locations_step(spark: SparkSession, wh: Warehouse, locations: DataFrame, run_date: str) -> DataFrame:

@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Partition folder values such as run_date=2024-01-02 stay strings.
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    # A repeated key in a JSON object is valid: its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Replacing one partition of a partitioned table leaves the others alone.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }

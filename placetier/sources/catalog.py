@@ -98,7 +98,8 @@ def view_statements(layers: Layers, run_date: str, ratings_table: str, locations
                           THEN 'Silver'
                         ELSE 'Bronze' END AS tier
             FROM {s}.providers_latest_v p
-            LEFT JOIN {s}.ratings_latest_v r ON p.provider_id = r.provider_id""",
+            LEFT JOIN {s}.ratings_latest_v r
+              ON p.provider_id = r.provider_id AND xxhash64(p.provider_id) = xxhash64(r.provider_id)""",
         f"""CREATE OR REPLACE VIEW {g}.provider_map_v AS
             SELECT d.provider_id, d.display_name, d.category, d.website, d.phone, d.rating, d.reviews_count,
                    d.tier, g.lat, g.lon, g.distance_mi,

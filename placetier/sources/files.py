@@ -119,6 +119,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a file or folder this library created in the same run."""
     fs, p = _fs(spark, path)
@@ -188,22 +193,36 @@ def replace_folder(spark: SparkSession, staged: str, target: str) -> None:
     """Swap a fully written ``staged`` folder into place at ``target``.
 
     The previous folder is moved to ``_replaced/`` beside the target and kept
-    there (nothing is deleted; clean it up under your retention policy). A
-    failure before this point leaves ``target`` untouched.
+    there (nothing is deleted; clean it up under your retention policy). If the
+    new one cannot be moved in, the previous folder is moved back.
     """
-    fs, target_p = _fs(spark, target)
-    jvm, _ = _hadoop(spark)
-    if fs.exists(target_p):
-        aside = jvm.org.apache.hadoop.fs.Path(replaced_path(target))
-        fs.mkdirs(aside.getParent())
-        if not fs.rename(target_p, aside):
-            raise RuntimeError(f"could not move {target} aside")
-    else:
-        fs.mkdirs(target_p.getParent())
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target_p):
+    aside = move_aside(spark, target)
+    moved = False
+    try:
+        moved = _move(spark, staged, target)
+    finally:
+        if not moved and aside is not None:
+            _move(spark, aside, target)
+    if not moved:
         raise RuntimeError(f"could not move {staged} to {target}")
 
 
+def _move(spark: SparkSession, source: str, target: str) -> bool:
+    fs, target_p = _fs(spark, target)
+    fs.mkdirs(target_p.getParent())
+    return bool(fs.rename(_fs(spark, source)[1], target_p))
+
+
+def move_aside(spark: SparkSession, target: str) -> str | None:
+    """Move ``target``, if there is one, to ``_replaced/`` beside it; returns its new path."""
+    if not path_exists(spark, target):
+        return None
+    aside = replaced_path(target)
+    if not _move(spark, target, aside):
+        raise RuntimeError(f"could not move {target} aside")
+    return aside
+
+
 def write_parquet_replacing(df: DataFrame, target: str) -> DataFrame:
     """Compute ``df`` into a staging folder, then swap it in for ``target``.
 

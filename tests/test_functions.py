@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placetier.functions import call_status, first_hit_fields, haversine_miles, search_text, tier, within_radius
-from placetier.functions.search import hit_fields
+from placetier.functions.search import hit_fields, parsed_body
 
 
 @pytest.mark.parametrize(
@@ -57,6 +57,11 @@ RESPONSES = [
     (200, '{"places":[]}', "no_match", None),
     (200, '{"places":[null]}', "no_match", None),
     (200, '{"places":[{}]}', "no_match", None),
+    (200, '{"places":[{"id":"g1","id":"g2"}]}', "ok", ("g2", None, None)),
+    (200, ' {"places":[{"id":"g1"}]}\n', "ok", ("g1", None, None)),
+    (200, '{"places":[{"id":"g1"}]} trailing', "error", None),
+    (200, '{"places":[{"id":"g1"}]}] trailing', "error", None),
+    (200, '{"places":[{"id":"g1"}]},{}', "error", None),
     (200, "", "error", None),
     (200, "{oops", "error", None),
     (200, "[]", "error", None),
@@ -73,7 +78,7 @@ RESPONSES = [
 
 def test_call_status_and_first_hit(spark):
     df = spark.createDataFrame([(s, b) for s, b, _, _ in RESPONSES], "http_status int, body string")
-    v = F.try_parse_json("body")
+    v = parsed_body(F.col("body"))
     fields = first_hit_fields(v)
     got = df.select(
         call_status(F.col("http_status").between(200, 299), v).alias("status"),

@@ -20,6 +20,22 @@ def runner(name: str):
     raise LookupError(name)
 
 
+#: Jobs that end with the rows of another job's statement.
+SAME_ROWS = {
+    "export_provider_map_csv": "provider_map",
+    "materialize_provider_map": "provider_map",
+    "publish_layer_views": "provider_map",
+    "restart_daily_refresh": "daily_refresh",
+    "seed_providers_if_absent": "canonical_providers",
+}
+
+
+@pytest.mark.parametrize("name", SAME_ROWS)
+def test_same_rows_as_another_job(spark, sf0001, odd_dir, name):
+    for tables_dir in (sf0001, odd_dir):
+        assert_same_rows(runner(name)(spark, tables_dir), query_sql(SAME_ROWS[name]), tables_dir)
+
+
 @pytest.mark.parametrize("name", query_sql_names())
 def test_matches_sql_sf0001(spark, sf0001, name):
     assert_same_rows(runner(name)(spark, sf0001), query_sql(name), sf0001)

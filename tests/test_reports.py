@@ -206,6 +206,15 @@ def test_merge_twice_is_a_no_op(spark):
         assert {(r.provider_id, r.display_name, r.last_seen_run) for r in got.collect()} == want
 
 
+def test_corrected_list_replaces_the_same_run(spark):
+    schema = ", ".join(f"{c} string" for c in ["provider_id", *providers.ATTRIBUTES, "run_date"])
+    blank = (None,) * (len(providers.ATTRIBUTES) - 1)
+    first = spark.createDataFrame([("p1", "old", *blank, "2024-01-02"), ("p2", "kept", *blank, "2024-01-02")], schema)
+    corrected = spark.createDataFrame([("p1", "new", *blank, "2024-01-02")], schema)
+    merged = providers.merge_provider_list(providers.merge_provider_list(None, first), corrected)
+    assert sorted((r[0], r[1]) for r in merged.collect()) == [("p1", "new"), ("p2", "kept")]
+
+
 def test_seed_only_when_absent(spark, sf0001, scratch):
     import os
 
@@ -228,7 +237,7 @@ def test_seed_only_when_absent(spark, sf0001, scratch):
     assert open(f"{scratch}/{missing_run}/providers.csv", "rb").read() == before
 
 
-def test_exact_medians_narrowing_matches_numpy(spark):
+def test_exact_medians_match_numpy(spark):
     import numpy as np
 
     from placetier.operators.reports import exact_medians
@@ -238,6 +247,7 @@ def test_exact_medians_narrowing_matches_numpy(spark):
         "big": [round(rnd.gauss(0, 1000), 3) for _ in range(3000)] + [5.5] * 400,
         "even": [float(x) for x in range(1, 201)],
         "one": [7.25],
+        "gap": [x * 1e-9 for x in range(100)] + [1e12 + x for x in range(100)],
         "same": [2.0] * 50,
         "neg": [-(x ** 1.5) for x in range(1, 300)],
         None: [rnd.uniform(-5, 5) for _ in range(301)],
@@ -245,7 +255,7 @@ def test_exact_medians_narrowing_matches_numpy(spark):
     rows = [(k, v) for k, vals in groups.items() for v in vals]
     df = spark.createDataFrame(rows, "category string, rating double")
     counts = df.groupBy("category", "rating").agg(F.count(F.lit(1)).alias("_cnt"))
-    got = {r.category: r.median for r in exact_medians(counts, max_window=40, buckets=8).collect()}
+    got = {r.category: r.median for r in exact_medians(counts).collect()}
     assert set(got) == set(groups)
     for k, vals in groups.items():
         assert got[k] == pytest.approx(float(np.median(vals)), rel=1e-12, abs=1e-12), k

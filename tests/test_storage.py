@@ -238,3 +238,40 @@ def test_replaced_versions_are_kept(spark, scratch):
     files.export_single_csv(spark.createDataFrame([("new",)], "x string"), path)
     old = [f for f in os.listdir(f"{scratch}/exports/_replaced") if f.startswith("map.csv-")]
     assert len(old) == 1 and "old" in open(f"{scratch}/exports/_replaced/{old[0]}").read()
+
+
+def _location(provider_id, source, run_date="2024-01-02"):
+    row = {"provider_id": provider_id, "source": source, "run_date": run_date}
+    return tuple(row.get(f.name) for f in schemas.LOCATIONS.fields)
+
+
+def test_rerun_replaces_every_source_of_its_run(spark, scratch):
+    root = f"{scratch}/locations"
+
+    def land(*rows):
+        df = spark.createDataFrame(list(rows), schemas.LOCATIONS)
+        history.land_run(df, root, "2024-01-02", refresh.LOCATION_FILE_COLUMNS)
+        return sorted((r.provider_id, r.source) for r in history.scan_history(spark, root, schemas.LOCATIONS).collect())
+
+    assert land() == []
+    assert land(_location("p1", "a"), _location("p2", "b")) == [("p1", "a"), ("p2", "b")]
+    assert land(_location("p3", "a")) == [("p3", "a")]
+    assert land() == []
+
+
+def test_failed_swap_leaves_the_old_table(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/table")
+    with pytest.raises(Exception):
+        files.replace_folder(spark, f"{scratch}/never-written", f"{scratch}/table")
+    assert spark.read.parquet(f"{scratch}/table").count() == 3
+
+
+def test_values_with_newlines_are_landed(spark, scratch):
+    body = '{"places":[{"id":"first\\nsecond","rating":4.5,"userRatingCount":3}]}'  # made up for the test
+    call = {"request_id": 1, "provider_id": "p1", "run_date": "2024-01-02", "http_status": 200, "body": body}
+    calls = spark.createDataFrame([tuple(call.get(f.name) for f in schemas.SEARCH_RESPONSES.fields)], schemas.SEARCH_RESPONSES)
+    wh = Warehouse(f"{scratch}/wh")
+    refresh.fetch_ratings_step(wh, calls, "2024-01-02")
+    refresh.land_ratings_step(spark, wh, "2024-01-02")
+    landed = history.scan_history(spark, wh.ratings_root, schemas.RATINGS).collect()
+    assert [(r.provider_id, r.places_id, r.rating) for r in landed] == [("p1", "first\nsecond", 4.5)]
