@@ -1,9 +1,10 @@
 """Command line: run one job or the daily refresh.
 
     python -m placetier list
-    python -m placetier job NAME TABLES_DIR OUTPUT_DIR [--format parquet|csv]
+    python -m placetier job NAME TABLES_DIR OUTPUT_DIR [--format parquet|csv] [--run-date YYYY-MM-DD]
     python -m placetier refresh TABLES_DIR WAREHOUSE_DIR [--run-date YYYY-MM-DD]
         [--until STEP] [--history-format csv|parquet] [--base-history PATH]
+        [--seed-list CSV] [--fill-contacts] [--search-url URL] [--details-url URL]
 
 ``job`` runs ``run_NAME`` from ``placetier.plans`` and writes its result to
 OUTPUT_DIR, which must not exist yet. ``refresh`` runs the daily refresh into a warehouse folder that
@@ -16,6 +17,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import importlib
+import inspect
 import pkgutil
 import sys
 
@@ -40,15 +42,22 @@ def available_jobs() -> dict[str, object]:
 def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     from pyspark.sql import functions as F
 
+    from placetier import schemas
+    from placetier.operators.enrich import details_transport, http_transport
     from placetier.plans.refresh import RefreshInputs, Warehouse, daily_refresh
     from placetier.sources import files, history, tables
 
     wh = Warehouse(args.warehouse, history_format=args.history_format, base_history=args.base_history)
+    seed = args.seed_list and files.scan_csv_by_header(spark, args.seed_list, schemas.PROVIDER_COLUMNS).collect()
     inputs = RefreshInputs(
         providers=tables.providers(spark, args.tables),
         search_responses=tables.search_responses(spark, args.tables),
         locations=tables.locations(spark, args.tables),
         providers_path=f"{args.tables.rstrip('/')}/providers.parquet",
+        default_providers=seed,
+        contacts=tables.place_contacts(spark, args.tables) if args.fill_contacts else None,
+        search=args.search_url and http_transport(args.search_url, args.key_variable),
+        details=args.details_url and details_transport(args.details_url, args.key_variable),
     )
     if args.base_history is None and not files.path_exists(spark, wh.ratings_root):
         history.land_history(tables.ratings(spark, args.tables), wh.ratings_root, fmt=args.history_format)
@@ -68,6 +77,7 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("tables")
     job.add_argument("output")
     job.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    job.add_argument("--run-date", help="the run to report on, for jobs of a single run (default: from the data)")
     ref = sub.add_parser("refresh", help="run the daily refresh")
     ref.add_argument("tables")
     ref.add_argument("warehouse")
@@ -78,7 +88,14 @@ def main(argv: list[str] | None = None) -> int:
         "--base-history",
         help="existing ratings history (Parquet) to overlay instead of importing TABLES_DIR/ratings.parquet",
     )
+    ref.add_argument("--seed-list", help="CSV that becomes the run's provider list if it has none (a short list)")
+    ref.add_argument("--fill-contacts", action="store_true", help="fill missing phones and websites from place_contacts")
+    ref.add_argument("--search-url", help="search service to call instead of reading logged calls; needs --run-date")
+    ref.add_argument("--details-url", help="place-details service to call instead of reading locations")
+    ref.add_argument("--key-variable", default="PLACES_API_KEY", help="workers' environment variable with the API key")
     args = parser.parse_args(argv)
+    if args.command == "refresh" and args.search_url and not args.run_date:
+        parser.error("--search-url needs --run-date")
     import logging
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -92,7 +109,9 @@ def main(argv: list[str] | None = None) -> int:
         jobs = available_jobs()
         if args.name not in jobs:
             parser.error(f"unknown job {args.name!r}; see 'list'")
-        df = jobs[args.name](spark, args.tables)
+        if args.run_date and "run_date" not in inspect.signature(jobs[args.name]).parameters:
+            parser.error(f"{args.name} is not a job of a single run")
+        df = jobs[args.name](spark, args.tables, **({"run_date": args.run_date} if args.run_date else {}))
         writer = df.write.mode("errorifexists")
         if args.format == "csv":
             from placetier.sources.files import CSV_WRITE_OPTIONS

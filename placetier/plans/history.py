@@ -25,26 +25,26 @@ def run_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def run_tier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_tier_changes(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Providers whose tier differs between the median list run and the newest one."""
     providers = tables.providers(spark, tables_dir)
     return ops.tier_changes(
-        providers, tables.ratings(spark, tables_dir), tables.middle_run(providers), tables.newest_run(providers)
+        providers, tables.ratings(spark, tables_dir), tables.middle_run(providers), run_date or tables.newest_run(providers)
     )
 
 
 @job
-def run_stale_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stale_ratings(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Providers of the newest list whose latest rating is missing or over 90 days old."""
     providers = tables.providers(spark, tables_dir)
-    return ops.stale_ratings(providers, tables.ratings(spark, tables_dir), tables.newest_run(providers), 90)
+    return ops.stale_ratings(providers, tables.ratings(spark, tables_dir), run_date or tables.newest_run(providers), 90)
 
 
 @job
-def run_unrated_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_unrated_providers(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Providers of the newest list that were never rated."""
     providers = tables.providers(spark, tables_dir)
-    return ops.unrated_providers(providers, tables.ratings(spark, tables_dir), tables.newest_run(providers))
+    return ops.unrated_providers(providers, tables.ratings(spark, tables_dir), run_date or tables.newest_run(providers))
 
 
 @job

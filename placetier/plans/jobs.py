@@ -36,18 +36,18 @@ def new_warehouse(
 
 
 @job
-def run_fetch_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_fetch_ratings(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """The newest searched run's ratings file (rows read back) and its rejects report."""
     calls = tables.search_responses(spark, tables_dir)
     wh = Warehouse(new_work_dir(spark, "fetch_ratings"))
-    return refresh.fetch_ratings_step(wh, calls, tables.newest_run(calls))
+    return refresh.fetch_ratings_step(wh, calls, run_date or tables.newest_run(calls))
 
 
 @job
-def run_land_ratings_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_land_ratings_partition(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """History after landing the newest searched run's fetched ratings twice (a rerun)."""
     wh, inputs = new_warehouse(spark, tables_dir, "land_ratings_partition")
-    d = tables.newest_run(inputs.search_responses)
+    d = run_date or tables.newest_run(inputs.search_responses)
     refresh.fetch_ratings_step(wh, inputs.search_responses, d)
     for _ in range(2):
         refresh.land_ratings_step(spark, wh, d)
@@ -55,108 +55,90 @@ def run_land_ratings_partition(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 @job
-def run_write_ratings_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_write_ratings_file(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """The newest landed run's ratings written as its ratings file and read back."""
     ratings = tables.ratings(spark, tables_dir).where(F.col("source") == refresh.RATINGS_SOURCE_LABEL)
-    d = tables.newest_run(ratings)
+    d = run_date or tables.newest_run(ratings)
     wh = Warehouse(new_work_dir(spark, "write_ratings_file"))
     rows = ratings.where(F.col("run_date") == d).select(*schemas.RATINGS_FILE_COLUMNS)
     return refresh.write_ratings_file(rows, wh.day_ratings_file(d))
 
 
 @job
-def run_load_locations_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_load_locations_snapshot(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """The newest list run's locations landed and loaded into the typed snapshot table."""
     wh = Warehouse(new_work_dir(spark, "load_locations_snapshot"))
-    d = tables.newest_run(tables.providers(spark, tables_dir))
+    d = run_date or tables.newest_run(tables.providers(spark, tables_dir))
     return refresh.land_locations_step(spark, wh, tables.locations(spark, tables_dir), d)
 
 
 @job
-def run_publish_layer_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_publish_layer_views(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Register the landed history and the newest run's locations, publish the
     Silver and Gold views, and return the Gold map view."""
     wh, inputs = new_warehouse(spark, tables_dir, "publish_layer_views")
-    d = tables.newest_run(inputs.providers)
+    d = run_date or tables.newest_run(inputs.providers)
     refresh.register_history_step(spark, wh)
     refresh.land_locations_step(spark, wh, inputs.locations, d)
     return refresh.publish_views_step(spark, wh, inputs, d)
 
 
-def _newest_map(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+def _newest_map(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> tuple[str, DataFrame]:
     providers = tables.providers(spark, tables_dir)
-    d = tables.newest_run(providers)
+    d = run_date or tables.newest_run(providers)
     return d, directory.provider_map(
         providers, tables.ratings(spark, tables_dir), tables.locations(spark, tables_dir), d
     )
 
 
 @job
-def run_materialize_provider_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_materialize_provider_map(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Store the newest run's map as the Gold map table and return the stored rows."""
-    _, map_rows = _newest_map(spark, tables_dir)
+    _, map_rows = _newest_map(spark, tables_dir, run_date)
     wh = Warehouse(new_work_dir(spark, "materialize_provider_map"))
     catalog.ensure_layers(spark, wh.root, wh.layers)
     return catalog.materialize(spark, map_rows, wh.table("gold", "provider_map_tmp"), wh.path("gold", "provider_map_tmp"))
 
 
 @job
-def run_export_provider_map_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_export_provider_map_csv(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Export the newest run's map as one CSV file and return its rows read back."""
-    d, map_rows = _newest_map(spark, tables_dir)
+    d, map_rows = _newest_map(spark, tables_dir, run_date)
     wh = Warehouse(new_work_dir(spark, "export_provider_map_csv"))
     path = files.export_single_csv(map_rows, wh.export_file(d))
     return refresh.read_export(spark, path)
 
 
 @job
-def run_row_count_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_row_count_gate(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Row count of the newest run's map; evaluating it fails when the map is empty."""
-    d, map_rows = _newest_map(spark, tables_dir)
+    d, map_rows = _newest_map(spark, tables_dir, run_date)
     return catalog.row_count_gate(map_rows, d)
 
 
-def seed_providers_if_absent(
-    providers: DataFrame, run_date: str, default_rows: list[tuple], target_path: str
-) -> DataFrame:
-    """The run's provider list; only when it has none, write ``default_rows`` as that run's list.
-
-    Existing input is never changed, and an existing seed file is never overwritten.
-    """
-    spark = providers.sparkSession
-    listed = providers.where(F.col("run_date") == F.lit(run_date)).select(*schemas.PROVIDER_COLUMNS)
-    if listed.limit(1).count() > 0:
-        return listed
-    seed = spark.createDataFrame(default_rows, schemas.columns(
-        "provider_id string, display_name string, category string, website string, phone string"))
-    if not files.path_exists(spark, target_path):
-        files.export_single_csv(seed, target_path)
-    return files.read_csv(spark, target_path, seed.schema)
-
-
 @job
-def run_seed_providers_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_seed_providers_if_absent(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """The newest run's provider list, seeding an empty list only if it had none."""
     providers = tables.providers(spark, tables_dir)
-    d = tables.newest_run(providers)
+    d = run_date or tables.newest_run(providers)
     wh = Warehouse(new_work_dir(spark, "seed_providers_if_absent"))
-    return seed_providers_if_absent(providers, d, [], wh.path("data", "bronze", d, "providers.csv"))
+    return refresh.seed_providers_if_absent(providers, d, [], wh.path("data", "bronze", d, "providers.csv"))
 
 
 @job
-def run_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_daily_refresh(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Whole refresh for the newest searched run; returns the materialized Gold map.
 
     The ratings table is the base history; the run's fetched ratings are
     landed in Parquet and replace the base rows of that run's partition.
     """
     wh, inputs = new_warehouse(spark, tables_dir, "daily_refresh", history_format="parquet", copy_history=False)
-    d = tables.newest_run(inputs.search_responses)
+    d = run_date or tables.newest_run(inputs.search_responses)
     return refresh.daily_refresh(spark, wh, inputs, d)
 
 
 @job
-def run_restart_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_restart_daily_refresh(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """A refresh stopped after several steps and rerun; returns the exported rows.
 
     The newest searched run is refreshed with stops after landing, after
@@ -166,7 +148,7 @@ def run_restart_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     wh, inputs = new_warehouse(
         spark, tables_dir, "restart_daily_refresh", history_format="parquet", copy_history=False
     )
-    d = tables.newest_run(inputs.search_responses)
+    d = run_date or tables.newest_run(inputs.search_responses)
     for until in ["land_ratings", "publish_views", "gate_and_materialize", None, "fetch_ratings", None]:
         try:
             refresh.daily_refresh(spark, wh, inputs, d, until=until)
@@ -212,7 +194,7 @@ def run_backfill_provider_maps(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 @job
-def run_details_to_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_details_to_locations(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Location rows for the places matched in the newest landed run, from stored details.
 
     The matched places are the places_id values landed for that run; their
@@ -220,7 +202,7 @@ def run_details_to_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     The rows are written as the run's landed locations and returned read back.
     """
     ratings = tables.ratings(spark, tables_dir).where(F.col("source") == refresh.RATINGS_SOURCE_LABEL)
-    d = tables.newest_run(ratings)
+    d = run_date or tables.newest_run(ratings)
     matches = ratings.where(F.col("run_date") == d)
     rows = directory.resolve_place_details(
         matches, tables.locations(spark, tables_dir), d, refresh.LOCATIONS_SOURCE_LABEL

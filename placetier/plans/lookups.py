@@ -28,10 +28,10 @@ def run_parse_search_responses(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 @job
-def run_lookup_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_lookup_rejects(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Calls of the newest searched run that found no match or failed."""
     calls = tables.search_responses(spark, tables_dir)
-    return ops.lookup_rejects(calls, tables.newest_run(calls))
+    return ops.lookup_rejects(calls, run_date or tables.newest_run(calls))
 
 
 @job

@@ -31,14 +31,14 @@ def run_provider_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataF
 
 
 @job
-def run_upsert_current_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_upsert_current_providers(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Current provider table after merging every run's list in run order.
 
     The older runs are merged in one step, then the newest run is merged
     twice (a rerun), each result stored as the new current table.
     """
     providers = tables.providers(spark, tables_dir)
-    newest = tables.newest_run(providers)
+    newest = run_date or tables.newest_run(providers)
     target = f"{new_work_dir(spark, 'upsert_current_providers')}/silver/providers_current"
     current = files.write_parquet_replacing(
         ops.merge_provider_list(None, providers.where(F.col("run_date") < newest)), target
@@ -57,10 +57,10 @@ def run_providers_history_scd2(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 @job
-def run_sample_providers_for_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_sample_providers_for_audit(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Reproducible sample of five listed providers per category of the newest run."""
     providers = tables.providers(spark, tables_dir)
-    return ops.sample_providers_for_audit(providers, tables.newest_run(providers))
+    return ops.sample_providers_for_audit(providers, run_date or tables.newest_run(providers))
 
 
 @job

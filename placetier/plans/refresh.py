@@ -19,14 +19,15 @@ from __future__ import annotations
 
 import logging
 import time
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetier import schemas
 from placetier.functions.search import RATING_SOURCE
-from placetier.operators.directory import conform_locations
+from placetier.operators.directory import conform_locations, fill_missing_contacts, resolve_place_details
+from placetier.operators.enrich import OpenTransport, details_requests, place_details, responses_once, search_requests
 from placetier.operators.lookups import parse_calls, ratings_from_parsed
 from placetier.sources import catalog, files, history
 from placetier.sources.catalog import Layers
@@ -93,12 +94,75 @@ class Warehouse:
 
 @dataclass
 class RefreshInputs:
-    """Input tables of a refresh."""
+    """Input tables of a refresh, and the services it may call instead of reading them."""
 
     providers: DataFrame
-    search_responses: DataFrame
-    locations: DataFrame
+    search_responses: DataFrame | None
+    locations: DataFrame | None
     providers_path: str
+    # Becomes the run's provider list if it has none.
+    default_providers: list[tuple] | None = None
+    # Found contacts: they fill missing phones and websites of the list.
+    contacts: DataFrame | None = None
+    # Called once per list row instead of reading search_responses.
+    search: OpenTransport | None = None
+    # Called once per matched place instead of reading locations.
+    details: OpenTransport | None = None
+    # Calls in flight at the same time.
+    concurrency: int = 8
+
+
+def seed_providers_if_absent(
+    providers: DataFrame, run_date: str, default_rows: list[tuple], target_path: str
+) -> DataFrame:
+    """The run's provider list; only when it has none, write ``default_rows`` as that run's list.
+
+    Existing input is never changed, and an existing seed file is never overwritten.
+    """
+    spark = providers.sparkSession
+    listed = providers.where(F.col("run_date") == F.lit(run_date)).select(*schemas.PROVIDER_COLUMNS)
+    if listed.limit(1).count() > 0:
+        return listed
+    seed = spark.createDataFrame(default_rows, schemas.columns(
+        "provider_id string, display_name string, category string, website string, phone string"))
+    if not files.path_exists(spark, target_path):
+        files.export_single_csv(seed, target_path)
+    return files.read_csv(spark, target_path, seed.schema)
+
+
+def prepare_list(spark: SparkSession, wh: Warehouse, inputs: RefreshInputs, run_date: str) -> RefreshInputs:
+    """Inputs with the run's provider list seeded and its contacts filled, as far as they ask for it."""
+    listed = inputs.providers.where(F.col("run_date") == F.lit(run_date))
+    seeding = inputs.default_providers is not None and listed.limit(1).count() == 0
+    if not seeding and inputs.contacts is None:
+        return inputs
+    if seeding:
+        seed = seed_providers_if_absent(
+            listed, run_date, inputs.default_providers, wh.path("data", "bronze", run_date, "providers.csv")
+        )
+        listed = seed.withColumn("city", F.lit(None).cast("string")).withColumn("run_date", F.lit(run_date))
+    if inputs.contacts is not None:
+        listed = fill_missing_contacts(listed, inputs.contacts, run_date)
+    path = wh.path("bronze", "provider_lists", f"run_date={run_date}")
+    return replace(inputs, providers=files.write_parquet_replacing(listed, path), providers_path=path)
+
+
+def search_calls(wh: Warehouse, inputs: RefreshInputs, run_date: str) -> DataFrame:
+    """The run's search calls: logged ones, or those made now through the search service."""
+    if inputs.search is None:
+        return inputs.search_responses
+    requests = search_requests(inputs.providers.where(F.col("run_date") == F.lit(run_date)))
+    return responses_once(requests, inputs.search, inputs.concurrency, wh.path("bronze", "search_service", run_date))
+
+
+def found_locations(spark: SparkSession, wh: Warehouse, inputs: RefreshInputs, run_date: str) -> DataFrame:
+    """The run's locations: given ones, or details of the matched places from the details service."""
+    if inputs.details is None:
+        return inputs.locations
+    matches = spark.read.parquet(wh.calls_path(run_date)).where("status = 'ok'")
+    folder = wh.path("bronze", "details_service", run_date)
+    responses = responses_once(details_requests(matches, run_date), inputs.details, inputs.concurrency, folder)
+    return resolve_place_details(matches, place_details(responses), run_date, LOCATIONS_SOURCE_LABEL)
 
 
 def write_ratings_file(df: DataFrame, file_path: str) -> DataFrame:
@@ -234,7 +298,8 @@ def daily_refresh(
     """Run the refresh for ``run_date``; with ``until`` stop after that step.
 
     Returns the materialized Gold map. Fails before the export when the map
-    is empty or a located row of the run has an impossible coordinate.
+    is empty or a located row of the run has an impossible coordinate. Responses
+    of the services are stored, so running again calls none of them again.
     """
     if until is not None and until not in STEPS:
         raise ValueError(f"unknown step {until!r}; steps are {STEPS}")
@@ -246,13 +311,14 @@ def daily_refresh(
         if until == step:
             raise StoppedAfter(step)
 
-    fetch_ratings_step(wh, inputs.search_responses, run_date)
+    inputs = prepare_list(spark, wh, inputs, run_date)
+    fetch_ratings_step(wh, search_calls(wh, inputs, run_date), run_date)
     done("fetch_ratings")
     land_ratings_step(spark, wh, run_date)
     done("land_ratings")
     register_history_step(spark, wh)
     done("register_history")
-    land_locations_step(spark, wh, inputs.locations, run_date)
+    land_locations_step(spark, wh, found_locations(spark, wh, inputs, run_date), run_date)
     done("land_locations")
     publish_views_step(spark, wh, inputs, run_date)
     done("publish_views")

@@ -48,12 +48,15 @@ def build_session(master: str | None = None, app_name: str = "placetier") -> Spa
 
 
 def job(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Mark a ``(spark, tables_dir)`` job: it applies ``SESSION_SETTINGS`` first."""
+    """Mark a ``(spark, tables_dir)`` job: it applies ``SESSION_SETTINGS`` first.
+
+    Jobs of a single run also take ``run_date``; without it they pick a run from the data.
+    """
 
     @functools.wraps(fn)
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    def run(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
         configure(spark)
-        return fn(spark, tables_dir)
+        return fn(spark, tables_dir, **options)
 
     return run
 

@@ -223,7 +223,7 @@ def move_aside(spark: SparkSession, target: str) -> str | None:
     return aside
 
 
-def write_parquet_replacing(df: DataFrame, target: str) -> DataFrame:
+def write_parquet_replacing(df: DataFrame, target: str, partition_by: list[str] | None = None) -> DataFrame:
     """Compute ``df`` into a staging folder, then swap it in for ``target``.
 
     A failure while computing (for example a failed data check) leaves the
@@ -231,7 +231,7 @@ def write_parquet_replacing(df: DataFrame, target: str) -> DataFrame:
     """
     spark = df.sparkSession
     staged = staging_path(target)
-    df.write.mode("errorifexists").parquet(staged)
+    write_parquet(df, staged, partition_by)
     replace_folder(spark, staged, target)
     return spark.read.parquet(target)
 

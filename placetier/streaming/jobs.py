@@ -41,9 +41,22 @@ def _run_until_caught_up(query_builder, spark: SparkSession, state_partitions: i
         raise query.exception()
 
 
+def latest_buckets(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
+    """Rows of a bucketed table: of each bucket the version of its newest batch (before batch ``before``)."""
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.RATINGS.fields if f.name in RATINGS_LATEST_COLUMNS)
+    stored = spark.read.schema(f"{fields}, batch bigint, bucket int").parquet(table_dir)
+    if before is not None:
+        stored = stored.where(F.col("batch") < before)
+    newest = stored.groupBy("bucket").agg(F.max("batch").alias("batch")).collect()  # one row for each bucket
+    if not newest:
+        return stored
+    version = F.create_map(*[F.lit(x) for row in newest for x in (row["bucket"], row["batch"])])
+    return stored.where(version[F.col("bucket")] == F.col("batch"))
+
+
 def stream_latest_ratings(
     spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str, max_files_per_trigger: int = 16,
-    state_partitions: int | None = None,
+    state_partitions: int | None = None, buckets: int = 64,
 ) -> DataFrame:
     """Keep the latest rating per provider current while ratings files arrive.
 
@@ -52,6 +65,10 @@ def stream_latest_ratings(
     store; every micro-batch's changed providers are upserted into the table
     at ``table_dir``. Late rows with older fetched_at are handled by the same
     ordering, and replaying a batch after a restart gives the same table.
+
+    The table lies in ``buckets`` buckets by a hash of the id. A micro-batch writes new versions
+    of the buckets that it touches, under its own batch number, and reads no others. Keep
+    ``buckets`` the same over the table's life. A version may be cleaned up once a later batch holds its bucket.
     """
     order = rating_order()
     payload = ["rating", "reviews_count", "rating_source", "fetched_at"]
@@ -61,51 +78,79 @@ def stream_latest_ratings(
     changed = best.select("provider_id", *[F.col(f"_best.{p}").alias(p) for p in payload])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(*RATINGS_LATEST_COLUMNS)
-        if files.path_exists(spark, table_dir):
-            current = spark.read.parquet(table_dir)
-            kept = current.join(updates, current["provider_id"].eqNullSafe(updates["provider_id"]), "left_anti")
-            merged = kept.unionByName(updates)
-        else:
-            merged = updates
-        files.write_parquet_replacing(merged, table_dir)
+        bucket = F.pmod(F.xxhash64("provider_id"), F.lit(buckets)).cast("int")
+        # Used three times; without this the stateful plan would run each time.
+        updates = batch.select(*RATINGS_LATEST_COLUMNS, bucket.alias("bucket")).persist()
+        try:
+            merged, touched = updates, [r["bucket"] for r in updates.select("bucket").distinct().collect()]
+            if not touched:  # files without rows: at least an empty table
+                files.make_folder(spark, table_dir)
+                return
+            if files.path_exists(spark, table_dir):
+                current = latest_buckets(spark, table_dir, before=batch_id).where(F.col("bucket").isin(touched)).drop("batch")
+                changed_ids = updates.select(F.col("provider_id").alias("_id"))
+                kept = current.join(changed_ids, F.col("provider_id").eqNullSafe(F.col("_id")), "left_anti")
+                merged = kept.unionByName(updates)
+            files.write_parquet_replacing(merged, f"{table_dir}/batch={batch_id}", partition_by=["bucket"])
+        finally:
+            updates.unpersist()
 
     _run_until_caught_up(
         changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(upsert),
         spark,
         state_partitions,
     )
-    return spark.read.parquet(table_dir)
+    return latest_buckets(spark, table_dir).select(*RATINGS_LATEST_COLUMNS)
+
+
+def stored_call_counts(spark: SparkSession, state_dir: str, through: int | None = None) -> DataFrame:
+    """Calls per run_date, status and provider_id over all stored batches (up to batch ``through``).
+
+    Reads the newest merged counts and only the batches after those.
+    """
+    fields, merged_dir = "run_date string, status string, provider_id string, calls bigint", f"{state_dir}/merged"
+    covered = -1
+    if files.path_exists(spark, merged_dir):
+        names = [name for name, _ in files.list_folders(spark, merged_dir) if name.startswith("through=")]
+        ends = [int(name.removeprefix("through=")) for name in names]
+        covered = max((end for end in ends if through is None or end < through), default=-1)
+    counts = spark.read.schema(f"{fields}, batch bigint").parquet(f"{state_dir}/batches").where(F.col("batch") > covered)
+    if through is not None:
+        counts = counts.where(F.col("batch") <= through)
+    counts = counts.drop("batch")
+    if covered >= 0:
+        counts = counts.unionByName(spark.read.schema(fields).parquet(f"{merged_dir}/through={covered}"))
+    return counts.groupBy("run_date", "status", "provider_id").agg(F.sum("calls").alias("calls"))
 
 
 def stream_lookup_status(
     spark: SparkSession, source_dir: str, checkpoint_dir: str, state_dir: str, max_files_per_trigger: int = 16,
-    state_partitions: int | None = None,
+    state_partitions: int | None = None, merge_every: int = 50,
 ) -> DataFrame:
     """Call counts and distinct providers per run and outcome while calls arrive.
 
     Each micro-batch stores its (run_date, status, provider_id) call counts
     under its own batch id, overwriting on replay, so a restart never counts
     a batch twice; the result sums calls and counts distinct providers over
-    the stored batches.
+    the stored batches. Every ``merge_every`` batches they are merged into one table whose
+    name tells the last batch that it covers.
     """
     calls = _source(spark, source_dir, schemas.SEARCH_RESPONSES, max_files_per_trigger)
     per_key = classify_calls(calls).select("run_date", "status", "provider_id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("run_date", "status", "provider_id").agg(F.count(F.lit(1)).alias("calls"))
-        files.write_parquet_replacing(counts, f"{state_dir}/batch={batch_id}")
+        files.write_parquet_replacing(counts, f"{state_dir}/batches/batch={batch_id}")
+        if (batch_id + 1) % merge_every == 0:
+            merged = stored_call_counts(spark, state_dir, through=batch_id)
+            files.write_parquet_replacing(merged, f"{state_dir}/merged/through={batch_id}")
 
     _run_until_caught_up(
         per_key.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(store),
         spark,
         state_partitions,
     )
-    stored = spark.read.schema(
-        "run_date string, status string, provider_id string, calls bigint, batch bigint"
-    ).parquet(state_dir)
-    per_provider = stored.groupBy("run_date", "status", "provider_id").agg(F.sum("calls").alias("calls"))
-    return per_provider.groupBy("run_date", "status").agg(
+    return stored_call_counts(spark, state_dir).groupBy("run_date", "status").agg(
         F.sum("calls").cast("bigint").alias("calls"), F.count("provider_id").alias("distinct_providers")
     )
 

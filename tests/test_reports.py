@@ -156,7 +156,7 @@ def test_lookup_enrich_calls_once_per_row(spark, scratch):
         return 200, json.dumps({"places": [{"id": f"g{n}", "rating": 4.0, "userRatingCount": n}]})
 
     stored = f"{scratch}/responses"
-    enrich.lookup_enrich(requests, transport, concurrency=4).write.parquet(stored)
+    enrich.lookup_enrich(requests, lambda: transport, concurrency=4).write.parquet(stored)
     responses = spark.read.parquet(stored)
     assert responses.count() == 40
     import glob
@@ -171,9 +171,17 @@ def test_lookup_enrich_calls_once_per_row(spark, scratch):
     assert body["locationBias"]["circle"] == {"center": {"latitude": 44.9778, "longitude": -93.265}, "radius": 50000}
 
 
-def test_http_transport_needs_key():
-    with pytest.raises(ValueError):
-        enrich.http_transport("", "https://search.example/v1")
+def test_services_read_the_key_on_the_worker(monkeypatch):
+    from pyspark import cloudpickle
+
+    monkeypatch.setenv("TEST_PLACES_KEY", "made-up-key-for-this-test")
+    for transport in (enrich.http_transport, enrich.details_transport):
+        opener = transport("https://search.example/v1", "TEST_PLACES_KEY")
+        assert b"made-up-key" not in cloudpickle.dumps(opener)
+        assert callable(opener())
+    monkeypatch.delenv("TEST_PLACES_KEY")
+    with pytest.raises(ValueError, match="TEST_PLACES_KEY"):
+        opener()
 
 
 def test_compacted_history_keeps_latest(spark, odd_dir):
@@ -218,7 +226,7 @@ def test_corrected_list_replaces_the_same_run(spark):
 def test_seed_only_when_absent(spark, sf0001, scratch):
     import os
 
-    from placetier.plans.jobs import seed_providers_if_absent
+    from placetier.plans.refresh import seed_providers_if_absent
 
     # Made-up list: one row with all values, one with only an id.
     default_rows = [("seed-full", "Quarry Lane Pilates", "Pilates", "http://q.example/a?b=1", "+1 555 010 0199"), ("seed-bare", None, None, None, None)]

@@ -37,6 +37,32 @@ def test_stream_latest_ratings_with_restart(spark, scratch):
     assert norm_rows(got.collect()) == norm_rows(latest_ratings(ratings).collect())
 
 
+def test_a_batch_writes_only_the_buckets_it_touches(spark, scratch):
+    import os
+
+    def feed(*ids, day):
+        rows = [(i, 4.0, day, "s", "g", dt.date(2024, 1, day), "google_places", f"2024-01-0{day}") for i in ids]
+        spark.createDataFrame(rows, schemas.RATINGS).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        return jobs.stream_latest_ratings(spark, f"{scratch}/feed", f"{scratch}/ckpt", f"{scratch}/out", state_partitions=4)
+
+    names = [f"p{i}" for i in range(60)]
+    feed(*names, day=1)
+    got = feed("p7", day=2)
+    assert {r.provider_id: r.reviews_count for r in got.collect()} == dict.fromkeys(names, 1) | {"p7": 2}
+    touched = [len([b for b in os.listdir(f"{scratch}/out/batch={n}") if b.startswith("bucket=")]) for n in (0, 1)]
+    assert touched[0] > 20 and touched[1] == 1
+
+
+def test_merged_call_counts_equal_single_batches(spark, scratch):
+    calls = _calls(spark)
+    for i in range(1, 6):
+        calls.where(F.col("request_id") == i).coalesce(1).write.mode("append").parquet(f"{scratch}/calls")
+        got = jobs.stream_lookup_status(spark, f"{scratch}/calls", f"{scratch}/ckpt", f"{scratch}/state", merge_every=2)
+    names = [name for name, _ in jobs.files.list_folders(spark, f"{scratch}/state/merged") if name.startswith("through=")]
+    assert sorted(names) == ["through=1", "through=3"]
+    assert norm_rows(got.collect()) == norm_rows(lookup_status_summary(calls).collect())
+
+
 def _calls(spark):
     t = dt.datetime(2025, 10, 7, 3, 0)
     # Made-up logged calls, out of time order, with a timeout and a retry.
