@@ -1,9 +1,10 @@
 """Quality classifier: Naive Bayes log-count ratios under a linear support vector machine.
 
-Every n-gram that a text holds counts once, scaled by how much more often good texts hold
-it than bad ones. The ratios come from all labelled rows. A linear hinge-loss model over
-the scaled n-grams is then fitted by dual coordinate descent on a bounded sample, and a
-logistic curve over its margins turns them into probabilities.
+Texts are read in windows of bounded length. Every n-gram that a window holds counts once,
+scaled by how much more often good windows hold it than bad ones. The ratios come from all
+windows of all labelled rows. A linear hinge-loss model over the scaled n-grams is then
+fitted by dual coordinate descent on a bounded sample of windows. A text's margin is the mean
+over all its windows, and a logistic curve turns it into a probability.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,12 @@ from placetier.llm.common import read_table, stored, text_job, whole_text
 
 #: Words, numbers and runs of punctuation.
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
-#: N-grams are counted in so many cells, by hash.
-CELLS = 1 << 17
+#: N-grams are counted in so many cells, by hash: several for each n-gram of thousands of texts.
+CELLS = 1 << 22
+#: A text is cut into equal windows of at most so many tokens, which hold at most four n-grams for each token.
+WINDOW_TOKENS = 4096
+#: Cells with their counts are handed on in batches of so many.
+CELLS_PER_BATCH = 1 << 17
 #: At most about so many labelled rows fit the linear model; half of them from each class if there are enough.
 SAMPLE_ROWS = 6000
 #: Score from which a text is accepted.
@@ -43,11 +48,11 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * np.uint64(0x9E3779B97F4A7C15) ^ b * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(20)
 
 
-def ngram_cells(text: str) -> np.ndarray:
-    """The cells of a text's n-grams, each once.
+def ngram_cells(text: str) -> list[np.ndarray]:
+    """For each window of a text the cells of its n-grams, each once. The windows cover the whole text.
 
     N-grams are single tokens, pairs of neighbours, pairs and triples of their shapes, and
-    one for any token that follows itself.
+    one for any token that follows itself. Each belongs to the window in which it begins.
     """
     known: dict[str, tuple[int, int]] = {}
     hashes = []
@@ -58,11 +63,16 @@ def ngram_cells(text: str) -> np.ndarray:
         hashes.append(found)
     words, shapes = np.array(hashes, "u8").reshape(-1, 2).T
     pairs = _mixed(shapes[:-1], shapes[1:])
-    held = np.zeros(CELLS, bool)
-    for ngrams in (words, _mixed(words[:-1], words[1:]), pairs, _mixed(pairs[:-1], shapes[2:])):
-        held[ngrams % CELLS] = True
-    held[0] = (words[1:] == words[:-1]).any()
-    return np.flatnonzero(held)
+    ngrams = [(x % CELLS).astype("i4") for x in (words, _mixed(words[:-1], words[1:]), pairs, _mixed(pairs[:-1], shapes[2:]))]
+    # A token that follows itself has cell 0.
+    ngrams.append(np.where(words[1:] == words[:-1], 0, ngrams[0][:-1]))
+    windows = max(1, -(-len(words) // WINDOW_TOKENS))
+    edges = [len(words) * i // windows for i in range(windows + 1)]
+    found_cells = []
+    for start, end in zip(edges, edges[1:]):
+        cells = np.sort(np.concatenate([x[start:end] for x in ngrams]))
+        found_cells.append(cells[np.diff(cells, prepend=-1) > 0])
+    return found_cells
 
 
 @dataclass(frozen=True)
@@ -74,9 +84,12 @@ class QualityModel:
     slope: float
     shift: float
 
+    def margin(self, cells: np.ndarray) -> float:
+        """The margin of one window."""
+        return self.bias + float(self.weights[cells].sum(dtype="f8")) / max(len(cells), 1) ** 0.5
+
     def score(self, text: str) -> float:
-        cells = ngram_cells(text)
-        margin = self.bias + float(self.weights[cells].sum()) / max(len(cells), 1) ** 0.5
+        margin = float(np.mean([self.margin(cells) for cells in ngram_cells(text)]))
         return float(1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -30, 30))))
 
 
@@ -126,8 +139,8 @@ def fit_logistic(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]
 def fit_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit on rows of (doc_id, text, quality); rows whose quality is not 0 or 1 are left out.
 
-    The log-count ratios cover all rows. The sample for the linear model is drawn by a hash
-    of doc_id and sent to the driver as n-gram cells, at most about ``sample_rows`` rows. With rows of one class
+    The log-count ratios cover all windows of all rows. The sample for the linear model is drawn by a hash
+    of doc_id and sent to the driver as n-gram cells: one window of each drawn row, at most about ``sample_rows``. With rows of one class
     only, or none, every text scores that class's share, smoothed (0.5 without rows).
     """
     rows = labelled.where("quality in (0, 1)").select("doc_id", whole_text().alias("text"), F.col("quality").cast("int").alias("quality"))
@@ -136,11 +149,14 @@ def fit_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityM
     if not good or not bad:
         return QualityModel(np.zeros(CELLS), 0.0, 1.0, float(np.log((good + 1) / (bad + 1))))
     share = [min(1.0, sample_rows / 2 / n) for n in (bad, good)]
-    draw = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000)) < F.when(F.col("quality") == 1, share[1] * 1_000_000).otherwise(share[0] * 1_000_000)
+    drawn_by = F.xxhash64(F.lit(5), "doc_id")
+    drawn = F.pmod(drawn_by, F.lit(1_000_000)) < F.when(F.col("quality") == 1, share[1] * 1_000_000).otherwise(share[0] * 1_000_000)
+    # The high bits choose the window.
+    draw = F.when(drawn, F.shiftrightunsigned(drawn_by, 32))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The sampled rows' cells, then how many good and bad rows hold each cell."""
-        held = np.zeros((2, CELLS), "i8")
+        """The sampled windows' cells, then how many good and bad windows hold each cell; cell -1 stands for all windows."""
+        held, windows = np.zeros((2, CELLS), "i4"), np.zeros(2, "i8")
         kinds = {"quality": pa.int32(), "cells": pa.list_(pa.int32()), "cell": pa.int32(), "bad": pa.int64(), "good": pa.int64()}
 
         def batch_of(n: int, **columns: pa.Array) -> pa.RecordBatch:
@@ -149,24 +165,31 @@ def fit_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityM
         for batch in batches:
             drawn, drawn_quality = [], []
             for text, quality, draw in zip(batch.column("text"), batch.column("quality").to_pylist(), batch.column("draw").to_pylist()):
-                cells = ngram_cells(text.as_py())
-                held[quality, cells] += 1
-                if draw:
-                    drawn.append(cells.astype("i4"))
+                found = ngram_cells(text.as_py())
+                windows[quality] += len(found)
+                for cells in found:
+                    held[quality, cells] += 1
+                if draw is not None:
+                    drawn.append(found[draw % len(found)])
                     drawn_quality.append(quality)
             if drawn:
                 yield batch_of(len(drawn), quality=pa.array(drawn_quality, pa.int32()), cells=pa.array(drawn, kinds["cells"]))
-        cells = np.flatnonzero(held.any(axis=0))
-        yield batch_of(len(cells), cell=pa.array(cells.astype("i4")), bad=pa.array(held[0, cells]), good=pa.array(held[1, cells]))
+        yield batch_of(1, cell=pa.array([-1], pa.int32()), bad=pa.array(windows[:1]), good=pa.array(windows[1:]))
+        all_cells = np.flatnonzero(held.any(axis=0)).astype("i4")
+        for start in range(0, len(all_cells), CELLS_PER_BATCH):
+            cells = all_cells[start : start + CELLS_PER_BATCH]
+            bad_held, good_held = held[:, cells].astype("i8")
+            yield batch_of(len(cells), cell=pa.array(cells), bad=pa.array(bad_held), good=pa.array(good_held))
 
     counted = stored(
         rows.withColumn("draw", draw).mapInArrow(count, "quality int, cells array<int>, cell int, bad bigint, good bigint"), "quality"
     )
-    held = np.zeros((2, CELLS))
-    for cell, n_bad, n_good in counted.where("cell is not null").groupBy("cell").agg(F.sum("bad"), F.sum("good")).toLocalIterator():
-        held[:, cell] = n_bad, n_good
-    smoothed = held + 1
-    ratio = np.log(smoothed[1] / (good + 2)) - np.log(smoothed[0] / (bad + 2))
+    sums = counted.where("cell is not null").groupBy("cell").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow()
+    # Cell -1 lands behind the others.
+    held = np.zeros((2, CELLS + 1))
+    held[:, sums["cell"].to_numpy()] = sums["bad"].to_numpy(), sums["good"].to_numpy()
+    smoothed, windows = held[:, :-1] + 1, held[:, -1] + 2
+    ratio = np.log(smoothed[1] / windows[1]) - np.log(smoothed[0] / windows[0])
     sample = counted.where("cells is not null").select("quality", "cells").toArrow()
     cells = [np.asarray(c.values) for c in sample["cells"]]
     labels = np.where(sample["quality"].to_numpy() == 1, 1.0, -1.0)
@@ -174,9 +197,9 @@ def fit_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityM
     order = np.argsort([zlib.crc32(c.tobytes()) for c in cells], kind="stable")
     fit, rest = (order, order) if len(order) < 50 else (order[len(order) // 5 :], order[: len(order) // 5])
     weights, bias = fit_hinge([cells[i] for i in fit], labels[fit], ratio)
-    margins = np.array([bias + weights[cells[i]].sum() / max(len(cells[i]), 1) ** 0.5 for i in rest])
-    slope, shift = fit_logistic(margins, labels[rest])
-    return QualityModel(weights, bias, slope, shift)
+    model = QualityModel(weights.astype("f4"), bias, 1.0, 0.0)
+    slope, shift = fit_logistic(np.array([model.margin(cells[i]) for i in rest]), labels[rest])
+    return replace(model, slope=slope, shift=shift)
 
 
 def quality_scores(documents: DataFrame, model: QualityModel) -> DataFrame:

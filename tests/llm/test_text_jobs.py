@@ -265,3 +265,19 @@ def test_quality_on_held_out_rows(spark, nothing):
     one_class = quality.fit_quality(labelled.where("quality = 1"))
     assert one_class.score("any text") > quality.ACCEPT
     assert quality.quality_scores(nothing, one_class).count() == 0
+
+
+def test_quality_of_very_long_texts(spark):
+    """Long texts are told apart by what they say, all through, not by how much they hold."""
+    random = np.random.default_rng(8)
+    words = ["".join(w) for w in random.choice(list("abcdefghijklmnopqrstuvwxyz"), (6000, 6))]
+
+    # Made-up texts: good and bad ones use different words.
+    def text(n, good):
+        return " ".join(random.choice(words[good::2], n))
+
+    rows = [(i, text(100, i % 2), i % 2) for i in range(400)]
+    model = quality.fit_quality(spark.createDataFrame(rows, "doc_id bigint, text string, quality int"))
+    good, bad = text(300000, 1), text(300000, 0)
+    assert model.score(good) > 0.9 and model.score(bad) < 0.1
+    assert model.score(f"{bad} {good}") == pytest.approx(model.score(f"{good} {bad}"), abs=0.1)
