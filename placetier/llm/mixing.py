@@ -62,10 +62,14 @@ def mix_plan(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epoch
     words, a null source is a source of its own. The same rows give the same mix. An
     empty table gives no rows; other columns are ignored.
     """
-    key = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 40))
-    sized = stored(
-        documents.select("doc_id", "source", word_count().alias("size")).withColumn("key", key), "mixing"
-    )
+    return _plan_rows(documents, ["doc_id"], weights, max_epochs, seed)
+
+
+def _plan_rows(documents: DataFrame, names: list[str], weights: tuple[int, ...], max_epochs: int, seed: int) -> DataFrame:
+    """The plan of the mix, with the columns ``names`` of each row."""
+    # The text spreads rows that share a doc_id or have none.
+    key = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), F.lit(1 << 40))
+    sized = stored(documents.select(*names, "source", word_count().alias("size"), key.alias("key")), "mixing")
     sources = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), (F.floor(F.count(F.lit(1)) / RANGE_ROWS) + 1).alias("ranges")
     )
@@ -85,7 +89,7 @@ def mix_plan(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epoch
         .agg(F.sum("size").alias("range_size"))
         .select(F.col("source").alias("_source"), F.col("range").alias("_range"), F.coalesce(F.sum("range_size").over(earlier_ranges), F.lit(0)).alias("range_start"))
     )
-    earlier_rows = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy("source", "range").orderBy("key", *names, "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = ranged.withColumn("start", F.coalesce(F.sum("size").over(earlier_rows), F.lit(0))).join(
         starts, same_source & (F.col("range") == F.col("_range"))
     )
@@ -93,20 +97,22 @@ def mix_plan(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epoch
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     last = budget - epochs * F.col("source_size") - F.col("range_start") - F.col("start")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(last, F.col("size")))
-    return placed.select("doc_id", "size", "source_size", "target", taken.cast("bigint").alias("taken"))
+    return placed.select(*names, "size", "source_size", "target", taken.cast("bigint").alias("taken"))
 
 
 def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 17) -> DataFrame:
     """The mixed documents, with the columns of ``documents``: one row each time a text is taken.
 
     A source's last text may be cut after a word, to meet the budget; its words are then
-    joined by single spaces. ``doc_id`` must tell the rows apart.
+    joined by single spaces. Rows may share a doc_id or have none.
     """
-    plan = mix_plan(documents, weights, max_epochs, seed).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")
+    # Numbers stay with their rows only once they are written.
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "mixing-rows")
+    plan = _plan_rows(rows, ["_row"], weights, max_epochs, seed).where("taken > 0").select(
+        "_row", F.col("size").alias("_size"), F.col("taken").alias("_taken")
     )
     repeats = F.explode(F.sequence(F.lit(0), F.floor((F.col("_taken") - 1) / F.col("_size")).cast("int")))
-    taken = documents.join(plan, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_epoch", repeats)
+    taken = rows.join(plan, "_row").withColumn("_epoch", repeats)
     left = F.col("_taken") - F.col("_epoch") * F.col("_size")
     words = F.slice(F.regexp_extract_all(F.col("text"), F.lit(WORD), F.lit(0)), F.lit(1), left.cast("int"))
     text = F.when(left >= F.col("_size"), F.col("text")).otherwise(F.array_join(words, " "))

@@ -232,9 +232,16 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, sample_rows: int = SA
 
 
 def drop_low_quality(documents: DataFrame, model: QualityModel, accept: float = ACCEPT) -> DataFrame:
-    """The rows of ``documents`` that the model accepts, with all their columns."""
-    rejected = quality_scores(documents, model).where(F.col("score") < accept).select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+    """The rows of ``documents`` that the model accepts, with all their columns.
+
+    Each row is judged by its own text, whatever its doc_id.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(text.as_py() or "") >= accept for text in batch.column("text")], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
 
 
 @text_job

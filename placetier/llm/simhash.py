@@ -238,11 +238,14 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """One document of each group, that with the smallest doc_id, with all its columns.
 
-    ``doc_id`` must tell the rows apart.
+    Rows may share a doc_id or have none: they are told apart by their texts. A null doc_id
+    sorts after all others.
     """
-    groups = near_duplicate_groups(documents, shingle_words, distance)
-    dropped = groups.where("doc_id > component_id").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.sha2(whole_text(), 256).alias("text_sha256"))
+    own = documents.withColumn("_row", row)
+    groups = near_duplicate_groups(own.select(F.col("_row").alias("doc_id"), "text"), shingle_words, distance)
+    kept = groups.select(F.col("component_id").alias("_row")).distinct()
+    return own.join(kept, "_row").dropDuplicates(["_row"]).select(documents.columns)
 
 
 @text_job

@@ -281,3 +281,32 @@ def test_quality_of_very_long_texts(spark):
     good, bad = text(300000, 1), text(300000, 0)
     assert model.score(good) > 0.9 and model.score(bad) < 0.1
     assert model.score(f"{bad} {good}") == pytest.approx(model.score(f"{good} {bad}"), abs=0.1)
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    """Every row is judged, kept and mixed by itself."""
+    random = np.random.default_rng(9)
+    # Made-up texts; eight rows have no id and eight share one.
+    texts = [" ".join(f"w{n}" for n in random.integers(0, 10**6, 50 + i)) for i in range(16)]
+    rows = [(7 if i % 2 else None, t, "ab"[i % 3 == 0], i, "x") for i, t in enumerate(texts)]
+    copies = [(7, texts[1] + " ", "a", 16, "x"), (None, texts[1] + "  ", "a", 17, "x")]
+    documents = spark.createDataFrame(rows, SCHEMA)
+
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows + copies, SCHEMA)).collect()
+    assert sorted(r["text"].strip() for r in kept) == sorted(texts)
+
+    mixed = mixing.mix(documents, weights=(1,)).collect()
+    taken = {s: sum(len(r["text"].split()) for r in mixed if r["source"] == s) for s in "ab"}
+    plan = mixing.mix_plan(documents, weights=(1,)).collect()
+    assert sum(taken.values()) == sum(r["taken"] for r in plan)
+    assert max(taken.values()) - min(taken.values()) <= 1
+
+    cells = {i: np.concatenate(quality.ngram_cells(texts[i])) for i in (2, 3)}
+    weights = np.zeros(quality.CELLS, "f4")
+    weights[np.setdiff1d(cells[2], cells[3])] = -1
+    weights[np.setdiff1d(cells[3], cells[2])] = 1
+    model = quality.QualityModel(weights, 0.0, 100.0, 0.0)
+    judged = quality.drop_low_quality(documents.where("part in (2, 3)"), model).collect()
+    assert [r["part"] for r in judged] == [3]
+    by_part = {r["part"] for r in quality.drop_low_quality(documents, model, accept=0.0).collect()}
+    assert by_part == set(range(16))
