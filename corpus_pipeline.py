@@ -20,8 +20,9 @@ from placetier.llm.tokens import vocabulary
 
 @text_job
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; it learns from the labelled ones."""
-    return drop_low_quality(docs, fit_on_labels(docs, read_table(spark, tables_dir, "labels")))
+    """Documents that the quality classifier accepts; it learns from the tables ``documents`` and ``labels``."""
+    documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return drop_low_quality(docs, fit_on_labels(documents, labels))
 
 
 @text_job

@@ -10,6 +10,7 @@ over all its windows, and a logistic curve turns it into a probability.
 from __future__ import annotations
 
 import re
+import warnings
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -234,8 +235,12 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, sample_rows: int = SA
 def drop_low_quality(documents: DataFrame, model: QualityModel, accept: float = ACCEPT) -> DataFrame:
     """The rows of ``documents`` that the model accepts, with all their columns.
 
-    Each row is judged by its own text, whatever its doc_id.
+    Each row is judged by its own text, whatever its doc_id. A model that has not seen both good
+    and bad texts cannot tell them apart: all rows stay, with a warning.
     """
+    if not model.weights.any():
+        warnings.warn("No document is dropped for its quality: the labels do not hold both good and bad texts.", stacklevel=2)
+        return documents
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

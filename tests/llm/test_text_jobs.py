@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from placetier.llm import exact_dedup, licences, mixing, packing, quality, repeats, simhash, token_files
 from placetier.llm.tokens import PieceEncoder, vocabulary
 
@@ -310,3 +311,19 @@ def test_rows_that_share_an_id_or_have_none(spark):
     assert [r["part"] for r in judged] == [3]
     by_part = {r["part"] for r in quality.drop_low_quality(documents, model, accept=0.0).collect()}
     assert by_part == set(range(16))
+
+
+def test_quality_stage_learns_from_the_tables(spark, scratch):
+    """Documents without labels are judged by what the tables teach; without both classes all stay."""
+    # Made-up texts: good ones end in full stops, bad ones shout.
+    rows = [(i, f"item {i} " + ("is fine." if i % 2 else "BUY NOW!!!"), "a", 1, "x") for i in range(200)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/taught/documents.parquet")
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/untaught/documents.parquet")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id bigint, quality int")
+    labels.write.parquet(f"{scratch}/taught/labels.parquet")
+    labels.where("doc_id = 1").write.parquet(f"{scratch}/untaught/labels.parquet")
+    fresh = spark.createDataFrame([(i + 1000, *row) for i, *row in rows[:20]], SCHEMA)
+    kept = corpus_pipeline.keep_good_documents(spark, fresh, f"{scratch}/taught").collect()
+    assert sorted(r["doc_id"] for r in kept) == list(range(1001, 1020, 2))
+    with pytest.warns(UserWarning, match="both good and bad"):
+        assert corpus_pipeline.keep_good_documents(spark, fresh, f"{scratch}/untaught").count() == 20
