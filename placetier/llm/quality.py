@@ -3,7 +3,7 @@
 Texts are read in windows of bounded length. Every n-gram that a window holds counts once,
 scaled by how much more often good windows hold it than bad ones. The ratios come from all
 windows of all labelled rows. A linear hinge-loss model over the scaled n-grams is then
-fitted by dual coordinate descent on a bounded sample of windows. A text's margin is the mean
+fitted by dual coordinate descent on a bounded sample of whole texts. A text's margin is the mean
 over all its windows, and a logistic curve turns it into a probability.
 """
 
@@ -12,8 +12,8 @@ from __future__ import annotations
 import re
 import warnings
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ WINDOW_TOKENS = 4096
 CELLS_PER_BATCH = 1 << 17
 #: At most about so many labelled rows fit the linear model; half of them from each class if there are enough.
 SAMPLE_ROWS = 6000
+#: Their windows hold at most about so many cells, which the driver keeps in memory; half of them for each class.
+SAMPLE_CELLS = 1 << 23
 #: Score from which a text is accepted.
 ACCEPT = 0.7
 
@@ -78,41 +80,63 @@ def ngram_cells(text: str) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """``weights`` of the n-gram cells; margin * slope + shift is the log-odds of a good text."""
+    """``weights`` of the n-gram ``cells`` that have one; margin * slope + shift is the log-odds of a good text."""
 
+    cells: np.ndarray
     weights: np.ndarray
     bias: float
     slope: float
     shift: float
 
-    def margin(self, cells: np.ndarray) -> float:
-        """The margin of one window."""
-        return self.bias + float(self.weights[cells].sum(dtype="f8")) / max(len(cells), 1) ** 0.5
+    def scorer(self) -> Callable[[str], float]:
+        """A function that scores texts; it holds a table of all cells, so each task makes its own."""
+        table = np.zeros(CELLS, "f4")
+        table[self.cells] = self.weights
 
-    def score(self, text: str) -> float:
-        margin = float(np.mean([self.margin(cells) for cells in ngram_cells(text)]))
-        return float(1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -30, 30))))
+        def score(text: str) -> float:
+            windows = ngram_cells(text)
+            margin = self.bias + sum(float(table[w].sum(dtype="f8")) / max(len(w), 1) ** 0.5 for w in windows) / len(windows)
+            return float(1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -30, 30))))
 
+        return score
 
-def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, cost: float = 1.0, epochs: int = 20) -> tuple[np.ndarray, float]:
+
+@dataclass(frozen=True)
+class Features:
+    """A text's cells, as places in the model's list of cells, and their values: the mean over its windows."""
+
+    cells: np.ndarray
+    values: np.ndarray
+
+
+def text_features(windows: list[np.ndarray]) -> Features:
+    """A window has the value ``1 / sqrt(its number of cells)`` in each of its cells."""
+    values = [np.full(len(w), 1 / max(len(w), 1) ** 0.5 / len(windows), "f4") for w in windows]
+    if len(windows) == 1:
+        return Features(windows[0], values[0])
+    cells, place = np.unique(np.concatenate(windows), return_inverse=True)
+    return Features(cells, np.bincount(place, np.concatenate(values), len(cells)).astype("f4"))
+
+
+def fit_hinge(texts: list[Features], labels: np.ndarray, scale: np.ndarray, cost: float = 1.0, epochs: int = 20) -> tuple[np.ndarray, float]:
     """Linear support vector machine by dual coordinate descent.
 
-    Each row has the value ``scale[cell] / sqrt(cells of the row)`` in its cells. Minimises the squared norm
-    of the weights plus ``cost`` times the hinge loss. Returns weights for rows of ones in their cells.
+    Values are multiplied by the ``scale`` of their cell. Minimises the squared norm of the weights plus
+    ``cost`` times the hinge loss. Returns weights for values without the scale.
     """
     weights, bias = np.zeros(len(scale)), 0.0
-    values = [scale[cells] / max(len(cells), 1) ** 0.5 for cells in rows]
-    norms = np.array([v @ v + 1 for v in values])
+    norms = np.array([float(np.square(scale[t.cells] * t.values).sum()) + 1 for t in texts])
     balance = np.where(labels > 0, len(labels) / max(2 * (labels > 0).sum(), 1), len(labels) / max(2 * (labels < 0).sum(), 1))
-    dual = np.zeros(len(rows))
+    dual = np.zeros(len(texts))
     order = np.random.default_rng(0)
     for _ in range(epochs):
-        for i in order.permutation(len(rows)):
-            gradient = labels[i] * (values[i] @ weights[rows[i]] + bias) - 1
+        for i in order.permutation(len(texts)):
+            cells, values = texts[i].cells, scale[texts[i].cells] * texts[i].values
+            gradient = labels[i] * (values @ weights[cells] + bias) - 1
             new = min(max(dual[i] - gradient / norms[i], 0.0), cost * balance[i])
             if new != dual[i]:
                 step = (new - dual[i]) * labels[i]
-                weights[rows[i]] += step * values[i]
+                weights[cells] += step * values
                 bias += step
                 dual[i] = new
     return weights * scale, bias
@@ -137,70 +161,97 @@ def fit_logistic(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]
     return float(found[0]), float(found[1])
 
 
-def fit_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
+def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sampled texts' windows, then how many good and bad windows hold each cell; cell -1 stands for all windows."""
+    held, windows = np.zeros((2, CELLS), "i4"), np.zeros(2, "i8")
+    kinds = {
+        "quality": pa.int32(), "draw": pa.int64(), "n": pa.int64(), "windows": pa.list_(pa.list_(pa.int32())),
+        "cell": pa.int32(), "bad": pa.int64(), "good": pa.int64(),
+    }
+
+    def batch_of(**columns: pa.Array) -> pa.RecordBatch:
+        n = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([columns.get(k, pa.nulls(n, t)) for k, t in kinds.items()], names=list(kinds))
+
+    for batch in batches:
+        for text, quality, draw in zip(batch.column("text"), batch.column("quality").to_pylist(), batch.column("draw").to_pylist()):
+            found = ngram_cells(text.as_py())
+            windows[quality] += len(found)
+            for cells in found:
+                held[quality, cells] += 1
+            if draw is not None:
+                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found)))
+                yield batch_of(
+                    quality=pa.array([quality], pa.int32()),
+                    draw=pa.array([draw], pa.int64()),
+                    n=pa.array([len(lists.values)], pa.int64()),
+                    windows=pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), lists),
+                )
+    yield batch_of(cell=pa.array([-1], pa.int32()), bad=pa.array(windows[:1]), good=pa.array(windows[1:]))
+    all_cells = np.flatnonzero(held.any(axis=0)).astype("i4")
+    for start in range(0, len(all_cells), CELLS_PER_BATCH):
+        cells = all_cells[start : start + CELLS_PER_BATCH]
+        bad_held, good_held = held[:, cells].astype("i8")
+        yield batch_of(cell=pa.array(cells), bad=pa.array(bad_held), good=pa.array(good_held))
+
+
+def within_budget(drawn: DataFrame, sample_cells: int) -> Column:
+    """Which drawn texts fit the linear model: in the order of their draw, as long as their class has cells left."""
+    last = {0: -1, 1: -1}
+    used = {0: 0, 1: 0}
+    for row in drawn.select("quality", "draw", "n").orderBy("draw").collect():  # a few thousand rows of numbers
+        if used[row["quality"]] < sample_cells / 2:
+            last[row["quality"]] = row["draw"]
+        used[row["quality"]] += row["n"]
+    return F.col("draw") <= F.when(F.col("quality") == 1, last[1]).otherwise(last[0])
+
+
+def fit_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_cells: int = SAMPLE_CELLS) -> QualityModel:
     """Fit on rows of (doc_id, text, quality); rows whose quality is not 0 or 1 are left out.
 
     The log-count ratios cover all windows of all rows. The sample for the linear model is drawn by a hash
-    of doc_id and sent to the driver as n-gram cells: one window of each drawn row, at most about ``sample_rows``. With rows of one class
+    of doc_id and text and sent to the driver as n-gram cells, with the ratios of those cells: whole texts, about
+    ``sample_rows`` and ``sample_cells`` at most. With rows of one class
     only, or none, every text scores that class's share, smoothed (0.5 without rows).
     """
     rows = labelled.where("quality in (0, 1)").select("doc_id", whole_text().alias("text"), F.col("quality").cast("int").alias("quality"))
     totals = {r["quality"]: r["n"] for r in rows.select("quality").groupBy("quality").agg(F.count(F.lit(1)).alias("n")).collect()}
     good, bad = totals.get(1, 0), totals.get(0, 0)
     if not good or not bad:
-        return QualityModel(np.zeros(CELLS), 0.0, 1.0, float(np.log((good + 1) / (bad + 1))))
+        return QualityModel(np.zeros(0, "i4"), np.zeros(0, "f4"), 0.0, 1.0, float(np.log((good + 1) / (bad + 1))))
+    key = F.pmod(F.xxhash64(F.lit(5), "doc_id", "text"), F.lit(1 << 40))
     share = [min(1.0, sample_rows / 2 / n) for n in (bad, good)]
-    drawn_by = F.xxhash64(F.lit(5), "doc_id")
-    drawn = F.pmod(drawn_by, F.lit(1_000_000)) < F.when(F.col("quality") == 1, share[1] * 1_000_000).otherwise(share[0] * 1_000_000)
-    # The high bits choose the window.
-    draw = F.when(drawn, F.shiftrightunsigned(drawn_by, 32))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The sampled windows' cells, then how many good and bad windows hold each cell; cell -1 stands for all windows."""
-        held, windows = np.zeros((2, CELLS), "i4"), np.zeros(2, "i8")
-        kinds = {"quality": pa.int32(), "cells": pa.list_(pa.int32()), "cell": pa.int32(), "bad": pa.int64(), "good": pa.int64()}
-
-        def batch_of(n: int, **columns: pa.Array) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([columns.get(k, pa.nulls(n, t)) for k, t in kinds.items()], names=list(kinds))
-
-        for batch in batches:
-            drawn, drawn_quality = [], []
-            for text, quality, draw in zip(batch.column("text"), batch.column("quality").to_pylist(), batch.column("draw").to_pylist()):
-                found = ngram_cells(text.as_py())
-                windows[quality] += len(found)
-                for cells in found:
-                    held[quality, cells] += 1
-                if draw is not None:
-                    drawn.append(found[draw % len(found)])
-                    drawn_quality.append(quality)
-            if drawn:
-                yield batch_of(len(drawn), quality=pa.array(drawn_quality, pa.int32()), cells=pa.array(drawn, kinds["cells"]))
-        yield batch_of(1, cell=pa.array([-1], pa.int32()), bad=pa.array(windows[:1]), good=pa.array(windows[1:]))
-        all_cells = np.flatnonzero(held.any(axis=0)).astype("i4")
-        for start in range(0, len(all_cells), CELLS_PER_BATCH):
-            cells = all_cells[start : start + CELLS_PER_BATCH]
-            bad_held, good_held = held[:, cells].astype("i8")
-            yield batch_of(len(cells), cell=pa.array(cells), bad=pa.array(bad_held), good=pa.array(good_held))
-
+    draw = F.when(key < F.when(F.col("quality") == 1, share[1]).otherwise(share[0]) * (1 << 40), key)
     counted = stored(
-        rows.withColumn("draw", draw).mapInArrow(count, "quality int, cells array<int>, cell int, bad bigint, good bigint"), "quality"
+        rows.select("text", "quality", draw.alias("draw")).mapInArrow(
+            count_cells, "quality int, draw bigint, n bigint, windows array<array<int>>, cell int, bad bigint, good bigint"
+        ),
+        "quality",
     )
-    sums = counted.where("cell is not null").groupBy("cell").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow()
-    # Cell -1 lands behind the others.
-    held = np.zeros((2, CELLS + 1))
-    held[:, sums["cell"].to_numpy()] = sums["bad"].to_numpy(), sums["good"].to_numpy()
-    smoothed, windows = held[:, :-1] + 1, held[:, -1] + 2
-    ratio = np.log(smoothed[1] / windows[1]) - np.log(smoothed[0] / windows[0])
-    sample = counted.where("cells is not null").select("quality", "cells").toArrow()
-    cells = [np.asarray(c.values) for c in sample["cells"]]
-    labels = np.where(sample["quality"].to_numpy() == 1, 1.0, -1.0)
+    drawn = counted.where("windows is not null")
+    sampled = drawn.where(within_budget(drawn, sample_cells))
+    # Only cells of the sample can get a weight: the counts of all others stay where they are.
+    wanted = sampled.select(F.explode(F.flatten("windows")).alias("cell")).unionByName(counted.where("cell = -1").select("cell")).distinct()
+    sums = counted.where("cell is not null").groupBy("cell").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    held = sums.join(wanted.hint("merge"), "cell", "left_semi").toArrow().sort_by("cell")
+    # Cell -1 comes first.
+    cells = held["cell"].to_numpy()[1:]
+    bad_held, good_held = (held[k].to_numpy() for k in ("bad", "good"))
+    ratio = np.log((good_held[1:] + 1) / (good_held[0] + 2)) - np.log((bad_held[1:] + 1) / (bad_held[0] + 2))
+    texts, labels = [], []
+    for batch in sampled.select("quality", "windows").toArrow().to_batches():
+        for quality, windows in zip(batch.column("quality").to_pylist(), batch.column("windows")):
+            texts.append(text_features([np.searchsorted(cells, w.values.to_numpy()).astype("i4") for w in windows]))
+            labels.append(1.0 if quality else -1.0)
+    labels = np.array(labels)
     # A fifth of the sample stays out of the fit and places the logistic curve.
-    order = np.argsort([zlib.crc32(c.tobytes()) for c in cells], kind="stable")
+    order = np.argsort([zlib.crc32(t.cells.tobytes()) for t in texts], kind="stable")
     fit, rest = (order, order) if len(order) < 50 else (order[len(order) // 5 :], order[: len(order) // 5])
-    weights, bias = fit_hinge([cells[i] for i in fit], labels[fit], ratio)
-    model = QualityModel(weights.astype("f4"), bias, 1.0, 0.0)
-    slope, shift = fit_logistic(np.array([model.margin(cells[i]) for i in rest]), labels[rest])
-    return replace(model, slope=slope, shift=shift)
+    weights, bias = fit_hinge([texts[i] for i in fit], labels[fit], ratio)
+    margins = np.array([bias + float(texts[i].values @ weights[texts[i].cells]) for i in rest])
+    slope, shift = fit_logistic(margins, labels[rest])
+    used = np.flatnonzero(weights)
+    return QualityModel(cells[used], weights[used].astype("f4"), bias, slope, shift)
 
 
 def quality_scores(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -211,8 +262,9 @@ def quality_scores(documents: DataFrame, model: QualityModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score_text = model.scorer()
         for batch in batches:
-            scores = [model.score(text.as_py()) for text in batch.column("text")]
+            scores = [score_text(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
@@ -238,13 +290,14 @@ def drop_low_quality(documents: DataFrame, model: QualityModel, accept: float =
     Each row is judged by its own text, whatever its doc_id. A model that has not seen both good
     and bad texts cannot tell them apart: all rows stay, with a warning.
     """
-    if not model.weights.any():
+    if not len(model.cells):
         warnings.warn("No document is dropped for its quality: the labels do not hold both good and bad texts.", stacklevel=2)
         return documents
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score_text = model.scorer()
         for batch in batches:
-            yield batch.filter(pa.array([model.score(text.as_py() or "") >= accept for text in batch.column("text")], pa.bool_()))
+            yield batch.filter(pa.array([score_text(text.as_py() or "") >= accept for text in batch.column("text")], pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)
 
