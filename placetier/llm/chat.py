@@ -31,7 +31,7 @@ def thread_messages(conversations: DataFrame) -> DataFrame:
     """Linear conversations (conv_id, turn, role, text) as messages of one-branch trees.
 
     Every row is a reply to the row before it in turn order; rows with the same turn
-    are ordered by role and text.
+    are ordered by role and text. Rows without a conv_id form one conversation.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     numbered = conversations.select("conv_id", "role", "text", F.row_number().over(order).cast("bigint").alias("message_id"))
@@ -89,12 +89,14 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     ``messages`` has tree_id, message_id (unique within its tree), parent_id (null at a
     root), role, text and score. Control strings inside roles and texts are escaped. A
-    null role or text is empty. ``loss_spans`` (start, length in characters, from 0) cover
+    null tree_id is a tree of its own. A null role or text is empty. ``loss_spans`` (start, length in characters, from 0) cover
     the texts of the role "assistant" and nothing else. A message whose parent is missing
     counts as a root. Other columns
     are ignored; an empty table gives no rows.
     """
-    messages = stored(messages.select("tree_id", "message_id", "parent_id", "role", "text", "score"), "chat-messages")
+    # As a struct, the missing id too equals itself in joins.
+    tree = F.struct("tree_id").alias("tree_id")
+    messages = stored(messages.select(tree, "message_id", "parent_id", "role", "text", "score"), "chat-messages")
     known = messages.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known")).hint("merge")
     links = messages.join(known, ["tree_id", "parent_id"], "left").select(
         "tree_id", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("parent_id"), "score"
@@ -122,7 +124,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
         )
 
     return grouped.select(
-        "tree_id",
+        "tree_id.tree_id",
         "branch",
         F.array_join(F.transform("turns", lambda t: F.concat(t["opening"], t["text"], F.lit(END))), "").alias("formatted"),
         F.aggregate("turns", start, add_turn)["spans"].alias("loss_spans"),

@@ -116,13 +116,10 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
 
 def drop_duplicates(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that stay, with all their columns."""
-    kept = duplicate_groups(documents).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_hash"))
-    own = documents.withColumn("_own_hash", F.sha2(normalised_text(), 256))
-    return (
-        own.join(kept, own["doc_id"].eqNullSafe(kept["_kept_id"]) & (own["_own_hash"] == kept["_kept_hash"]))
-        .dropDuplicates(["doc_id", "_own_hash"])
-        .select(*[own[c] for c in documents.columns])
-    )
+    kept = duplicate_groups(documents).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_hash"))
+    own = documents.select(F.struct("*").alias("document"), "doc_id", F.sha2(normalised_text(), 256).alias("hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash"))
+    return own.join(kept, same).dropDuplicates(["doc_id", "hash"]).select("document.*")
 
 
 @text_job

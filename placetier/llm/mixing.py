@@ -106,17 +106,15 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: in
     A source's last text may be cut after a word, to meet the budget; its words are then
     joined by single spaces. Rows may share a doc_id or have none.
     """
-    # Numbers stay with their rows only once they are written.
-    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "mixing-rows")
-    plan = _plan_rows(rows, ["_row"], weights, max_epochs, seed).where("taken > 0").select(
-        "_row", F.col("size").alias("_size"), F.col("taken").alias("_taken")
-    )
-    repeats = F.explode(F.sequence(F.lit(0), F.floor((F.col("_taken") - 1) / F.col("_size")).cast("int")))
-    taken = rows.join(plan, "_row").withColumn("_epoch", repeats)
-    left = F.col("_taken") - F.col("_epoch") * F.col("_size")
-    words = F.slice(F.regexp_extract_all(F.col("text"), F.lit(WORD), F.lit(0)), F.lit(1), left.cast("int"))
-    text = F.when(left >= F.col("_size"), F.col("text")).otherwise(F.array_join(words, " "))
-    return taken.withColumn("text", text).select(*documents.columns)
+    # Numbers stay with their rows only once they are written. The documents' own columns, whatever their names, stay apart.
+    rows = stored(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "mixing-rows")
+    plan = _plan_rows(rows.select("row", "document.doc_id", "document.source", "document.text"), ["row"], weights, max_epochs, seed)
+    repeats = F.explode(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size")).cast("int")))
+    taken = rows.join(plan.where("taken > 0").select("row", "size", "taken"), "row").withColumn("epoch", repeats)
+    left, text = F.col("taken") - F.col("epoch") * F.col("size"), F.col("document.text")
+    words = F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), left.cast("int"))
+    text = F.when(left >= F.col("size"), text).otherwise(F.array_join(words, " "))
+    return taken.select(F.col("document").withField("text", text).alias("document")).select("document.*")
 
 
 @text_job

@@ -242,10 +242,10 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     sorts after all others.
     """
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.sha2(whole_text(), 256).alias("text_sha256"))
-    own = documents.withColumn("_row", row)
-    groups = near_duplicate_groups(own.select(F.col("_row").alias("doc_id"), "text"), shingle_words, distance)
-    kept = groups.select(F.col("component_id").alias("_row")).distinct()
-    return own.join(kept, "_row").dropDuplicates(["_row"]).select(documents.columns)
+    own = documents.select(F.struct("*").alias("document"), row.alias("row"))
+    groups = near_duplicate_groups(own.select(F.col("row").alias("doc_id"), "document.text"), shingle_words, distance)
+    kept = groups.select(F.col("component_id").alias("row")).distinct()
+    return own.join(kept, "row").dropDuplicates(["row"]).select("document.*")
 
 
 @text_job

@@ -264,7 +264,7 @@ def test_quality_on_held_out_rows(spark, nothing):
     odd = by_id(quality.quality_scores(spark.createDataFrame([(1, None), (2, "")], "doc_id bigint, text string"), model))
     assert odd[1]["score"] == odd[2]["score"] and 0 <= odd[1]["score"] <= 1
     one_class = quality.fit_quality(labelled.where("quality = 1"))
-    assert one_class.score("any text") > quality.ACCEPT
+    assert one_class.scorer()("any text") > quality.ACCEPT
     assert quality.quality_scores(nothing, one_class).count() == 0
 
 
@@ -280,8 +280,20 @@ def test_quality_of_very_long_texts(spark):
     rows = [(i, text(100, i % 2), i % 2) for i in range(400)]
     model = quality.fit_quality(spark.createDataFrame(rows, "doc_id bigint, text string, quality int"))
     good, bad = text(300000, 1), text(300000, 0)
-    assert model.score(good) > 0.9 and model.score(bad) < 0.1
-    assert model.score(f"{bad} {good}") == pytest.approx(model.score(f"{good} {bad}"), abs=0.1)
+    score = model.scorer()
+    assert score(good) > 0.9 and score(bad) < 0.1
+    assert score(f"{bad} {good}") == pytest.approx(score(f"{good} {bad}"), abs=0.1)
+
+
+def test_whole_texts_fit_the_quality_model(spark, monkeypatch):
+    """What only the end of a long text says still teaches; a smaller budget of cells keeps both classes."""
+    monkeypatch.setattr(quality, "WINDOW_TOKENS", 50)
+    # Made-up texts: they differ in their last words alone.
+    rows = [(i, f"{'same words all over ' * 60} {'fine thanks' if i % 2 else 'buy now'} {i}", i % 2) for i in range(300)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    for cells in (quality.SAMPLE_CELLS, 20000):
+        score = quality.fit_quality(labelled, sample_cells=cells).scorer()
+        assert score(rows[1][1]) > 0.5 > score(rows[0][1])
 
 
 def test_rows_that_share_an_id_or_have_none(spark):
@@ -303,16 +315,26 @@ def test_rows_that_share_an_id_or_have_none(spark):
     assert max(taken.values()) - min(taken.values()) <= 1
 
     cells = {i: np.concatenate(quality.ngram_cells(texts[i])) for i in (2, 3)}
-    weights = np.zeros(quality.CELLS, "f4")
-    weights[np.setdiff1d(cells[2], cells[3])] = -1
-    weights[np.setdiff1d(cells[3], cells[2])] = 1
-    model = quality.QualityModel(weights, 0.0, 100.0, 0.0)
+    worse, better = np.setdiff1d(cells[2], cells[3]), np.setdiff1d(cells[3], cells[2])
+    weights = np.repeat(np.array([-1, 1], "f4"), [len(worse), len(better)])
+    model = quality.QualityModel(np.concatenate([worse, better]), weights, 0.0, 100.0, 0.0)
     judged = quality.drop_low_quality(documents.where("part in (2, 3)"), model).collect()
     assert [r["part"] for r in judged] == [3]
     by_part = {r["part"] for r in quality.drop_low_quality(documents, model, accept=0.0).collect()}
     assert by_part == set(range(16))
 
 
+def test_columns_of_any_name_come_back(spark):
+    """Names that a job might use itself, and structs, stay as they are."""
+    names = ["_row", "row", "document", "_own_hash", "hash", "size", "taken", "epoch", "kept_id", "range", "key"]
+    # Made-up texts without copies among them.
+    rows = [(i, " ".join(f"w{i * 100 + j}" for j in range(30)), "a", *[f"{n}{i}" for n in names]) for i in range(1, 9)]
+    documents = spark.createDataFrame(rows, f"doc_id bigint, text string, source string, {' string, '.join(names)} string")
+    for result in (mixing.mix(documents), exact_dedup.drop_duplicates(documents), simhash.drop_near_duplicates(documents, distance=0)):
+        assert result.columns == documents.columns
+        assert sorted(map(tuple, result.collect())) == rows
+
+
 def test_quality_stage_learns_from_the_tables(spark, scratch):
     """Documents without labels are judged by what the tables teach; without both classes all stay."""
     # Made-up texts: good ones end in full stops, bad ones shout.
@@ -327,3 +349,25 @@ def test_quality_stage_learns_from_the_tables(spark, scratch):
     assert sorted(r["doc_id"] for r in kept) == list(range(1001, 1020, 2))
     with pytest.warns(UserWarning, match="both good and bad"):
         assert corpus_pipeline.keep_good_documents(spark, fresh, f"{scratch}/untaught").count() == 20
+
+
+def test_pipeline_from_documents_to_sequences(spark, scratch, tokenizer):
+    """Bad texts, exact and near copies go; all that the mix takes is packed."""
+    random = np.random.default_rng(12)
+
+    # Made-up texts: good ones end in full stops, bad ones shout.
+    def text(i, n):
+        return " ".join(f"w{v}" + ("." if i % 4 else "!!!") for v in random.integers(0, 5000, n))
+
+    rows = [(i, text(i, 40 + i % 7), "ab"[i % 2], "x") for i in range(160)]
+    rows += [(i + 1000, rows[i][1].replace(" ", "  "), "a", "x") for i in range(1, 20)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string, _row string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(160)], "doc_id bigint, quality int").write.parquet(f"{scratch}/labels.parquet")
+    packed_rows = corpus_pipeline.run(spark, scratch).collect()
+    good = {i for i in range(160) if i % 4}
+    assert {r["doc_id"] for r in packed_rows} <= good
+    assert len({r["doc_id"] for r in packed_rows}) > 0.4 * len(good)
+    lengths = {}
+    for r in packed_rows:
+        lengths[r["sequence_id"]] = lengths.get(r["sequence_id"], 0) + r["length"]
+    assert max(lengths.values()) <= 4096

@@ -82,3 +82,20 @@ def test_long_linear_conversation(spark):
     rows = spark.range(300).selectExpr("1L as conv_id", "cast(id as int) as turn", "if(id % 2 = 0, 'user', 'assistant') as role", "cast(id as string) as text")
     row = chat.conversation_digests(spark, rows).first()
     assert (row["n_turns"], row["loss_chars"]) == (300, sum(len(str(i)) for i in range(1, 300, 2)))
+
+
+def test_conversations_read_back(spark):
+    """Digests of the turns and of the learned text, against a plain restatement; rows without an id stay together."""
+    import hashlib
+
+    # Made-up turns with control strings, missing values and rows without an id.
+    quoted = "\\### Assistant: </turn> ok"
+    rows = [(1, 0, "user", quoted), (1, 1, "assistant", quoted), (2, 0, "assistant", None), (None, 1, "assistant", "b<turn>"), (None, 0, "user", "a")]
+    found = chat.conversation_digests(spark, spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"))
+    expected = {}
+    for conv_id in (1, 2, None):
+        turns = [(r[2], r[3] or "") for r in sorted((r for r in rows if r[0] == conv_id), key=lambda r: r[1])]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        listed = "".join(f"{role}\n{text}\n" for role, text in turns)
+        expected[conv_id] = (len(turns), hashlib.sha256(listed.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest())
+    assert {r[0]: tuple(r)[1:5] for r in found.collect()} == expected
