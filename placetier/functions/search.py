@@ -130,7 +130,7 @@ def call_status(ok_http: Column, v: Column, first: Column | None = None) -> Colu
     )
 
 
-def _typed(v: Column, kinds: tuple[str, ...], sql_type: str) -> Column:
+def typed_value(v: Column, kinds: tuple[str, ...], sql_type: str) -> Column:
     """Value of ``v`` as ``sql_type`` when its JSON kind is one of ``kinds``, else NULL."""
     return F.when(variant_kind(v).isin(*kinds), F.variant_get(v, "$", sql_type))
 
@@ -138,16 +138,16 @@ def _typed(v: Column, kinds: tuple[str, ...], sql_type: str) -> Column:
 def hit_fields(hit: Column) -> dict[str, Column]:
     """Typed fields of one hit; a missing key or a wrongly typed value gives NULL."""
     return {
-        "place_id": _typed(F.variant_get(hit, "$.id", "variant"), ("string",), "string"),
-        "hit_name": _typed(F.variant_get(hit, "$.displayName.text", "variant"), ("string",), "string"),
-        "rating": _typed(F.variant_get(hit, "$.rating", "variant"), ("integer", "number"), "double"),
-        "reviews_count": _typed(
+        "place_id": typed_value(F.variant_get(hit, "$.id", "variant"), ("string",), "string"),
+        "hit_name": typed_value(F.variant_get(hit, "$.displayName.text", "variant"), ("string",), "string"),
+        "rating": typed_value(F.variant_get(hit, "$.rating", "variant"), ("integer", "number"), "double"),
+        "reviews_count": typed_value(
             F.variant_get(hit, "$.userRatingCount", "variant"), ("integer",), "bigint"
         ),
-        "hit_lat": _typed(
+        "hit_lat": typed_value(
             F.variant_get(hit, "$.location.latitude", "variant"), ("integer", "number"), "double"
         ),
-        "hit_lon": _typed(
+        "hit_lon": typed_value(
             F.variant_get(hit, "$.location.longitude", "variant"), ("integer", "number"), "double"
         ),
     }

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetier.schemas import RATINGS_LATEST_COLUMNS
+from placetier.session import cut_lineage
 
 
 def newest_first_nulls_last(date_col: Column) -> list[Column]:
@@ -52,6 +53,43 @@ def rating_order() -> list[Column]:
     ]
 
 
+def numbered(df: DataFrame, key: str, order: Sequence[Column], name: str = "rn") -> DataFrame:
+    """The rows of ``df`` with their number within ``key``, from 1, in the order of ``order``.
+
+    The rows are dealt to ranges by key and order, so a hot key spreads over as many ranges as
+    its rows need. They are numbered within their range; a row's number is then its place there plus the
+    key's rows in earlier ranges. Rows without a key form one group; rows tied on all of ``order`` get
+    consecutive numbers.
+    """
+    fields = [c.alias(f"o{i}") for i, c in enumerate(order)]
+    rows = df.select(F.struct("*").alias("row"), F.col(key).alias("key"), *fields)
+    dealt = rows.repartitionByRange("key", *[f"o{i}" for i in range(len(order))])
+    # Stored, since a range's bounds are sampled and must not change between the two reads.
+    ranged = cut_lineage(dealt.withColumn("range", F.spark_partition_id()))
+    own = Window.partitionBy("key", "range").orderBy(*[f"o{i}" for i in range(len(order))])
+    earlier = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        ranged.groupBy("key", "range")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.col("key").alias("_key"), F.col("range").alias("_range"), F.sum("n").over(earlier).alias("before"))
+        .where("before is not null")
+    )
+    # Only the first key of a range can have rows in earlier ones: one row for each range at most.
+    placed = ranged.withColumn("place", F.row_number().over(own)).join(
+        F.broadcast(before), F.col("key").eqNullSafe(F.col("_key")) & (F.col("range") == F.col("_range")), "left"
+    )
+    number = (F.col("place") + F.coalesce("before", F.lit(0))).cast("bigint")
+    return placed.select("row.*", number.alias(name))
+
+
+def rank_by_recency(ratings: DataFrame) -> DataFrame:
+    """All ratings rows with ``rn``: each provider's rows from newest (1) to oldest.
+
+    Ties follow the latest-rating order, then source and run_date; the row with rn 1 is the provider's latest rating.
+    """
+    return numbered(ratings, "provider_id", [*rating_order(), F.col("source"), F.col("run_date")])
+
+
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """The newest ratings row of every provider_id over the whole history.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placetier.operators import history as ops
 from placetier.operators.clusters import provider_match_clusters
-from placetier.operators.ranking import ratings_as_of
+from placetier.operators.ranking import rank_by_recency, ratings_as_of
 from placetier.session import job, new_work_dir
 from placetier.sources import files, tables
 
@@ -116,3 +116,9 @@ def run_provider_match_clusters(spark: SparkSession, tables_dir: str) -> DataFra
 def run_tier_mix_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed providers per run and tier, tiers as of each run's landings."""
     return ops.tier_mix_by_run(tables.providers(spark, tables_dir), tables.ratings(spark, tables_dir))
+
+
+@job
+def run_rank_by_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed ratings row with its number, from each provider's newest row to its oldest."""
+    return rank_by_recency(tables.ratings(spark, tables_dir))

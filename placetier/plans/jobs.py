@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetier import schemas
-from placetier.operators import directory
+from placetier.operators import business, directory
+from placetier.operators.enrich import LoggedCalls
 from placetier.plans import refresh
 from placetier.plans.refresh import RefreshInputs, Warehouse
 from placetier.session import job, new_work_dir
@@ -211,3 +212,56 @@ def run_details_to_locations(spark: SparkSession, tables_dir: str, run_date: str
     history.land_run(rows, wh.locations_root, d, refresh.LOCATION_FILE_COLUMNS)
     landed = history.scan_history(spark, wh.locations_root, schemas.LOCATIONS)
     return landed.select(*schemas.LOCATION_COLUMNS)
+
+
+@job
+def run_fetch_place_details(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """Locations and contacts found by the newest run's logged details calls; writes its locations file and a report of failed calls."""
+    calls = tables.details_responses(spark, tables_dir)
+    wh = Warehouse(new_work_dir(spark, "fetch_place_details"))
+    return refresh.fetch_details_step(wh, calls, run_date or tables.newest_run(calls))
+
+
+@job
+def run_live_refresh(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """Whole refresh of the newest searched run through the two place services, which answer from the logged calls.
+
+    Every list row is searched and the details of every matched place are asked for. They give the run's ratings, locations and missing contacts.
+    """
+    wh, inputs = new_warehouse(spark, tables_dir, "live_refresh", history_format="parquet", copy_history=False)
+    d = run_date or tables.newest_run(inputs.search_responses)
+    searches = inputs.search_responses.where(F.col("run_date") == d)
+    details = tables.details_responses(spark, tables_dir).where(F.col("run_date") == d)
+    live = refresh.replace(
+        inputs, search_responses=None, locations=None, default_providers=[], search=LoggedCalls(searches), details=LoggedCalls(details, "place_id")
+    )
+    return refresh.daily_refresh(spark, wh, live, d)
+
+
+@job
+def run_publish_map_release(spark: SparkSession, tables_dir: str, run_date: str | None = None, max_rows: int = 1000) -> DataFrame:
+    """The newest run's map exported as several files that replace the export of the run before it all at once; read back."""
+    providers = tables.providers(spark, tables_dir)
+    newest, *before = tables.newest_runs(providers, 2)
+    folder = f"{new_work_dir(spark, 'publish_map_release')}/exports/provider_directory"
+    for d in [*before, run_date or newest]:
+        files.publish_release(_newest_map(spark, tables_dir, d)[1], folder, max_rows)
+    return files.read_release(spark, folder, schemas.PROVIDER_MAP)
+
+
+@job
+def run_business_directory(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """The newest run's map with one row for each business; list rows without an id of their own go to a review table."""
+    providers = tables.providers(spark, tables_dir)
+    d = run_date or tables.newest_run(providers)
+    review = f"{new_work_dir(spark, 'business_directory')}/review/run_date={d}"
+    files.write_parquet_replacing(business.rows_to_review(providers, d), review)
+    return business.business_directory(providers, tables.ratings(spark, tables_dir), tables.locations(spark, tables_dir), d)
+
+
+@job
+def run_wrong_hit_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rated places whose name fits another provider matched to the same place better."""
+    return business.wrong_hit_candidates(
+        tables.ratings(spark, tables_dir), tables.providers(spark, tables_dir), tables.search_responses(spark, tables_dir)
+    )

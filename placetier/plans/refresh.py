@@ -6,8 +6,8 @@ Folder layout under a warehouse root (any Hadoop-compatible path):
     reports/lookup_rejects/run_date=<d>/             calls that found no match or failed
     bronze/ratings/source=<s>/run_date=<d>/          landed ratings history (CSV)
     bronze/locations/source=<s>/run_date=<d>/        landed details locations (CSV)
-    bronze/locations_load/                           typed snapshot of this run's locations
-    gold/provider_map_tmp/                           materialized map
+    bronze/_versions/locations_load-*/               versions of the typed snapshot of a run's locations
+    gold/_versions/provider_map_tmp-*/               versions of the materialized map
     exports/provider_directory/<d>/provider_map.csv  the dashboard export
 
 Every step replaces only its own outputs, so a refresh stopped after any step
@@ -27,7 +27,16 @@ from pyspark.sql import functions as F
 from placetier import schemas
 from placetier.functions.search import RATING_SOURCE
 from placetier.operators.directory import conform_locations, fill_missing_contacts, resolve_place_details
-from placetier.operators.enrich import OpenTransport, details_requests, place_details, responses_once, search_requests
+from placetier.operators.details import parse_details, places_found
+from placetier.operators.enrich import (
+    LoggedCalls,
+    OpenTransport,
+    details_requests,
+    found_contacts,
+    place_details,
+    responses_once,
+    search_requests,
+)
 from placetier.operators.lookups import parse_calls, ratings_from_parsed
 from placetier.sources import catalog, files, history
 from placetier.sources.catalog import Layers
@@ -105,9 +114,9 @@ class RefreshInputs:
     # Found contacts: they fill missing phones and websites of the list.
     contacts: DataFrame | None = None
     # Called once per list row instead of reading search_responses.
-    search: OpenTransport | None = None
-    # Called once per matched place instead of reading locations.
-    details: OpenTransport | None = None
+    search: OpenTransport | LoggedCalls | None = None
+    # Called once per matched place instead of reading locations; what it finds fills missing contacts too.
+    details: OpenTransport | LoggedCalls | None = None
     # Calls in flight at the same time.
     concurrency: int = 8
 
@@ -155,14 +164,17 @@ def search_calls(wh: Warehouse, inputs: RefreshInputs, run_date: str) -> DataFra
     return responses_once(requests, inputs.search, inputs.concurrency, wh.path("bronze", "search_service", run_date))
 
 
-def found_locations(spark: SparkSession, wh: Warehouse, inputs: RefreshInputs, run_date: str) -> DataFrame:
-    """The run's locations: given ones, or details of the matched places from the details service."""
+def with_place_details(spark: SparkSession, wh: Warehouse, inputs: RefreshInputs, run_date: str) -> RefreshInputs:
+    """Inputs with the run's locations and contacts: given ones, or those of the matched places from the details service."""
     if inputs.details is None:
-        return inputs.locations
+        return inputs
     matches = spark.read.parquet(wh.calls_path(run_date)).where("status = 'ok'")
     folder = wh.path("bronze", "details_service", run_date)
     responses = responses_once(details_requests(matches, run_date), inputs.details, inputs.concurrency, folder)
-    return resolve_place_details(matches, place_details(responses), run_date, LOCATIONS_SOURCE_LABEL)
+    locations = resolve_place_details(matches, place_details(responses), run_date, LOCATIONS_SOURCE_LABEL)
+    filled = fill_missing_contacts(inputs.providers, found_contacts(matches, responses, run_date), run_date)
+    path = wh.path("bronze", "filled_lists", f"run_date={run_date}")
+    return replace(inputs, locations=locations, providers=files.write_parquet_replacing(filled, path), providers_path=path)
 
 
 def write_ratings_file(df: DataFrame, file_path: str) -> DataFrame:
@@ -189,6 +201,23 @@ def fetch_ratings_step(wh: Warehouse, calls: DataFrame, run_date: str) -> DataFr
     return write_ratings_file(ratings_from_parsed(stored, run_date, RATING_SOURCE), wh.day_ratings_file(run_date))
 
 
+def fetch_details_step(wh: Warehouse, calls: DataFrame, run_date: str) -> DataFrame:
+    """Turn a run's logged details calls into its locations file, and report the failed ones.
+
+    Returns the found places with their contacts. The calls are parsed once and stored.
+    """
+    parsed = parse_details(calls.where(F.col("run_date") == F.lit(run_date))).drop("body")
+    stored = files.write_parquet_replacing(parsed, wh.path("bronze", "details_calls", f"run_date={run_date}"))
+    # The folder name holds the run.
+    stored = stored.withColumn("run_date", F.lit(run_date))
+    failed = stored.where("not ok").select("request_id", "provider_id", "place_id", "http_status")
+    report = files.write_parquet_replacing(failed, wh.path("reports", "details_rejects", f"run_date={run_date}"))
+    log.info("run %s: %d details calls failed", run_date, report.count())
+    found = places_found(stored, run_date)
+    files.export_single_csv(found.select(*schemas.LOCATION_COLUMNS), wh.path("data", "bronze", run_date, "locations.csv"))
+    return found
+
+
 def land_ratings_step(spark: SparkSession, wh: Warehouse, run_date: str) -> str:
     """Replace the history partition of the run with the rows of its ratings file.
 
@@ -267,15 +296,13 @@ def gate_and_materialize_step(spark: SparkSession, wh: Warehouse, run_date: str)
     """Compute the map once into staging, fail if it is empty, then swap it in.
 
     The map is computed a single time; the gate counts the staged Parquet
-    (from its metadata) and only a passing map replaces the Gold table.
+    (from its metadata) and only a passing map becomes the Gold table.
     """
     map_view = spark.table(wh.table("gold", "provider_map_v"))
-    target = wh.path("gold", "provider_map_tmp")
-    staged = files.staging_path(target)
-    map_view.write.mode("errorifexists").parquet(staged)
-    catalog.row_count_gate(spark.read.parquet(staged), run_date).collect()
-    files.replace_folder(spark, staged, target)
-    catalog.register_parquet_table(spark, wh.table("gold", "provider_map_tmp"), target)
+    version = files.version_path(wh.path("gold", "provider_map_tmp"))
+    stored = files.write_parquet(map_view, version)
+    catalog.row_count_gate(stored, run_date).collect()
+    catalog.register_parquet_table(spark, wh.table("gold", "provider_map_tmp"), version)
     return spark.table(wh.table("gold", "provider_map_tmp"))
 
 
@@ -318,7 +345,8 @@ def daily_refresh(
     done("land_ratings")
     register_history_step(spark, wh)
     done("register_history")
-    land_locations_step(spark, wh, found_locations(spark, wh, inputs, run_date), run_date)
+    inputs = with_place_details(spark, wh, inputs, run_date)
+    land_locations_step(spark, wh, inputs.locations, run_date)
     done("land_locations")
     publish_views_step(spark, wh, inputs, run_date)
     done("publish_views")

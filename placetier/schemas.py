@@ -75,6 +75,11 @@ PLACE_CONTACTS = columns(
     "provider_id string, place_id string, website string, phone string, run_date string"
 )
 
+DETAILS_RESPONSES = columns(
+    "request_id bigint, provider_id string, place_id string, run_date string, "
+    "requested_at timestamp, http_status int, body string"
+)
+
 PROVIDER_MAP = columns(
     "provider_id string, display_name string, category string, website string, phone string, "
     "rating double, reviews_count bigint, tier string, lat double, lon double, "
@@ -88,4 +93,5 @@ INPUT_TABLES = {
     "search_responses": SEARCH_RESPONSES,
     "locations": LOCATIONS,
     "place_contacts": PLACE_CONTACTS,
+    "details_responses": DETAILS_RESPONSES,
 }

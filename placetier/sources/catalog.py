@@ -34,11 +34,18 @@ def ensure_layers(spark: SparkSession, root: str, layers: Layers = Layers()) ->
 
 
 def register_parquet_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Point the table ``name`` at the Parquet folder or file ``path`` (create or move)."""
+    """Point the table ``name`` at the Parquet folder or file ``path`` (create or move).
+
+    A move is one change in the catalog: readers find the old rows or the new ones, never no table. Only
+    a table whose columns changed is dropped and created again.
+    """
     location = table_location(spark, name)
     if location is not None and not same_path(spark, location, path):
-        spark.sql(f"DROP TABLE {name}")
-        location = None
+        if spark.table(name).dtypes == spark.read.parquet(path).dtypes:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(path)}")
+        else:
+            spark.sql(f"DROP TABLE {name}")
+            location = None
     if location is None:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {sql_string(path)}")
     spark.sql(f"REFRESH TABLE {name}")
@@ -126,14 +133,15 @@ def publish_layer_views(
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str, path: str) -> DataFrame:
-    """Store all rows of ``df`` as the table ``name`` at ``path``, replacing it.
+    """Store all rows of ``df`` as the table ``name``, replacing its rows.
 
-    The rows are computed into a staging folder first, so a failure leaves
-    the previous table untouched.
+    Each version gets a folder of its own beside ``path``; then the table is pointed at it. A stop at
+    any point leaves the old version or the new one readable. Old versions are kept for a retention job.
     """
-    stored = files.write_parquet_replacing(df, path)
-    register_parquet_table(spark, name, path)
-    return stored
+    version = files.version_path(path)
+    files.write_parquet(df, version)
+    register_parquet_table(spark, name, version)
+    return spark.table(name)
 
 
 def row_count_gate(df: DataFrame, run_date: str, min_rows: int = 1) -> DataFrame:

@@ -9,13 +9,19 @@ empty field is the empty string.
 
 from __future__ import annotations
 
+import csv
+import io
+import json
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-# Read-side marker for "unquoted empty field"; it never equals real data.
-_NULL_MARK = "\u0000"
+# Read-side marker for "unquoted empty field": a random value that no data holds.
+_NULL_MARK = "null-5f0c3b1e-9a64-4c1d-8b0e-2f7a61d9c3aa"
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -131,6 +137,39 @@ def remove_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the data files at or below ``path``; names that begin with ``_`` or ``.`` are hidden, as in table scans."""
+    fs, p = _fs(spark, path)
+    root, found, listed = fs.makeQualified(p).toString(), [], fs.listFiles(p, True)
+    while listed.hasNext():
+        name = listed.next().getPath().toString()
+        if not any(part.startswith(("_", ".")) for part in name[len(root):].split("/")):
+            found.append(name)
+    return sorted(found)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of a small file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text_over(spark: SparkSession, text: str, path: str) -> None:
+    """Write a small file; readers see the old one until the new one is complete."""
+    staged = staging_path(path)
+    fs, p = _fs(spark, staged)
+    stream = fs.create(p)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    rename_over(spark, staged, path)
+
+
 def rename_over(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst``, replacing a file at ``dst`` in one rename.
 
@@ -182,6 +221,12 @@ def replaced_path(target: str) -> str:
     return f"{parent}/_replaced/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def version_path(target: str) -> str:
+    """A fresh folder for one version of the table ``target``, beside it and hidden from scans of the parent folder."""
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    return f"{parent}/_versions/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def staging_path(target: str) -> str:
     """A fresh folder beside ``target`` whose name starts with ``_``, so table
     scans of the parent folder skip it."""
@@ -236,27 +281,79 @@ def write_parquet_replacing(df: DataFrame, target: str, partition_by: list[str]
     return spark.read.parquet(target)
 
 
-def scan_csv_by_header(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a headered CSV by column name, all values as strings.
+def csv_header(spark: SparkSession, path: str) -> tuple[str, ...] | None:
+    """Column names of one CSV file; None for an empty file. Reads only the file's beginning."""
+    jvm = spark.sparkContext._jvm
+    fs, p = _fs(spark, path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        line = text = reader.readLine()
+        # A quoted name may hold newlines.
+        while line is not None and text.count('"') % 2:
+            line = reader.readLine()
+            text += "\n" + (line or "")
+    finally:
+        reader.close()
+    return None if text is None else tuple(next(csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")), ()))
+
+
+def scan_csv_by_header(spark: SparkSession, path: str, columns: list[str], partition_columns: Iterable[str] = ()) -> DataFrame:
+    """Read headered CSV files by column name, all values as strings.
 
-    Columns may come in any order; extra columns are ignored and absent ones
-    are NULL. Empty fields read as NULL. Quoted commas, quotes, newlines and
-    surrounding blanks are kept.
+    ``path`` is a file or a folder of files, each with its own header: columns may come in any order,
+    further ones are ignored and absent ones are NULL. Files with the same header are read together.
+    ``partition_columns`` are taken from folder names (``name=value``). Empty fields read as NULL. Quoted commas,
+    quotes, newlines and surrounding blanks are kept.
     """
-    raw = (
-        spark.read.option("header", "true")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("quote", '"')
-        .option("inferSchema", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    present = set(raw.columns)
-    from pyspark.sql import functions as F
-
-    return raw.select(
-        *[(F.col(f"`{c}`") if c in present else F.lit(None).cast("string")).alias(c) for c in columns]
-    )
+    paths = list_files(spark, path)
+    with ThreadPoolExecutor(16) as pool:
+        headers = pool.map(lambda p: csv_header(spark, p), paths)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for header, name in zip(headers, paths):
+        if header is not None:
+            groups.setdefault(header, []).append(name)
+    wanted = [*columns, *partition_columns]
+    result = spark.createDataFrame([], StructType([StructField(c, StringType()) for c in wanted]))
+    for header, names in groups.items():
+        reader = (
+            spark.read.option("header", "true")
+            .option("multiLine", "true")
+            .option("escape", '"')
+            .option("quote", '"')
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .option("encoding", "UTF-8")
+            # Columns get their names by place, so that odd or repeated names in a file do no harm.
+            .schema(StructType([StructField(f"_field{i}", StringType()) for i in range(len(header))]))
+        )
+        if partition_columns:
+            reader = reader.option("basePath", path)
+        found = {c: F.col(f"_field{header.index(c)}") for c in columns if c in header}
+        found |= {c: F.col(c).cast("string") for c in partition_columns}
+        result = result.unionByName(reader.csv(names).select(*[found.get(c, F.lit(None).cast("string")).alias(c) for c in wanted]))
+    return result
+
+
+def publish_release(df: DataFrame, folder: str, max_rows: int) -> list[str]:
+    """Export ``df`` as several headered CSV files of at most ``max_rows`` rows, visible all at once.
+
+    The files go to a folder of their own under ``releases/``. Readers follow ``manifest.json``, which names the files of one release and is
+    replaced in one rename when the new files are complete: until then, and if the rows cannot be computed or there
+    are none, the previous release stays. Earlier releases are kept; remove them under your retention policy.
+    """
+    spark = df.sparkSession
+    release = f"releases/{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", str(max_rows)).csv(f"{folder}/{release}")
+    names = [name.rsplit("/", 1)[1] for name in list_files(spark, f"{folder}/{release}")]
+    if not names or read_csv(spark, f"{folder}/{release}", df.schema).limit(1).count() == 0:
+        raise ValueError("a release needs at least one row")
+    write_text_over(spark, json.dumps({"folder": release, "files": names}, indent=1), f"{folder}/manifest.json")
+    return names
+
+
+def read_release(spark: SparkSession, folder: str, schema: StructType, file_column: str = "file") -> DataFrame:
+    """The rows of the release that the manifest names, with the name of the file that held each."""
+    manifest = json.loads(read_text(spark, f"{folder}/manifest.json"))
+    opts = dict(CSV_READ_OPTIONS, enforceSchema="false")
+    rows = spark.read.options(**opts).schema(schema).csv([f"{folder}/{manifest['folder']}/{name}" for name in manifest["files"]])
+    return rows.select("*", F.col("_metadata.file_name").alias(file_column))

@@ -38,6 +38,10 @@ def place_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "place_contacts")
 
 
+def details_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "details_responses")
+
+
 def newest_run(df: DataFrame, column: str = "run_date") -> str:
     """Largest run_date of a table: one scalar aggregate, the default run of a job."""
     value = df.agg(F.max(column).alias("d")).first()["d"]

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-INPUT_TABLES = ["providers", "ratings", "search_responses", "locations", "place_contacts"]
+INPUT_TABLES = ["providers", "ratings", "search_responses", "locations", "place_contacts", "details_responses"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

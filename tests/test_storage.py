@@ -141,7 +141,7 @@ def test_failed_gate_keeps_previous_export(spark, sf0001, scratch):
     with pytest.raises(Exception, match="fewer than 1 rows"):
         refresh.daily_refresh(spark, wh, empty, d)
     assert open(wh.export_file(d), "rb").read() == before
-    assert spark.read.parquet(wh.path("gold", "provider_map_tmp")).count() > 0
+    assert spark.table(wh.table("gold", "provider_map_tmp")).count() > 0
 
 
 def test_invalid_coordinate_run_fails(spark, odd_dir, scratch):
