@@ -15,7 +15,7 @@ from placetier.functions.geo import (
     within_radius,
 )
 from placetier.functions.tiers import tier
-from placetier.operators.ranking import latest_ratings
+from placetier.operators.ranking import latest_ratings, latest_ratings_by_run
 from placetier.schemas import LOCATION_COLUMNS, PROVIDER_COLUMNS, PROVIDER_MAP_COLUMNS
 
 
@@ -234,3 +234,43 @@ def resolve_place_details(matches: DataFrame, details: DataFrame, run_date: str,
         F.lit(source).alias("source"),
         F.lit(run_date).alias("run_date"),
     )
+
+
+def map_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Providers in two exported maps whose tier, rating or radius flag differs; a missing value differs from any other.
+
+    A provider's rows in a map share tier and rating; its radius flag is true if it is in any of them.
+    """
+
+    def states(rows: DataFrame, when: str) -> DataFrame:
+        # All rows are read: a map with an impossible coordinate has to fail.
+        flag = F.max("within_35_miles").alias(f"within_{when}")
+        grouped = rows.groupBy("provider_id").agg(F.max("tier").alias(f"tier_{when}"), F.max("rating").alias(f"rating_{when}"), flag)
+        return grouped.where(F.col("provider_id").isNotNull())
+
+    columns = ["tier", "rating", "within"]
+    both = states(before, "before").join(states(after, "after"), "provider_id")
+    same = [F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after")) for c in columns]
+    return both.where(~(same[0] & same[1] & same[2])).select("provider_id", *[f"{c}_{when}" for c in columns for when in ("before", "after")])
+
+
+def maps_as_of_runs(
+    providers: DataFrame, ratings: DataFrame, fetched: DataFrame, locations: DataFrame, run_dates: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Maps of several runs, each as it was when the run was refreshed, and the runs whose map fails.
+
+    ``ratings`` count for every map, rows of ``fetched`` from their own run on. Returns the map rows with run_date, and run_date
+    and invalid_rows of runs with an impossible coordinate, which have no map.
+    """
+    failed = invalid_coordinate_runs(locations.where(F.col("run_date").isin(run_dates)))
+    listed = providers.where(F.col("run_date").isin(run_dates)).join(failed.select("run_date"), "run_date", "left_anti")
+    # The landed history comes before every run.
+    history = ratings.withColumn("run_date", F.lit("")).unionByName(fetched)
+    pairs = listed.where(F.col("provider_id").isNotNull()).select("run_date", "provider_id").distinct()
+    rated = latest_ratings_by_run(history, pairs).select("run_date", "provider_id", "rating", "reviews_count")
+    geo = located_rows(locations).select(
+        "provider_id", "run_date", "lat", "lon", haversine_miles(F.col("lat"), F.col("lon")).alias("distance_mi")
+    )
+    directory = with_tier(listed.join(rated, ["run_date", "provider_id"], "left"))
+    maps = directory.join(geo, ["run_date", "provider_id"], "left").withColumn("within_35_miles", within_radius(F.col("distance_mi")))
+    return maps.select(*PROVIDER_MAP_COLUMNS, "run_date"), failed

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from placetier import schemas
 from placetier.operators import business, directory
-from placetier.operators.enrich import LoggedCalls
+from placetier.operators.enrich import LoggedCalls, responses_once, search_requests
+from placetier.operators.lookups import parse_calls, ratings_from_parsed
 from placetier.plans import refresh
 from placetier.plans.refresh import RefreshInputs, Warehouse
 from placetier.session import job, new_work_dir
@@ -265,3 +266,91 @@ def run_wrong_hit_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return business.wrong_hit_candidates(
         tables.ratings(spark, tables_dir), tables.providers(spark, tables_dir), tables.search_responses(spark, tables_dir)
     )
+
+
+class Stopped(Exception):
+    """Ends a job on purpose, to start it again."""
+
+
+@job
+def run_resume_lookups(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """Search every list row of the newest searched run, stop when half of the answers are stored, and go on; answers come from the logged calls.
+
+    ``attempt`` tells whether an answer was stored before the stop (1) or after it (2).
+    """
+    calls = tables.search_responses(spark, tables_dir)
+    d = run_date or tables.newest_run(calls)
+    listed = tables.providers(spark, tables_dir).where(F.col("run_date") == d)
+    service, folder = LoggedCalls(calls.where(F.col("run_date") == d)), new_work_dir(spark, "resume_lookups")
+    part_rows = max(1, listed.count() // 8)
+
+    def stop_halfway(stored: int, parts: int) -> None:
+        if 2 * stored >= parts > 1:
+            raise Stopped(f"{stored} of {parts} parts are answered")
+
+    try:
+        responses_once(search_requests(listed), service, 8, folder, part_rows, stop_halfway)
+    except Stopped:
+        pass
+    return responses_once(search_requests(listed), service, 8, folder, part_rows).select(
+        "provider_id", "text_query", "http_status", "body", "attempt"
+    )
+
+
+@job
+def run_complete_provider_map(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """The refreshed map of the newest searched run, in which list rows without an id of their own show their own search hit."""
+    providers, calls = tables.providers(spark, tables_dir), tables.search_responses(spark, tables_dir)
+    d = run_date or tables.newest_run(calls)
+    refreshed = run_daily_refresh(spark, tables_dir, run_date=d)
+    return refreshed.where(business.has_own_id()).unionByName(business.placed_by_own_search(providers, calls, d))
+
+
+@job
+def run_provider_directory_diff(spark: SparkSession, tables_dir: str, before: str | None = None, after: str | None = None) -> DataFrame:
+    """Providers whose tier, rating or radius flag changed between the map exports of the two newest runs."""
+    providers, ratings, locations = (f(spark, tables_dir) for f in (tables.providers, tables.ratings, tables.locations))
+    newest = tables.newest_runs(providers, 2)
+    runs = before or newest[-1], after or newest[0]
+    maps = [directory.provider_map(providers, ratings.where(F.col("run_date") <= d), locations, d) for d in runs]
+    return directory.map_changes(*maps)
+
+
+def catch_up_refresh(spark: SparkSession, wh: Warehouse, inputs: RefreshInputs, ratings: DataFrame) -> DataFrame:
+    """Refresh all runs whose calls are logged but not landed, each as if on its day; returns their maps.
+
+    The calls are parsed once and land as one ratings partition for each run. All maps are computed in one job, then each
+    run's export is written. Failed lookups, and runs without a map, are reported.
+    """
+    searched = {r[0] for r in inputs.search_responses.select("run_date").distinct().collect()}
+    landed = {r[0] for r in ratings.where(F.col("source") == refresh.RATINGS_SOURCE_LABEL).select("run_date").distinct().collect()}
+    pending = sorted(searched - landed)
+    calls = files.write_parquet_replacing(
+        parse_calls(inputs.search_responses.where(F.col("run_date").isin(pending))), wh.path("bronze", "pending_calls")
+    )
+    rejects = calls.where("status != 'ok'").select("run_date", "request_id", "provider_id", "text_query", "status")
+    files.write_parquet_replacing(rejects, wh.path("reports", "pending_rejects"))
+    for d in pending:
+        history.land_partition(
+            ratings_from_parsed(calls, d), wh.ratings_root, refresh.RATINGS_SOURCE_LABEL, d, schemas.RATINGS_FILE_COLUMNS, fmt="parquet"
+        )
+    fetched = history.scan_history(spark, wh.ratings_root, schemas.RATINGS, fmt="parquet")
+    maps, failed = directory.maps_as_of_runs(inputs.providers, ratings, fetched, inputs.locations, pending)
+    stored = files.write_parquet_replacing(maps, wh.path("gold", "pending_maps"), partition_by=["run_date"])
+    stored = stored.select(*schemas.PROVIDER_MAP_COLUMNS, "run_date")
+    done = {r[0] for r in stored.select("run_date").distinct().collect()}
+    reasons = dict(failed.collect())
+    report = [(d, reasons.get(d, 0)) for d in pending if d not in done]
+    files.write_parquet_replacing(
+        spark.createDataFrame(report, "run_date string, invalid_rows bigint"), wh.path("reports", "pending_failed_runs")
+    )
+    for d in sorted(done):
+        files.export_single_csv(stored.where(F.col("run_date") == d).drop("run_date"), wh.export_file(d))
+    return stored
+
+
+@job
+def run_catch_up_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maps of all runs whose search calls are logged but not landed yet, each as it would have been on its day."""
+    wh, inputs = new_warehouse(spark, tables_dir, "catch_up_refresh", history_format="parquet", copy_history=False)
+    return catch_up_refresh(spark, wh, inputs, tables.ratings(spark, tables_dir))

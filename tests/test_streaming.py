@@ -63,6 +63,36 @@ def test_merged_call_counts_equal_single_batches(spark, scratch):
     assert norm_rows(got.collect()) == norm_rows(lookup_status_summary(calls).collect())
 
 
+def test_directory_from_arriving_calls(spark, scratch):
+    """Any order, repeats, a restart and calls of a run that has landed give the directory of the whole history."""
+    from placetier.operators.directory import tiered_directory
+    from placetier.operators.lookups import fetched_ratings
+
+    d = "2025-10-08"
+    # Made-up rows: the landed ratings of 2025-10-07 are replaced by that run's calls; c is rated by them alone.
+    ids = ["a", "a", None, "b", "c", "e"]
+    providers = spark.createDataFrame([(i, f"N{n}", None, None, None, None, d) for n, i in enumerate(ids)], schemas.PROVIDERS)
+    landed = [("a", 5.0, 90, "2025-10-07"), ("b", 4.0, 50, "2025-10-07"), ("b", 3.1, 5, "2025-10-01"), ("e", 4.2, 31, "2025-10-01")]
+    ratings = spark.createDataFrame([(i, r, n, "s", "g", dt.date.fromisoformat(run), "google_places", run) for i, r, n, run in landed], schemas.RATINGS)
+    calls = _calls(spark)
+    feed = f"{scratch}/feed"
+
+    def deliver(*request_ids):
+        for i in request_ids:
+            calls.where(F.col("request_id") == i).coalesce(1).write.mode("append").parquet(feed)
+        return jobs.stream_directory(spark, providers, ratings, d, feed, f"{scratch}/ckpt", f"{scratch}/tables", max_files_per_trigger=1, buckets=4)
+
+    assert norm_rows(deliver(4).collect()) == norm_rows(tiered_directory(providers, ratings, d).collect())
+    found = [deliver(5, 2), deliver(1, 3, 5)][-1]
+    history = ratings.where("run_date != '2025-10-07'")
+    for run in ("2025-10-07", "2025-10-08"):
+        fetched = fetched_ratings(calls, run).withColumn("source", F.lit("google_places")).withColumn("run_date", F.lit(run))
+        history = history.unionByName(fetched)
+    assert norm_rows(found.collect()) == norm_rows(tiered_directory(providers, history, d).collect())
+    tables = jobs.DirectoryStream(providers, ratings, d, "google_places", f"{scratch}/tables", 4)
+    assert sorted(r.request_id for r in tables.rejects().collect()) == [2, 3, 4]
+
+
 def _calls(spark):
     t = dt.datetime(2025, 10, 7, 3, 0)
     # Made-up logged calls, out of time order, with a timeout and a retry.
