@@ -25,15 +25,40 @@ MARKUP = re.compile(r"<<(opt|end|var:\d+)>>|([^\s<>]+)")
 #: Phrases whose every place is reported, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices: label -> template.
+#: Words that a copyright notice's years and holders may take.
+HOLDER = "<<var:20>>"
+#: Notices, and the licences' whole wording: label -> template.
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license <<opt>> version <<end>> 2.0 <<opt>> the license <<end>>",
     "mit": "<<opt>> released <<end>> <<opt>> licensed <<end>> under the mit license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+    "mit-grant": """
+        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
+        (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+        subject to the following conditions:
+        The above copyright notice and this permission notice <<opt>> (including the next paragraph) <<end>> shall be included in all copies or
+        substantial portions of the Software.
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+        MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL <<var:20>> BE LIABLE FOR ANY
+        CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+        SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE""",
+    "bsd": """
+        Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions
+        are met:
+        <<var:1>> Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+        <<var:1>> Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+        documentation and/or other materials provided with the distribution.
+        <<opt>> <<var:1>> Neither the name of <<var:20>> nor the names of its contributors may be used to endorse or promote products derived from
+        this software without specific prior written permission. <<end>>
+        THIS SOFTWARE IS PROVIDED BY <<var:20>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO,
+        THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<var:20>>
+        BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT
+        LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+        THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+        OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE""",
     "gpl-notice": "licensed under the gnu <<opt>> lesser <<end>> general public license <<opt>> version <<var:1>> <<end>>",
     "cc-notice": "licensed under <<opt>> a <<end>> cc by <<opt>> nc <<end>> <<opt>> nd <<end>> <<opt>> sa <<end>> <<var:1>> 0",
-    "copyright-notice": "copyright <<opt>> c <<end>> <<var:6>> all rights reserved",
+    "copyright-notice": f"copyright <<opt>> c <<end>> {HOLDER} all rights reserved",
 }
 
 

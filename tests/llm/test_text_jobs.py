@@ -250,6 +250,46 @@ def test_templates_accept_exactly_their_wordings():
             licences.compile_template(wrong)
 
 
+def wording(label):
+    """A template's text without its markup; replaceable parts hold one made-up holder."""
+    text = re.sub(r"<<(opt|end)>>", "", licences.TEMPLATES[label])
+    return re.sub(r"<<var:(\d+)>>", lambda m: "1." if m[1] == "1" else "Example Holder, Inc.", text)
+
+
+def test_whole_licences_need_their_mandatory_words(spark):
+    scanner = licences.LicenceScanner(licences.PHRASES, licences.TEMPLATES)
+
+    def labels(text):
+        return scanner.scan(text.encode())[3]
+
+    for label in ("mit-grant", "bsd"):
+        text = wording(label)
+        assert label in labels(text)
+        words = text.split()
+        for at in range(1, len(words), 9):
+            if words[at] not in ("1.", "Example", "Holder,", "Inc.") and "Example" not in words[at - 1 : at + 2]:
+                changed = " ".join([*words[:at], "otherwise-not", *words[at + 1 :]])
+                # A changed word within an optional part is no part of it either.
+                assert label not in labels(changed), words[at]
+    first = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files. You may NOT sell it."
+    assert "mit-grant" not in labels(first)
+    assert "copyright-notice" in labels("Copyright (c) 2015, The Regents of the University of California. All rights reserved.")
+
+
+def test_phrases_against_a_plain_search(spark):
+    random = np.random.default_rng(13)
+    parts = ["CC", "by", "cc", "-BY", "general", "Public", "license", "all", "rights", "RESERVED", "é", "reservedé", ",", "\n", "_", "0"]
+    rows = [(i, "".join(str(random.choice(parts)) + str(random.choice([" ", "", ". "])) for _ in range(60))) for i in range(150)]
+    found = by_id(licences.licence_notices(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    for doc_id, text in rows:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        places = {(i, label) for phrase, label in licences.PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()}
+        starts = [i for i, _ in places]
+        r = found[doc_id]
+        assert (r["n_words"], r["n_base"], r["first_word"], r["last_word"]) == (len(words), len(starts), min(starts, default=None), max(starts, default=None))
+        assert r["base_labels"] == ",".join(sorted({label for _, label in places}))
+
+
 def test_quality_on_held_out_rows(spark, nothing):
     random = np.random.default_rng(6)
     words = ["".join(random.choice(list("aeioustrnl"), 5)) for _ in range(300)]
