@@ -25,9 +25,10 @@ from placetier.operators.clusters import connected_components
 THRESHOLD = 0.95
 #: Reference directions: the first vectors by hash of vec_id, at most so many.
 REFERENCES = 16
-#: Vectors of one tile, about, while there are at most MAX_TILES tiles; then tiles grow.
+#: Vectors of one tile, about.
 TILE_ROWS = 4096
-MAX_TILES = 2048
+#: Tiles whose angles are compared with each other in one task.
+TILES_PER_BLOCK = 512
 #: Rows compared at once within a task.
 BLOCK_ROWS = 2048
 
@@ -70,7 +71,6 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def tile_vectors(vectors: DataFrame) -> DataFrame:
     """``vectors`` (node, embedding, copies) with dims, tile and their angles to the reference directions."""
-    rows = vectors.count()
     chosen = vectors.orderBy(F.xxhash64("node"), "node").limit(REFERENCES).toArrow()["embedding"]
     references: dict[int, np.ndarray] = {}
     for dims in {len(v) for v in chosen}:
@@ -93,27 +93,42 @@ def tile_vectors(vectors: DataFrame) -> DataFrame:
 
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema)
     measured = stored(vectors.mapInArrow(measure, f"{columns}, dims int, cell int, angles array<double>"), "vector-angles")
-    cells = measured.groupBy("dims", "cell").agg(F.ceil(F.count(F.lit(1)) / max(TILE_ROWS, rows // MAX_TILES)).alias("tiles"))
+    cells = measured.groupBy("dims", "cell").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("tiles"))
     part = F.pmod(F.xxhash64("node"), F.col("tiles"))
     return measured.join(cells, ["dims", "cell"]).withColumn("tile", F.format_string("%d-%d-%d", "dims", "cell", part)).drop("cell", "tiles")
 
 
-def tile_pairs(tiled: DataFrame, threshold: float) -> list[tuple[int, str, bool]]:
-    """(pair, tile, whether it is the pair's first tile) for all pairs of tiles that may hold similar vectors.
+def tile_pairs(tiled: DataFrame, threshold: float) -> DataFrame:
+    """(left, right, tile, first) for all pairs of tiles that may hold similar vectors, one row for each of the two.
 
-    There are at most about MAX_TILES tiles, so their angles fit the driver.
+    ``first``: whether ``tile`` is the left one; a tile paired with itself has one row. Tiles are dealt to blocks by hash, and every two blocks meet in a task.
     """
-    bounds = [f(F.col("angles")[i]).alias(f"{n}{i}") for n, f in (("low", F.min), ("high", F.max)) for i in range(REFERENCES)]
-    tiles = tiled.groupBy("dims", "tile").agg(*bounds).orderBy("tile").collect()
-    angles = np.array([list(t)[2:] for t in tiles], "f8").reshape(len(tiles), 2, REFERENCES)
-    dims = np.array([t["dims"] for t in tiles])
-    pairs: list[tuple[int, str, bool]] = []
-    for i, (low, high) in enumerate(angles):
-        gap = np.maximum(angles[i:, 0] - high, low - angles[i:, 1]).max(axis=1)
-        for j in np.flatnonzero((gap <= acos(threshold) + 1e-6) & (dims[i:] == dims[i])) + i:
-            pair = i * len(tiles) + int(j)
-            pairs += [(pair, tiles[i]["tile"], True)] + [(pair, tiles[j]["tile"], False)] * int(i != j)
-    return pairs
+    low, high = (F.array(*[f(F.col("angles")[i]) for i in range(REFERENCES)]) for f in (F.min, F.max))
+    tiles = stored(tiled.groupBy("dims", "tile").agg(low.alias("low"), high.alias("high")), "vector-tile-bounds")
+    blocks = -(-tiles.count() // TILES_PER_BLOCK)
+    own = F.pmod(F.xxhash64("tile"), F.lit(max(blocks, 1))).cast("int")
+    meets = F.transform(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1)), lambda b: F.struct(F.least(b, own).alias("a"), F.greatest(b, own).alias("b")))
+    dealt = tiles.select("dims", "tile", "low", "high", own.alias("own"), F.explode(meets).alias("meet")).select("*", "meet.a", "meet.b").drop("meet")
+
+    def match(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        low, high = (_matrix(group[c].combine_chunks()) for c in ("low", "high"))
+        dims, own, a, b = (group[c].to_numpy() for c in ("dims", "own", "a", "b"))
+        left, right = np.flatnonzero(own == a), np.flatnonzero(own == b)
+        pairs = [np.zeros((2, 0), "i8")]
+        for i in left:
+            others = right[right >= i] if a[0] == b[0] else right
+            gap = np.maximum(low[others] - high[i], low[i] - high[others]).max(axis=1, initial=-np.inf)
+            others = others[(gap <= acos(threshold) + 1e-6) & (dims[others] == dims[i])]
+            pairs.append(np.array([np.full(len(others), i), others]))
+        i, j = np.concatenate(pairs, axis=1).astype("i8")
+        twice = np.concatenate([np.arange(len(i)), np.flatnonzero(i != j)])
+        first = np.arange(len(twice)) < len(i)
+        names = group["tile"].combine_chunks()
+        columns = [names.take(pa.array(x)) for x in (i[twice], j[twice], np.where(first, i[twice], j[twice]))]
+        return pa.table([*columns, pa.array(first)], names=["left", "right", "tile", "first"])
+
+    return dealt.groupBy("a", "b").applyInArrow(match, "left string, right string, tile string, first boolean")
 
 
 def vector_links(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -123,7 +138,7 @@ def vector_links(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     counting the other node's copies. Else: links that join the same groups as all pairs would.
     """
     tiled = stored(tile_vectors(vectors), "vector-tiles")
-    pairs = vectors.sparkSession.createDataFrame(tile_pairs(tiled, threshold), "pair bigint, tile string, first boolean")
+    pairs = stored(tile_pairs(tiled, threshold), "vector-tile-pairs")
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
@@ -151,8 +166,8 @@ def vector_links(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             }
         )
 
-    dealt = tiled.select("tile", "node", "embedding", "copies").join(F.broadcast(pairs), "tile").drop("tile")
-    return stored(dealt.groupBy("pair").applyInArrow(compare, "src bigint, dst bigint, n_links bigint"), "vector-links")
+    dealt = tiled.select("tile", "node", "embedding", "copies").join(pairs, "tile").drop("tile")
+    return stored(dealt.groupBy("left", "right").applyInArrow(compare, "src bigint, dst bigint, n_links bigint"), "vector-links")
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

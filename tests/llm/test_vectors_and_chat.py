@@ -31,7 +31,10 @@ def test_spanning_links_connect_what_all_pairs_connect():
         assert groups(zip(x, y)) == groups(zip(a, b)) and len(x) < 30
 
 
-def test_vector_links(spark):
+@pytest.mark.parametrize("tile_rows, tiles_per_block", [(vectors.TILE_ROWS, vectors.TILES_PER_BLOCK), (5, 4)])
+def test_vector_links(spark, monkeypatch, tile_rows, tiles_per_block):
+    monkeypatch.setattr(vectors, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(vectors, "TILES_PER_BLOCK", tiles_per_block)
     random = np.random.default_rng(7)
     rows = [[float(v) for v in random.normal(size=16)] for _ in range(40)]
     rows += [[v + 0.1 * random.normal() for v in rows[i % 8]] for i in range(60)]
