@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placetier.operators.directory import join_one_per_id
 from placetier.schemas import LOCATION_COLUMNS
 
 
@@ -43,7 +44,5 @@ def latest_location_per_provider(locations: DataFrame) -> DataFrame:
     located = locations.where(
         F.col("provider_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
     ).select("provider_id", "run_date", "place_id", "lat", "lon")
-    newest = located.groupBy("provider_id").agg(F.max("run_date").alias("run_date"))
-    return located.join(newest, ["provider_id", "run_date"]).select(
-        "provider_id", "run_date", "place_id", "lat", "lon"
-    )
+    newest = located.groupBy("provider_id").agg(F.max("run_date").alias("newest_run"))
+    return join_one_per_id(located, newest, "inner").where(F.col("run_date") == F.col("newest_run")).drop("newest_run")

@@ -48,12 +48,12 @@ def run_fetch_ratings(spark: SparkSession, tables_dir: str, run_date: str | None
 @job
 def run_land_ratings_partition(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """History after landing the newest searched run's fetched ratings twice (a rerun)."""
-    wh, inputs = new_warehouse(spark, tables_dir, "land_ratings_partition")
+    wh, inputs = new_warehouse(spark, tables_dir, "land_ratings_partition", copy_history=False)
     d = run_date or tables.newest_run(inputs.search_responses)
     refresh.fetch_ratings_step(wh, inputs.search_responses, d)
     for _ in range(2):
         refresh.land_ratings_step(spark, wh, d)
-    return history.scan_history(spark, wh.ratings_root, schemas.RATINGS)
+    return history.history_with_landings(spark, tables.ratings(spark, tables_dir), wh.ratings_root, schemas.RATINGS)
 
 
 @job
@@ -78,7 +78,7 @@ def run_load_locations_snapshot(spark: SparkSession, tables_dir: str, run_date:
 def run_publish_layer_views(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Register the landed history and the newest run's locations, publish the
     Silver and Gold views, and return the Gold map view."""
-    wh, inputs = new_warehouse(spark, tables_dir, "publish_layer_views")
+    wh, inputs = new_warehouse(spark, tables_dir, "publish_layer_views", copy_history=False)
     d = run_date or tables.newest_run(inputs.providers)
     refresh.register_history_step(spark, wh)
     refresh.land_locations_step(spark, wh, inputs.locations, d)

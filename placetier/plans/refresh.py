@@ -237,6 +237,7 @@ def register_history_step(spark: SparkSession, wh: Warehouse) -> DataFrame:
     in which they replace the base rows of the same (source, run_date).
     """
     catalog.ensure_layers(spark, wh.root, wh.layers)
+    files.make_folder(spark, wh.ratings_root)
     if wh.base_history is None:
         return history.register_history_table(
             spark, wh.table("bronze", "ratings_ext"), wh.ratings_root, schemas.RATINGS_FILE, fmt=wh.history_format
