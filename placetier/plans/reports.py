@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from placetier.operators import directory, reports
+from placetier.operators.nearest import nearest_gold_provider
 from placetier.session import job
 from placetier.sources import tables
 
@@ -76,3 +77,9 @@ def run_category_rating_stats(spark: SparkSession, tables_dir: str, run_date: st
 def run_approx_rating_quantiles(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Approximate rating deciles per category of the newest directory."""
     return reports.approx_rating_quantiles(_newest_directory(spark, tables_dir, run_date))
+
+
+@job
+def run_nearest_gold_provider(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """For every located listing of the newest run below Gold, the nearest Gold provider of its category."""
+    return nearest_gold_provider(_newest_map(spark, tables_dir, run_date))
