@@ -151,25 +151,6 @@ def sample_providers_for_audit(providers: DataFrame, run_date: str, per_category
     )
 
 
-def fill_contacts_all_runs(providers: DataFrame, contacts: DataFrame) -> DataFrame:
-    """``fill_missing_contacts`` for every run at once (join on id and run)."""
-    found = (
-        contacts.where(F.col("provider_id").isNotNull())
-        .groupBy("provider_id", "run_date")
-        .agg(F.min("website").alias("_found_website"), F.min("phone").alias("_found_phone"))
-    )
-    joined = providers.join(found, ["provider_id", "run_date"], "left")
-
-    def fill(own: str, found_col: str):
-        missing = F.col(own).isNull() | (F.col(own) == "")
-        return F.when(missing, F.coalesce(F.col(found_col), F.col(own))).otherwise(F.col(own)).alias(own)
-
-    return joined.select(
-        "provider_id", "display_name", "category", fill("website", "_found_website"),
-        fill("phone", "_found_phone"), "city", "run_date",
-    )
-
-
 def contact_fill_coverage(providers: DataFrame, contacts: DataFrame) -> DataFrame:
     """Per run: list rows missing phone or website before and after the fill (one pass)."""
     found = (

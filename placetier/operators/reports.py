@@ -74,7 +74,7 @@ def top_rated_within_radius(map_rows: DataFrame, top_n: int = 5) -> DataFrame:
 
 def geo_grid_density(map_rows: DataFrame, cell_deg: float = 0.1) -> DataFrame:
     """Located map rows per grid cell: rows, Gold rows and distinct providers."""
-    per = round(1.0 / cell_deg)
+    per = 1.0 / cell_deg
     located = map_rows.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     return located.groupBy(
         (F.floor(F.col("lat") * per) / per).alias("cell_lat"),
