@@ -2,10 +2,9 @@
 
 A passage repeats if its ``width`` bytes also start somewhere else. Equal passages hold the same
 smallest hash of short byte strings, so that hash brings them to the same shard: each text is cut
-into segments of neighbouring starts that share their smallest hash. Segments that occur nowhere
-else are dropped at once, and segments that occur in full elsewhere repeat as a whole. What is left
-overlaps only in part; for each shard of it a suffix array with common prefixes tells which
-starts repeat.
+into segments of neighbouring starts that share their smallest hash. Segments whose hash occurs nowhere
+else are dropped at once. For each shard of the others a suffix array with common prefixes tells which
+starts repeat. Of equal segments two take part; what is found in the first holds for all copies.
 """
 
 from __future__ import annotations
@@ -172,31 +171,34 @@ def shared_parts(segments: list[bytes], keys: np.ndarray, width: int) -> tuple[n
     return low, high
 
 
-def partly_repeated(segments: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """Compare segments (row, key, start, n, large) with the same key: (row, start, n) of repeated starts.
+def compared_segments(segments: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Compare segments (row, key, content, first, start, n, large) with the same key.
 
+    Returns the repeated starts of those marked ``first``: (key, content, place, n), with places counted from the segment's start.
     Keys marked ``large`` have more segments than one task should hold: their passages are counted by hash.
     """
-    wanted = segments.groupBy("row").agg(F.collect_list(F.struct("key", "start", "n", "large")).alias("wanted"))
-    kind = texts.schema["row"].dataType.simpleString()
+    wanted = segments.groupBy("row").agg(F.collect_list(F.struct("key", "content", "first", "start", "n", "large")).alias("wanted"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The wanted segments' bytes; for large keys each passage's hash instead."""
+        last = None
         for batch in batches:
-            rows, found = [], []
-            for i, (text, wanted) in enumerate(zip(batch.column("text"), batch.column("wanted").to_pylist())):
+            found = []
+            for row, text, wanted in zip(batch.column("row").to_pylist(), batch.column("text"), batch.column("wanted").to_pylist()):
+                if row == last:  # the join sorts by row, so repeated rows follow each other
+                    continue
+                last = row
                 view = memoryview(text.as_buffer())
                 for s in wanted:
+                    one, at = (s["key"], s["content"], s["first"]), s["start"]
                     if not s["large"]:
-                        found.append((s["key"], s["start"], s["n"], bytes(view[s["start"] : s["start"] + s["n"] + width - 1]), None))
+                        found.append((*one, 0, s["n"], bytes(view[at : at + s["n"] + width - 1]), None))
                     else:
-                        found += [(s["key"], a, 1, None, xxhash.xxh3_128_digest(view[a : a + width])) for a in range(s["start"], s["start"] + s["n"])]
-                    rows += [i] * (len(found) - len(rows))
-            columns = list(zip(*found)) or [[]] * 5
-            types = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+                        found += [(*one, i, 1, None, xxhash.xxh3_128_digest(view[at + i : at + i + width])) for i in range(s["n"])]
+            types = (pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row").take(pa.array(rows, pa.int64())), *(pa.array(c, t) for c, t in zip(columns, types))],
-                names=["row", "key", "start", "n", "bytes", "passage"],
+                [pa.array(c, t) for c, t in zip(list(zip(*found)) or [[]] * len(types), types)],
+                names=["key", "content", "first", "place", "n", "bytes", "passage"],
             )
 
     def compare(group: pa.Table) -> pa.Table:
@@ -205,54 +207,52 @@ def partly_repeated(segments: DataFrame, texts: DataFrame, width: int) -> DataFr
         low, high = shared_parts(segments, group["key"].to_numpy(), width)
         kept = np.flatnonzero(high - low >= width)
         if not len(kept):
-            return group.select(["row", "start", "n"]).slice(0, 0)
-        rows, starts, n = group["row"].take(pa.array(kept)), (group["start"].to_numpy() + low)[kept], (high - low)[kept] - width + 1
+            return group.select(["key", "content", "place", "n"]).slice(0, 0)
+        n = (high - low)[kept] - width + 1
         data = np.frombuffer(b"\0".join(segments[i][low[i] : high[i]] for i in kept) + b"\0", "u1")
         sizes = n + width  # with the byte between
         first = np.cumsum(sizes) - sizes
         segment = np.repeat(np.arange(len(n)), sizes)
         place = np.arange(len(data)) - first[segment]
         marked = repeated_starts(data, (first + sizes - 1)[segment], place < n[segment], width)
+        marked &= group["first"].to_numpy()[kept][segment]
         edges = np.flatnonzero(np.diff(np.concatenate([[False], marked, [False]]).astype("i1")))
         begin, end = edges[::2], edges[1::2]
+        source = kept[segment[begin]]
         return pa.table(
             {
-                "row": rows.take(pa.array(segment[begin])),
-                "start": pa.array((starts[segment[begin]] + place[begin]).astype("i4")),
+                "key": group["key"].take(pa.array(source)),
+                "content": group["content"].take(pa.array(source)),
+                "place": pa.array((low[source] + place[begin]).astype("i4")),
                 "n": pa.array((end - begin).astype("i4")),
             }
         )
 
-    fetched = stored(texts.join(wanted.hint("merge"), "row").mapInArrow(fetch, f"row {kind}, key bigint, start int, n int, bytes binary, passage binary"), "repeats-segments")
+    kind = "key bigint, content bigint, first boolean, place int, n int, bytes binary, passage binary"
+    fetched = stored(texts.join(wanted.hint("merge"), "row").mapInArrow(fetch, kind), "repeats-segments")
     small = fetched.where("passage is null")
     total = small.agg(F.sum(F.col("n") + width)).first()[0] or 0
     shard = F.pmod(F.xxhash64("key"), F.lit(2 * total // SHARD_BYTES + 1))
-    result = small.withColumn("shard", shard).groupBy("shard").applyInArrow(compare, f"row {kind}, start int, n int")
+    result = small.withColumn("shard", shard).groupBy("shard").applyInArrow(compare, "key bigint, content bigint, place int, n int")
     passages = fetched.where("passage is not null")
     repeated = passages.groupBy("key", "passage").agg(F.count(F.lit(1)).alias("times")).where("times > 1").hint("merge")
-    return result.unionByName(passages.join(repeated, ["key", "passage"], "left_semi").select("row", "start", "n"))
+    return result.unionByName(passages.where("first").join(repeated, ["key", "passage"], "left_semi").select("key", "content", "place", "n"))
 
 
 def repeated_passages(texts: DataFrame, width: int = WIDTH) -> DataFrame:
     """(row, start, n): starts in the texts (row, text as bytes) whose ``width`` bytes also start elsewhere."""
     segments = stored(text_segments(texts, width), "repeats")
-    keys = segments.groupBy("key").agg(
-        F.count(F.lit(1)).alias("times"), F.min("content").alias("low"), F.max("content").alias("high"), F.max("twice").alias("twice")
-    )
-    differ = (F.col("twice") | (F.col("low") != F.col("high"))).alias("differ")
-    repeated = stored(keys.where("times > 1 or twice").select("key", differ), "repeats-keys")
-    shared = stored(segments.join(repeated.hint("merge"), "key"), "repeats-shared")
-    # Equal segments count once in a comparison, however many copies there are.
-    contents = shared.groupBy("key", "content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start", "n")).alias("one"), F.max("differ").alias("differ")
-    )
-    contents = stored(contents, "repeats-contents")
-    whole = shared.join(contents.where("copies > 1").select("key", "content").hint("merge"), ["key", "content"], "left_semi")
-    open_keys = contents.where("differ").groupBy("key").agg(
-        F.min("copies").alias("fewest"), (F.sum(F.col("one.n") + width) > SHARD_BYTES).alias("large")
-    )
-    compared = contents.join(open_keys.where("fewest = 1").hint("merge"), "key").select("one.row", "key", "one.start", "one.n", "large")
-    return whole.select("row", "start", "n").unionByName(partly_repeated(compared, texts, width))
+    keys = segments.groupBy("key").agg(F.count(F.lit(1)).alias("times"), F.max("twice").alias("twice"))
+    repeated = stored(keys.where("times > 1 or twice").select("key"), "repeats-keys")
+    shared = stored(segments.join(repeated.hint("merge"), "key").select("row", "key", "start", "n", "content"), "repeats-shared")
+    place = F.struct("row", "start", "n")
+    contents = stored(shared.groupBy("key", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("one"), F.max(place).alias("other")), "repeats-contents")
+    sizes = contents.groupBy("key").agg((F.sum(F.col("one.n") + width) > SHARD_BYTES).alias("large"))
+    two = F.when(F.col("copies") > 1, F.array("one", "other")).otherwise(F.array("one"))
+    compared = contents.join(sizes.hint("merge"), "key").select("key", "content", "large", F.posexplode(two).alias("at", "segment"))
+    found = compared_segments(compared.select("segment.*", "key", "content", "large", (F.col("at") == 0).alias("first")), texts, width)
+    copies = shared.select("row", "key", "content", "start").join(found.hint("merge"), ["key", "content"])
+    return copies.select("row", (F.col("start") + F.col("place")).alias("start"), "n")
 
 
 def without_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:

@@ -229,6 +229,14 @@ def test_repeated_passages_go(spark, nothing, monkeypatch, shard_bytes):
     assert repeats.without_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("shard_bytes", [2 << 20, 2000])
+def test_repeated_rows_repeat_each_other(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
+    rows = [(1, LONG[:700])] * 5 + [(None, LONG[1000:1500])] * 2 + [(2, LONG[2000:2600])]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_bytes"] - r["n_removed"]) for r in found) == [(0, 0)] * 2 + [(1, 0)] * 5 + [(2, len(LONG[2000:2600].encode()))]
+
+
 def test_licence_places(documents, nothing):
     found = by_id(licences.licence_notices(documents))
     notice = found[12]
