@@ -4,7 +4,7 @@ A passage repeats if its ``width`` bytes also start somewhere else. Equal passag
 smallest hash of short byte strings, so that hash brings them to the same shard: each text is cut
 into segments of neighbouring starts that share their smallest hash. Segments whose hash occurs nowhere
 else are dropped at once. For each shard of the others a suffix array with common prefixes tells which
-starts repeat. Of equal segments two take part; what is found in the first holds for all copies.
+starts repeat. Equal segments take part once, with their number; what is found in one holds for all copies.
 """
 
 from __future__ import annotations
@@ -114,10 +114,10 @@ def text_segments(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(cut, f"row {kind}, key bigint, start int, n int, content bigint, twice boolean")
 
 
-def repeated_starts(data: np.ndarray, ends: np.ndarray, own: np.ndarray, width: int) -> np.ndarray:
-    """Which of the ``own`` starts have ``width`` bytes in common with another own start.
+def repeated_starts(data: np.ndarray, ends: np.ndarray, times: np.ndarray, width: int) -> np.ndarray:
+    """Which starts have ``width`` bytes that occur several times.
 
-    ``data`` is the segments' bytes, each followed by one byte that belongs to none; ``ends`` tells for each
+    ``times`` tells how often the bytes from each start occur there, 0 for starts that do not count. ``data`` is the segments' bytes, each followed by one byte that belongs to none; ``ends`` tells for each
     byte where its segment ends.
     """
     text = data.astype("i8") + 2
@@ -125,11 +125,10 @@ def repeated_starts(data: np.ndarray, ends: np.ndarray, own: np.ndarray, width:
     suffixes = suffix_array(np.append(text, 0), 258)[1:]
     shared = common_prefixes(data, ends, suffixes)[suffixes]
     group = np.cumsum(shared < width)
-    ours = own[suffixes]
-    several = np.bincount(group[ours], minlength=group[-1] + 1) > 1
+    several = np.bincount(group, weights=times[suffixes]) > 1
     found = np.zeros(len(data), bool)
-    found[suffixes[ours & several[group]]] = True
-    return found
+    found[suffixes] = several[group]
+    return found & (times > 0)
 
 
 def shared_parts(segments: list[bytes], keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,12 +171,12 @@ def shared_parts(segments: list[bytes], keys: np.ndarray, width: int) -> tuple[n
 
 
 def compared_segments(segments: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """Compare segments (row, key, content, first, start, n, large) with the same key.
+    """Compare segments (row, key, content, copies, start, n, large) with the same key.
 
-    Returns the repeated starts of those marked ``first``: (key, content, place, n), with places counted from the segment's start.
+    Returns their repeated starts: (key, content, place, n), with places counted from the segment's start.
     Keys marked ``large`` have more segments than one task should hold: their passages are counted by hash.
     """
-    wanted = segments.groupBy("row").agg(F.collect_list(F.struct("key", "content", "first", "start", "n", "large")).alias("wanted"))
+    wanted = segments.groupBy("row").agg(F.collect_list(F.struct("key", "content", "copies", "start", "n", "large")).alias("wanted"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The wanted segments' bytes; for large keys each passage's hash instead."""
@@ -190,21 +189,24 @@ def compared_segments(segments: DataFrame, texts: DataFrame, width: int) -> Data
                 last = row
                 view = memoryview(text.as_buffer())
                 for s in wanted:
-                    one, at = (s["key"], s["content"], s["first"]), s["start"]
+                    one, at = (s["key"], s["content"], s["copies"]), s["start"]
                     if not s["large"]:
                         found.append((*one, 0, s["n"], bytes(view[at : at + s["n"] + width - 1]), None))
                     else:
                         found += [(*one, i, 1, None, xxhash.xxh3_128_digest(view[at + i : at + i + width])) for i in range(s["n"])]
-            types = (pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(list(zip(*found)) or [[]] * len(types), types)],
-                names=["key", "content", "first", "place", "n", "bytes", "passage"],
+                names=["key", "content", "copies", "place", "n", "bytes", "passage"],
             )
 
     def compare(group: pa.Table) -> pa.Table:
         """Repeated starts of one shard, as stretches."""
         segments = group["bytes"].to_pylist()
         low, high = shared_parts(segments, group["key"].to_numpy(), width)
+        copies = group["copies"].to_numpy()
+        low = np.where(copies > 1, 0, low)
+        high = np.where(copies > 1, np.fromiter(map(len, segments), "i8", len(segments)), high)
         kept = np.flatnonzero(high - low >= width)
         if not len(kept):
             return group.select(["key", "content", "place", "n"]).slice(0, 0)
@@ -214,8 +216,8 @@ def compared_segments(segments: DataFrame, texts: DataFrame, width: int) -> Data
         first = np.cumsum(sizes) - sizes
         segment = np.repeat(np.arange(len(n)), sizes)
         place = np.arange(len(data)) - first[segment]
-        marked = repeated_starts(data, (first + sizes - 1)[segment], place < n[segment], width)
-        marked &= group["first"].to_numpy()[kept][segment]
+        times = np.where(place < n[segment], copies[kept][segment], 0)
+        marked = repeated_starts(data, (first + sizes - 1)[segment], times, width)
         edges = np.flatnonzero(np.diff(np.concatenate([[False], marked, [False]]).astype("i1")))
         begin, end = edges[::2], edges[1::2]
         source = kept[segment[begin]]
@@ -228,15 +230,15 @@ def compared_segments(segments: DataFrame, texts: DataFrame, width: int) -> Data
             }
         )
 
-    kind = "key bigint, content bigint, first boolean, place int, n int, bytes binary, passage binary"
+    kind = "key bigint, content bigint, copies bigint, place int, n int, bytes binary, passage binary"
     fetched = stored(texts.join(wanted.hint("merge"), "row").mapInArrow(fetch, kind), "repeats-segments")
     small = fetched.where("passage is null")
     total = small.agg(F.sum(F.col("n") + width)).first()[0] or 0
     shard = F.pmod(F.xxhash64("key"), F.lit(2 * total // SHARD_BYTES + 1))
     result = small.withColumn("shard", shard).groupBy("shard").applyInArrow(compare, "key bigint, content bigint, place int, n int")
     passages = fetched.where("passage is not null")
-    repeated = passages.groupBy("key", "passage").agg(F.count(F.lit(1)).alias("times")).where("times > 1").hint("merge")
-    return result.unionByName(passages.where("first").join(repeated, ["key", "passage"], "left_semi").select("key", "content", "place", "n"))
+    repeated = passages.groupBy("key", "passage").agg(F.sum("copies").alias("times")).where("times > 1").hint("merge")
+    return result.unionByName(passages.join(repeated, ["key", "passage"], "left_semi").select("key", "content", "place", "n"))
 
 
 def repeated_passages(texts: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -245,12 +247,11 @@ def repeated_passages(texts: DataFrame, width: int = WIDTH) -> DataFrame:
     keys = segments.groupBy("key").agg(F.count(F.lit(1)).alias("times"), F.max("twice").alias("twice"))
     repeated = stored(keys.where("times > 1 or twice").select("key"), "repeats-keys")
     shared = stored(segments.join(repeated.hint("merge"), "key").select("row", "key", "start", "n", "content"), "repeats-shared")
-    place = F.struct("row", "start", "n")
-    contents = stored(shared.groupBy("key", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("one"), F.max(place).alias("other")), "repeats-contents")
+    one = F.min(F.struct("row", "start", "n")).alias("one")
+    contents = stored(shared.groupBy("key", "content").agg(F.count(F.lit(1)).alias("copies"), one), "repeats-contents")
     sizes = contents.groupBy("key").agg((F.sum(F.col("one.n") + width) > SHARD_BYTES).alias("large"))
-    two = F.when(F.col("copies") > 1, F.array("one", "other")).otherwise(F.array("one"))
-    compared = contents.join(sizes.hint("merge"), "key").select("key", "content", "large", F.posexplode(two).alias("at", "segment"))
-    found = compared_segments(compared.select("segment.*", "key", "content", "large", (F.col("at") == 0).alias("first")), texts, width)
+    compared = contents.join(sizes.hint("merge"), "key").select("one.*", "key", "content", "copies", "large")
+    found = compared_segments(compared, texts, width)
     copies = shared.select("row", "key", "content", "start").join(found.hint("merge"), ["key", "content"])
     return copies.select("row", (F.col("start") + F.col("place")).alias("start"), "n")
 
