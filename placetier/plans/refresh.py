@@ -2,7 +2,8 @@
 
 Folder layout under a warehouse root (any Hadoop-compatible path):
 
-    data/bronze/<d>/ratings.csv                      the run's fetched ratings file
+    data/bronze/<d>/ratings.csv/                     the run's fetched ratings (CSV files, one unless there are many rows)
+    data/bronze/<d>/locations.csv/                   the run's fetched locations, where details calls are logged
     reports/lookup_rejects/run_date=<d>/             calls that found no match or failed
     bronze/ratings/source=<s>/run_date=<d>/          landed ratings history (CSV)
     bronze/locations/source=<s>/run_date=<d>/        landed details locations (CSV)
@@ -185,11 +186,12 @@ def write_ratings_file(df: DataFrame, file_path: str) -> DataFrame:
 
 
 def fetch_ratings_step(wh: Warehouse, calls: DataFrame, run_date: str) -> DataFrame:
-    """Turn a run's logged calls into its ratings file and a rejects report.
+    """Turn a run's logged calls into its ratings files and a rejects report.
 
-    The calls are parsed once and stored; the ratings file and the rejects
+    The calls are parsed once and stored; the ratings and the rejects
     report are both derived from that stored copy.
     """
+    spark = calls.sparkSession
     run_calls = calls.where(F.col("run_date") == F.lit(run_date))
     stored = files.write_parquet_replacing(
         parse_calls(run_calls), wh.calls_path(run_date)
@@ -198,11 +200,12 @@ def fetch_ratings_step(wh: Warehouse, calls: DataFrame, run_date: str) -> DataFr
     files.write_parquet_replacing(rejects, wh.rejects_path(run_date))
     outcomes = {r["status"]: r["calls"] for r in stored.groupBy("status").agg(F.count(F.lit(1)).alias("calls")).collect()}
     log.info("run %s lookups: %s; rejects at %s", run_date, outcomes, wh.rejects_path(run_date))
-    return write_ratings_file(ratings_from_parsed(stored, run_date, RATING_SOURCE), wh.day_ratings_file(run_date))
+    ratings = ratings_from_parsed(stored, run_date, RATING_SOURCE).select(*schemas.RATINGS_FILE_COLUMNS)
+    return files.read_csv(spark, files.write_csv_replacing(ratings, wh.day_ratings_file(run_date)), schemas.RATINGS_FILE)
 
 
 def fetch_details_step(wh: Warehouse, calls: DataFrame, run_date: str) -> DataFrame:
-    """Turn a run's logged details calls into its locations file, and report the failed ones.
+    """Turn a run's logged details calls into its locations files, and report the failed ones.
 
     Returns the found places with their contacts. The calls are parsed once and stored.
     """
@@ -214,7 +217,7 @@ def fetch_details_step(wh: Warehouse, calls: DataFrame, run_date: str) -> DataFr
     report = files.write_parquet_replacing(failed, wh.path("reports", "details_rejects", f"run_date={run_date}"))
     log.info("run %s: %d details calls failed", run_date, report.count())
     found = places_found(stored, run_date)
-    files.export_single_csv(found.select(*schemas.LOCATION_COLUMNS), wh.path("data", "bronze", run_date, "locations.csv"))
+    files.write_csv_replacing(found.select(*schemas.LOCATION_COLUMNS), wh.path("data", "bronze", run_date, "locations.csv"))
     return found
 
 
@@ -246,12 +249,14 @@ def register_history_step(spark: SparkSession, wh: Warehouse) -> DataFrame:
         spark, wh.table("bronze", "ratings_landed"), wh.ratings_root, schemas.RATINGS_FILE, fmt=wh.history_format
     )
     catalog.register_parquet_table(spark, wh.table("bronze", "ratings_base"), wh.base_history)
+    partitions = history.store_landed_partitions(spark, wh.ratings_root)
+    catalog.register_parquet_table(spark, wh.table("bronze", "ratings_landed_partitions"), partitions)
     return history.register_history_view(
         spark,
         wh.table("bronze", "ratings_ext"),
         wh.table("bronze", "ratings_base"),
         wh.table("bronze", "ratings_landed"),
-        history.landed_partitions(spark, wh.ratings_root),
+        wh.table("bronze", "ratings_landed_partitions"),
         [f.name for f in schemas.RATINGS.fields],
     )
 

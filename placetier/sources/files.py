@@ -281,6 +281,17 @@ def write_parquet_replacing(df: DataFrame, target: str, partition_by: list[str]
     return spark.read.parquet(target)
 
 
+def write_csv_replacing(df: DataFrame, target: str) -> str:
+    """Write ``df`` as headered CSV files in the folder ``target``, replacing what was there once all are complete.
+
+    There are as many files as the size of the rows asks for, and one with only the header if there are none.
+    """
+    staged = staging_path(target)
+    write_csv(df.hint("rebalance"), staged)
+    replace_folder(df.sparkSession, staged, target)
+    return target
+
+
 def csv_header(spark: SparkSession, path: str) -> tuple[str, ...] | None:
     """Column names of one CSV file; None for an empty file. Reads only the file's beginning."""
     jvm = spark.sparkContext._jvm

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from placetier import schemas
 from placetier.operators.ranking import latest_ratings, numbered, rank_by_recency
-from placetier.sources import catalog, files, tables
+from placetier.sources import catalog, files, history, tables
 
 from .helpers import norm_rows
 
@@ -41,6 +41,47 @@ def test_any_text_comes_back_from_csv(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=lambda r: int(r[0])) == [(str(i), v, "end") for i, v in enumerate(values)]
 
 
+def test_large_tables_become_several_csv_files(spark, scratch):
+    target, schema = f"{scratch}/day/ratings.csv", schemas.columns("x bigint, t string")
+    rows = spark.range(20000).select(F.col("id").alias("x"), F.lit("a, b").alias("t"))
+    files.export_single_csv(rows.limit(3), target)
+    sizes = {f"spark.sql.adaptive.{k}": "20000" for k in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        files.write_csv_replacing(rows, target)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(files.list_files(spark, target)) > 1
+    assert norm_rows(files.read_csv(spark, target, schema).collect()) == norm_rows(rows.collect())
+    files.write_csv_replacing(rows.where("x < 0"), target)
+    (only,) = files.list_files(spark, target)
+    assert files.read_text(spark, only).strip() == "x,t"
+    assert files.read_csv(spark, target, schema).count() == 0
+
+
+def test_landed_partitions_replace_those_of_the_base_history(spark, scratch):
+    def rows(*values):
+        return spark.createDataFrame(list(values), "x bigint, source string, run_date string")
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS overlay LOCATION '{scratch}/overlay'")
+    files.write_parquet(rows((1, "a", "d1"), (2, "a", "d2"), (3, None, "d1"), (4, "b", "d1"), (5, "b", "d2")), f"{scratch}/base")
+    catalog.register_parquet_table(spark, "overlay.base", f"{scratch}/base")
+    root = f"{scratch}/landed"
+    seen = []
+    for landing in (None, ("a", "d1", rows((10, "a", "d1"), (10, "a", "d1"))), ("b", "d2", rows().where("false"))):
+        if landing:
+            history.land_partition(landing[2], root, *landing[:2], ["x"])
+        files.make_folder(spark, root)
+        history.register_history_table(spark, "overlay.landed", root, schemas.columns("x bigint"))
+        catalog.register_parquet_table(spark, "overlay.parts", history.store_landed_partitions(spark, root))
+        view = history.register_history_view(spark, "overlay.all", "overlay.base", "overlay.landed", "overlay.parts", ["x", "source", "run_date"])
+        seen.append(sorted(r.x for r in view.collect()))
+    assert seen == [[1, 2, 3, 4, 5], [2, 3, 4, 5, 10, 10], [2, 3, 4, 10, 10]]
+
+
 def test_readers_follow_the_manifest(spark, scratch):
     schema = schemas.columns("x bigint, t string")
 
