@@ -10,19 +10,20 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Stretches up to this length are handled without arrays.
+FEW = 32
 
-def _places(symbols: np.ndarray, next_seat: np.ndarray) -> np.ndarray:
-    """Seats for ``symbols`` in turn: the next free ones of each symbol, which ``next_seat`` counts on."""
+
+def _seat(seats: np.ndarray, suffixes: np.ndarray, symbols: np.ndarray, next_seat: np.ndarray) -> None:
+    """Give ``suffixes`` in turn the next free seats of their first ``symbols``, which ``next_seat`` counts on."""
     order = np.argsort(symbols, kind="stable")
     found = symbols[order]
     new = np.ones(len(found), bool)
     new[1:] = found[1:] != found[:-1]
     starts = np.flatnonzero(new)
     counts = np.diff(np.append(starts, len(found)))
-    seats = np.empty(len(symbols), "i8")
-    seats[order] = np.repeat(next_seat[found[starts]] - starts, counts) + np.arange(len(found))
+    seats[np.repeat(next_seat[found[starts]] - starts, counts) + np.arange(len(found))] = suffixes[order]
     next_seat[found[starts]] += counts
-    return seats
 
 
 def _induce(text: np.ndarray, induced: np.ndarray, seeds: np.ndarray, size: int) -> np.ndarray:
@@ -34,20 +35,28 @@ def _induce(text: np.ndarray, induced: np.ndarray, seeds: np.ndarray, size: int)
     n_induced = np.bincount(text[induced], minlength=size)
     n_seeds = np.bincount(text[seeds], minlength=size)
     first = np.cumsum(n_induced + n_seeds) - n_induced - n_seeds
-    seats = np.full(int(n_induced.sum() + n_seeds.sum()), -1, "i8")
-    seats[_places(text[seeds], first + n_induced)] = seeds
+    seats = np.full(int(n_induced.sum() + n_seeds.sum()), -1, "i4")
+    _seat(seats, seeds, text[seeds], first + n_induced)
+    # For each suffix the symbol before it; ``size`` if the suffix that starts there is not induced.
+    previous = np.full(len(text), size, text.dtype)
+    np.copyto(previous[1:], text[:-1], where=induced[:-1])
     next_seat, at, reach = first.copy(), 0, 1024
     while at < len(seats):
         ahead = seats[at : at + reach]
-        free = np.flatnonzero(ahead < 0)
-        stop = int(free[0]) if len(free) else len(ahead)
-        reach = 1024 if len(free) else 2 * reach
-        before = ahead[:stop] - 1
-        before = before[before >= 0]
-        before = before[induced[before]]
-        if len(before):
-            seats[_places(text[before], next_seat)] = before
+        stop = int((ahead < 0).argmax()) or len(ahead)  # the first seat is always taken
+        reach = 2 * reach if stop == reach else 1024
         at += stop
+        if stop <= FEW:  # periodic text goes on suffix by suffix
+            for suffix in ahead[:stop].tolist():
+                symbol = previous[suffix]
+                if symbol != size:
+                    seats[next_seat[symbol]] = suffix - 1
+                    next_seat[symbol] += 1
+            continue
+        symbols = previous[ahead[:stop]]
+        kept = np.flatnonzero(symbols != size)
+        if len(kept):
+            _seat(seats, ahead[kept] - 1, symbols[kept], next_seat)
     return seats
 
 
@@ -69,7 +78,7 @@ def suffix_array(text: np.ndarray, size: int) -> np.ndarray:
     n = len(text)
     if n == 1:
         return np.zeros(1, "i8")
-    text = text.astype("u2" if size <= 1 << 16 else "i4")  # numpy sorts 16-bit integers in linear time
+    text = text.astype("u2" if size < 1 << 16 else "i4")  # numpy sorts 16-bit integers in linear time
     # Where two neighbours are equal, the next unequal pair decides.
     unequal = np.flatnonzero(text[:-1] != text[1:])
     decides = unequal[np.searchsorted(unequal, np.arange(n - 1))]

@@ -16,6 +16,14 @@ def test_suffix_arrays():
         assert suffix_array(text, 6).tolist() == sorted(range(len(text)), key=lambda i: tuple(text[i:]))
 
 
+def test_suffix_arrays_of_periodic_text():
+    rng = np.random.default_rng(3)
+    for period in (1, 2, 7, 40):
+        unit = rng.integers(1, 5, period)
+        text = np.concatenate([np.tile(unit, 300 // period), rng.integers(1, 5, 200), np.tile(unit, 200 // period), [0]])
+        assert suffix_array(text, 6).tolist() == sorted(range(len(text)), key=lambda i: tuple(text[i:]))
+
+
 def test_spanning_links_connect_what_all_pairs_connect():
     random = np.random.default_rng(1)
     for _ in range(50):
