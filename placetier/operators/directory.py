@@ -29,15 +29,18 @@ def with_tier(directory: DataFrame) -> DataFrame:
     return directory.withColumn("tier", tier(F.col("rating"), F.col("reviews_count")))
 
 
-def join_one_per_id(listed: DataFrame, found: DataFrame, how: str = "left") -> DataFrame:
-    """Join of list rows to a table aggregated to one row per provider_id, by default a left join.
+def join_one_per_id(listed: DataFrame, found: DataFrame, how: str = "left", keys: tuple[str, ...] = ("provider_id",)) -> DataFrame:
+    """Join of list rows to a table aggregated to one row per provider_id (or other ``keys``), by default a left join.
 
     An aggregated table is already spread by id, and Spark cannot split a hot id's rows in a join
     that reuses this. With a hash of the id as second key, both sides are shuffled for the join and it can.
     """
-    other = found.withColumnRenamed("provider_id", "_id")
-    same = (F.col("provider_id") == F.col("_id")) & (F.xxhash64("provider_id") == F.xxhash64("_id"))
-    return listed.join(other, same, how).drop("_id")
+    theirs = [f"_found_{k}" for k in keys]
+    other = found.withColumnsRenamed(dict(zip(keys, theirs)))
+    same = F.xxhash64(*keys) == F.xxhash64(*theirs)
+    for mine, other_key in zip(keys, theirs):
+        same &= F.col(mine) == F.col(other_key)
+    return listed.join(other, same, how).drop(*theirs)
 
 
 def tiered_directory(providers: DataFrame, ratings: DataFrame, run_date: str) -> DataFrame:

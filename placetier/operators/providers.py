@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetier.functions.text import is_blank
+from placetier.operators.directory import join_one_per_id
 
 ATTRIBUTES = ["display_name", "category", "website", "phone", "city"]
 
@@ -85,9 +86,8 @@ def merge_provider_list(current: DataFrame | None, run_list: DataFrame) -> DataF
     if current is not None:
         rows = rows.unionByName(current.withColumn("_merged", F.lit(False)))
     newest = rows.groupBy("provider_id").agg(F.max(F.struct("last_seen_run", "_merged")).alias("_newest"))
-    return rows.join(newest.select("provider_id", "_newest.*"), ["provider_id", "last_seen_run", "_merged"]).select(
-        "provider_id", *ATTRIBUTES, "last_seen_run"
-    )
+    current_rows = F.struct("last_seen_run", "_merged") == F.col("_newest")
+    return join_one_per_id(rows, newest, "inner").where(current_rows).select("provider_id", *ATTRIBUTES, "last_seen_run")
 
 
 def providers_history_scd2(providers: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def contact_fill_coverage(providers: DataFrame, contacts: DataFrame) -> DataFram
         .groupBy("provider_id", "run_date")
         .agg(F.min("website").alias("_found_website"), F.min("phone").alias("_found_phone"))
     )
-    joined = providers.join(found, ["provider_id", "run_date"], "left")
+    joined = join_one_per_id(providers, found, keys=("provider_id", "run_date"))
 
     def missing(c):
         return c.isNull() | (c == "")

@@ -58,6 +58,12 @@ def test_history_reports(listed, rated):
     check(history.orphan_ratings(listed, rated), ("x", 1, None), ("d", 2, day("2024-02-13")))
     check(history.places_shared_by_providers(rated), ("g1", 2, 3, day(R2)))
     check(history.late_landings_report(rated), ("gp", R1, 3, 0, None, 0), ("gp", R2, 6, 2, 2, 1), ("bf", R2, 1, 0, None, 1))
+    check(
+        history.tier_history(listed, rated),
+        (R1, "a", 4.0, 40, "Gold"), (R1, "b", None, None, "Bronze"), (R1, "c", None, None, "Bronze"),
+        (R2, "a", 2.0, 50, "Bronze"), (R2, "b", None, None, "Bronze"), (R2, "e", None, None, "Bronze"),
+    )
+    check(history.tier_mix_by_run(listed, rated), (R1, "Gold", 1, 1), (R1, "Bronze", 2, 0), (R2, "Bronze", 3, 1))
     _, bad = history.split_bad_ratings(rated)
     check(bad.select("provider_id", "reason"), (None, "no_provider"), ("x", "bad_rating"), ("c", "bad_count"), ("d", "no_date"), ("d", "future_fetch"))
 
@@ -82,6 +88,13 @@ def test_list_reports(listed):
     check(lookups.repeated_search_queries(listed), (R1, "A Ely MN", 2, 1))
 
 
+def test_run_reports(spark, listed, rated, located):
+    found = [("a", "g1", "w", None, R1), ("b", "g1", None, "p", R2), (None, "g1", "w", "p", R1), ("c", "g1", "w", "p", R2)]
+    contacts = spark.createDataFrame(found, schemas.PLACE_CONTACTS)
+    check(providers.contact_fill_coverage(listed, contacts), (R1, 5, 5, 5, 5, 3), (R2, 5, 5, 5, 3, 5))
+    check(providers.run_coverage_report(listed, rated, located, contacts, "gp"), (R1, 5, 3, 3, 4, 2), (R2, 5, 3, 6, 2, 2))
+
+
 def test_location_reports(located):
     check(locations.location_fanout_report(located), (R1, "a", 3, 2))
     check(locations.latest_location_per_provider(located), ("a", R2, "g9", 46.0, -93.0), ("c", R2, "g4", 95.0, 1.0))
@@ -101,6 +114,8 @@ def test_call_reports(spark):
     ]
     calls = spark.createDataFrame(rows, schemas.SEARCH_RESPONSES)
     check(lookups.search_name_mismatch(calls), (2, "b", R1, "Birch Ely MN", "Oak"), (4, None, R1, "Cedar Ely MN", None))
+    none = (None,) * 3
+    check(lookups.search_hit_candidates(calls), (1, 1, "g", " ASH gym ", None, *none), (2, 1, "g", "Oak", None, *none), (4, 1, "g", None, 4.0, *none))
     check(lookups.lookup_retry_report(calls), (R1, "b", "Birch Ely MN", 2, "error", "ok"))
     check(lookups.lookup_rejects(calls, R1), (3, "b", "Birch Ely MN", "error"), (5, None, "Elm MN", "no_match"))
 
@@ -111,6 +126,8 @@ def test_map_reports(spark):
     table = spark.createDataFrame(rows, schemas.PROVIDER_MAP)
     check(reports.tier_counts_by_category(table), ("x", "Gold", 1), ("x", "Silver", 1), ("X", "Gold", 1), (None, "Bronze", 1))
     check(reports.radius_summary_by_tier(table), ("Gold", 2, 0, 0), ("Silver", 0, 1, 0), ("Bronze", 0, 0, 1))
+    check(reports.nearest_providers_by_category(table), ("x", 1, "p", "n", "Gold", 3.0), ("x", 2, "p", "n", "Silver", 40.0), ("X", 1, "q", "n", "Gold", 35.0))
+    check(reports.top_rated_within_radius(table), ("x", 1, "p", "n", 4.0, 1), ("X", 1, "q", "n", 4.0, 1))
     check(reports.distance_bands(table), (0.0, 1, 1), (35.0, 1, 1), (40.0, 1, 0), (None, 1, 0))
     check(reports.geo_grid_density(table), (44.9, -93.3, 2, 1, 1), (45.0, -93.3, 1, 1, 1))
     check(reports.geo_grid_density(table, 0.3).select("rows", "providers"), (2, 1), (1, 1))
