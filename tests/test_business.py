@@ -4,6 +4,7 @@ import datetime as dt
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from placetier import schemas
 from placetier.operators import business
@@ -89,3 +90,22 @@ def test_names_with_few_words_in_common(spark):
     calls = spark.createDataFrame([(1, "p1", "d", "q", None, 200, f'{{"places": [{places}]}}')], schemas.SEARCH_RESPONSES)
     found = {(r[0], r[1], r[2], round(r[3], 9), r[4], round(r[5], 9)) for r in business.wrong_hit_candidates(ratings, providers, calls).collect()}
     assert found == plain_wrong_hits(links, names, hits)
+
+
+def test_long_names_are_compared_too(spark):
+    """Names on either side of the length up to which sets of words are looked up."""
+    words = [f"w{i}" for i in range(14)]
+    names = [("p1", " ".join(words[:12])), ("p2", " ".join(words[3:9])), ("p3", "w1 x"), ("p4", " ".join(words[5:14])), ("p4", "w2 y")]
+    hits = [("g", " ".join(words[2:13])), ("h", "w1 w2 z"), ("k", " ".join([*words[:7], "z"]))]
+    links = [(p, g) for p in ("p1", "p2", "p3", "p4") for g in "ghk"]
+    spark_names = spark.createDataFrame(names, "provider_id string, name string").select("provider_id", business.name_words(F.col("name")).alias("words"))
+    spark_hits = spark.createDataFrame(hits, "places_id string, name string").select("places_id", business.name_words(F.col("name")).alias("words"))
+    found = business.name_overlaps(spark.createDataFrame(links, "provider_id string, places_id string"), spark_hits, spark_names).collect()
+    expected = {(g, p): max(overlap(a, b) for h, a in hits if h == g for q, b in names if q == p) for p, g in links}
+    assert {(r.places_id, r.provider_id): r.score for r in found} == {k: v for k, v in expected.items() if v}
+
+
+def test_bodies_are_parsed_once_for_their_hits(spark, sf0001):
+    plan = search_hit_candidates(tables.search_responses(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    parsing = [line.lstrip(" :+-") for line in plan.splitlines() if "parsejson" in line.lower()]
+    assert parsing and not any(line.startswith("Filter") for line in parsing)
