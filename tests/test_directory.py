@@ -7,6 +7,7 @@ import pytest
 from placetier import schemas
 from placetier.operators import directory
 from placetier.operators.ranking import latest_ratings, latest_ratings_by_run, ratings_as_of
+from placetier.sources import files
 
 D = "2024-01-02"
 
@@ -167,3 +168,16 @@ def test_fill_missing_contacts(spark):
     out = directory.fill_missing_contacts(providers, contacts, D).collect()
     assert [(r.website, r.phone) for r in out if r.provider_id == "a1"] == [("https://a.example", "556"), (" ", "555")]
     assert [(r.website, r.phone) for r in out if r.provider_id is None] == [(None, None)]
+
+
+def test_the_one_file_export_moves_list_rows_and_located_rows_not_their_pairs(spark, scratch):
+    # Made-up run in which one id has 60 list rows and 50 places.
+    listed = spark.range(61).selectExpr("if(id < 60, 'p', 'q') as provider_id", "cast(id as string) as display_name", *["cast(null as string) as " + c for c in ("category", "website", "phone")], "4.5D as rating", "40L as reviews_count", "'Gold' as tier")
+    geo = spark.range(50).selectExpr("'p' as provider_id", "44D as lat", "-93D + id / 1000 as lon", "cast(id as double) as distance_mi")
+    rows = directory.gathered_map(listed, geo)
+    assert rows.rdd.getNumPartitions() == 1
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Repartition")
+    path = files.export_single_csv(rows, f"{scratch}/map.csv", gathered=True)
+    found = files.read_csv(spark, path, schemas.PROVIDER_MAP)
+    assert found.count() == 3001 and not found.exceptAll(directory.add_map_columns(listed, geo)).count()
